@@ -67,10 +67,11 @@ def order_settlement(orders: DataFrame, receipts: DataFrame, within=TIMEOUT) ->
     """Reconcile the payments of orders paid in time; returns ``(settlement, timeouts)``.
 
     Creates matched to the same pay share it, so repeated payments are removed (one per
-    ``tx_id``) before the reconciliation.
+    ``tx_id``) before the reconciliation; a pay without a transaction id cannot be
+    reconciled and is left out, as in ``payment_reconciliation``.
     """
     matches = order_pay_matches(orders, within)
-    paid = matches.where(F.col("status") == "paid").select(
+    paid = matches.where((F.col("status") == "paid") & F.col("tx_id").isNotNull()).select(
         "tx_id", "order_id", "pay_ts", F.col("pay_seq").alias("seq")
     )
     settled = reconcile(dedupe_pays(paid), dedupe_receipts(receipts))
@@ -218,7 +219,7 @@ ORDER_SETTLEMENT_SQL = f"""
 WITH m AS ({ORDER_PAY_MATCHES_SQL}),
 pp AS (
   SELECT tx_id, min({{'us': epoch_us(pay_ts), 'seq': pay_seq, 'order_id': order_id, 'ts': pay_ts}}) AS p
-  FROM m WHERE status = 'paid' GROUP BY tx_id
+  FROM m WHERE status = 'paid' AND tx_id IS NOT NULL GROUP BY tx_id
 ), pays AS (SELECT tx_id, p.order_id AS order_id, p.ts AS pay_ts FROM pp), {_RECEIPTS},
 """ + _RECONCILE.format(before=3000000, after=5000000)
 
