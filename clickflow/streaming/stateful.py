@@ -393,7 +393,8 @@ def current_ranking(spark: SparkSession, revisions: str) -> DataFrame:
     """The latest revision of every window in a revisions table."""
     log = spark.read.schema("window_end timestamp, rank int, url string, cnt long, batch_id long").parquet(revisions)
     latest = Window.partitionBy("window_end")
-    return log.where(F.col("batch_id") == F.max("batch_id").over(latest)).drop("batch_id")
+    newest = log.withColumn("__newest", F.max("batch_id").over(latest))
+    return newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")
 
 
 def hot_pages_revisions(spark: SparkSession, revisions: str) -> DataFrame:
@@ -501,7 +502,8 @@ def click_screening_stream(
     labels = read_output(spark, run.out("labels"), _LABEL_SCHEMA)
     log = spark.read.parquet(run.out("blacklist"))
     latest = Window.partitionBy("user_id", "ad_id")
-    blacklist = log.where(F.col("batch_id") == F.max("batch_id").over(latest)).drop("batch_id")
+    newest = log.withColumn("__newest", F.max("batch_id").over(latest))
+    blacklist = newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")
     province = read_output(spark, run.out("province_counts"), "window_end timestamp, province string, cnt long")
     return {"labels": labels, "blacklist": blacklist, "province_counts": province}
 
