@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import is_view, utc_day
+from clickflow.operators.heavy_hitters import approx_top_k
 from clickflow.operators.windows import sliding_count, top_n, tumbling_count
 from clickflow.sources.tables import read_table
 
@@ -37,6 +38,12 @@ def hot_items(behavior: DataFrame, n: int = 5, size=HOUR, slide=FIVE_MINUTES) ->
     )
 
 
+def approx_hot_items(behavior: DataFrame, n: int = 5, size=HOUR, slide=FIVE_MINUTES, epsilon: float = 0.001) -> DataFrame:
+    """Approximate top ``n`` items per sliding window with at most ``1/epsilon`` counters per window."""
+    views = only_views(behavior).select("item_id", "ts")
+    return approx_top_k(views, "item_id", "ts", size, slide, n, epsilon)
+
+
 def hot_categories(behavior: DataFrame, n: int = 5, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
     """Top ``n`` viewed categories per sliding window; views without a category are left out."""
     views = only_views(behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
@@ -79,6 +86,10 @@ def hot_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items(read_table(spark, tables_dir, "behavior_log"))
 
 
+def approx_hot_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_hot_items(read_table(spark, tables_dir, "behavior_log"))
+
+
 def item_view_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_view_counts(read_table(spark, tables_dir, "behavior_log"))
 

@@ -11,6 +11,7 @@ from clickflow.operators.windows import range_counts, sliding_count, top_n, wind
 from clickflow.sources.access_log import ingest_access_log, usable_requests
 from clickflow.sources.tables import read_table
 from clickflow.functions.expressions import micros
+from clickflow.operators.heavy_hitters import approx_top_k
 
 SIZE = "10 minutes"
 SLIDE = "5 seconds"
@@ -65,6 +66,12 @@ def url_view_counts(requests: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
     return sliding_count(pages, "ts", size, slide, keys=["url"]).select("window_end", "url", "cnt")
 
 
+def approx_hot_pages(requests: DataFrame, n: int = 3, size=SIZE, slide=SLIDE, epsilon: float = 0.001) -> DataFrame:
+    """Approximate top ``n`` page URLs per sliding window over all kept lines, bounded memory."""
+    pages = page_requests(requests).select("url", "ts")
+    return approx_top_k(pages, "url", "ts", size, slide, n, epsilon)
+
+
 def top_pages_daily(requests: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most requested page URLs per UTC day."""
     counts = page_requests(requests).groupBy(utc_day("ts").alias("day"), "url").agg(F.count(F.lit(1)).alias("cnt"))
@@ -99,6 +106,10 @@ def late_access_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_access_rows(_requests(spark, tables_dir))
 
 
+def approx_hot_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_hot_pages(_requests(spark, tables_dir))
+
+
 def top_pages_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_pages_daily(_requests(spark, tables_dir))
 
