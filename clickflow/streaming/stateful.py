@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, from_micros, micros
 from clickflow.operators.lateness import DROPPED, classify_lateness
-from clickflow.operators.sequences import consecutive_failures, followed_by, order_status, pair_values, screen_clicks
+from clickflow.operators.sequences import (
+    consecutive_failures,
+    failure_bursts,
+    followed_by,
+    order_status,
+    pair_values,
+    screen_clicks,
+    segment_starts,
+)
 from clickflow.operators.windows import range_counts, top_n, window_end_range
 from clickflow.plans.web import page_requests
 from clickflow.sources.access_log import ingest_access_log
@@ -223,6 +231,67 @@ def login_fail_alerts_stream(
                                  inclusive=True, within="2 seconds", max_delay=max_delay)
 
 
+_BURST_SCHEMA = "user_id long, first_ts timestamp, last_ts timestamp, n_failures long"
+
+
+def login_burst_alerts_stream(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    within="2 seconds",
+    min_count: int = 2,
+    max_delay="1 hour",
+) -> DataFrame:
+    """One alert per uncancelled burst, emitted once its deadline is behind the horizon.
+
+    Nothing is dropped. A burst is final when every row up to its deadline has arrived.
+    Each user's rows are kept from the last segment start before ``horizon - within``, so
+    the next batch rebuilds open bursts from the beginning of their segment.
+    """
+    run = _Run(spark, work_dir)
+    within_us = duration_micros(within)
+    delay_us = duration_micros(max_delay)
+    context = run.state("context", _LOGIN_COLUMNS)
+
+    def horizon(frontier_us):
+        return None if frontier_us is None else frontier_us - delay_us
+
+    def deadline_us():
+        return micros("first_ts") + F.lit(within_us)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = run.frontier.before(batch_id)
+        rows = batch.select("seq", "user_id", "ip", "outcome", "ts")
+        _check_horizon(rows, horizon(previous), "login_burst_alerts_stream")
+        current = _max(previous, batch_max_us(batch))
+        every = context.before(batch_id).unionByName(rows).persist()
+        bursts = failure_bursts(every, within, min_count)
+        write_batch_output(bursts.where(_between(deadline_us(), horizon(previous), horizon(current))), run.out(),
+                           batch_id)
+        cut = horizon(current)
+        if cut is None:
+            kept = every
+        else:
+            starts = segment_starts(every, within).where(micros("ts") <= F.lit(cut - within_us))
+            keep_from = starts.groupBy("user_id").agg(F.max("ts").alias("__from"))
+            kept = every.join(keep_from, "user_id", "left").where(
+                F.col("__from").isNull() | (F.col("ts") >= F.col("__from"))
+            ).drop("__from")
+        context.write(kept, batch_id)
+        every.unpersist()
+        run.frontier.write(current, batch_id)
+
+    run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint,
+                  "login_burst_alerts_stream")
+    last = run.last_version()
+    if last is not None:
+        bursts = failure_bursts(context.latest(), within, min_count)
+        done_until = horizon(run.frontier.before(last + 1))
+        write_batch_output(bursts.where(_between(deadline_us(), done_until, None)), run.out(), FLUSH)
+    return read_output(spark, run.out(), _BURST_SCHEMA)
+
+
 # --- orders ---------------------------------------------------------------------------
 
 _ORDER_COLUMNS = "seq long, order_id long, event_type string, tx_id string, ts timestamp"
@@ -514,6 +583,7 @@ __all__ = [
     "current_ranking",
     "hot_pages_revisions",
     "hot_pages_stream",
+    "login_burst_alerts_stream",
     "login_fail_alerts_stream",
     "login_pattern_alerts_stream",
     "order_monitor_stream",
