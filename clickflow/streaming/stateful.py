@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, from_micros, micros
 from clickflow.operators.lateness import DROPPED, classify_lateness
+from clickflow.operators.matching import dedupe_pays, dedupe_receipts
 from clickflow.operators.sequences import (
     consecutive_failures,
     failure_bursts,
@@ -398,6 +399,187 @@ def order_monitor_stream(
     return read_output(spark, run.out(), _MONITOR_SCHEMA)
 
 
+# --- payments against receipts ---------------------------------------------------------
+
+_RECON_SCHEMA = (
+    "tx_id string, order_id long, pay_channel string, pay_ts timestamp, receipt_ts timestamp, status string"
+)
+_PAY_ROWS = "tx_id string, order_id long, ts timestamp, seq long"
+_RECEIPT_ROWS = "tx_id string, pay_channel string, ts timestamp"
+
+
+def reconcile_streams(
+    spark: SparkSession,
+    pays: DataFrame,
+    receipts: DataFrame,
+    work_dir: str,
+    name: str,
+    before="3 seconds",
+    after="5 seconds",
+    max_delay="3 hours",
+    retention="1 day",
+) -> DataFrame:
+    """Reconcile a stream of pays ``(tx_id, order_id, ts, seq)`` with a stream of receipts
+    ``(tx_id, pay_channel, ts)``; nothing is dropped and every row is emitted once.
+
+    Below the horizon ``min(pay frontier, receipt frontier) - max_delay`` every row has
+    arrived, so a side's earliest row there is final. A pair is decided when both earliest
+    rows are final; a lone pay once the horizon is ``after`` past it, a lone receipt once it
+    is ``before`` past it (a partner arriving later would be out of bounds anyway). Decided
+    transaction sides are remembered for ``retention`` so later copies are ignored.
+    Outputs go to ``<work>/output`` routed by ``route`` (matched or unmatched).
+    """
+    run = _Run(spark, work_dir)
+    before_us, after_us = duration_micros(before), duration_micros(after)
+    delay_us, keep_us = duration_micros(max_delay), duration_micros(retention)
+    held_pays = run.state("pays", _PAY_ROWS)
+    held_receipts = run.state("receipts", _RECEIPT_ROWS)
+    decided = run.state("decided", "tx_id string, side string, ts timestamp")
+    pay_front = Frontier(spark, f"{run.work}/state/pay_frontier")
+    receipt_front = Frontier(spark, f"{run.work}/state/receipt_frontier")
+
+    def horizon(pay_us, receipt_us):
+        if pay_us is None or receipt_us is None:
+            return None
+        return min(pay_us, receipt_us) - delay_us
+
+    def decide(pay_rows: DataFrame, receipt_rows: DataFrame, marks: DataFrame, cut):
+        p = dedupe_pays(pay_rows.join(marks.where(F.col("side") == "pay"), "tx_id", "left_anti").select(
+            "tx_id", "order_id", F.col("ts").alias("pay_ts"), "seq"))
+        r = dedupe_receipts(receipt_rows.join(marks.where(F.col("side") == "receipt"), "tx_id", "left_anti"))
+        j = p.withColumn("__p", F.lit(True)).join(r.withColumn("__r", F.lit(True)), "tx_id", "full_outer")
+        has_p, has_r = F.coalesce(F.col("__p"), F.lit(False)), F.coalesce(F.col("__r"), F.lit(False))
+        gap = micros("receipt_ts") - micros("pay_ts")
+        inside = has_p & has_r & (gap >= F.lit(-before_us)) & (gap <= F.lit(after_us))
+        if cut is None:
+            pf, rf = has_p, has_r
+            lone_p, lone_r = F.lit(True), F.lit(True)
+        else:
+            pf = has_p & (micros("pay_ts") < F.lit(cut))
+            rf = has_r & (micros("receipt_ts") < F.lit(cut))
+            lone_p = micros("pay_ts") + F.lit(after_us) < F.lit(cut)
+            lone_r = micros("receipt_ts") + F.lit(before_us) < F.lit(cut)
+        matched = pf & rf & inside
+        missing_receipt = pf & ((rf & ~inside) | (~rf & lone_p))
+        missing_payment = rf & ((pf & ~inside) | (~pf & lone_r))
+
+        def row(order_id, channel, pay_ts, receipt_ts, status):
+            return F.struct(order_id.cast("long").alias("order_id"), channel.cast("string").alias("pay_channel"),
+                            pay_ts.cast("timestamp").alias("pay_ts"), receipt_ts.cast("timestamp").alias("receipt_ts"),
+                            F.lit(status).alias("status"))
+
+        null = F.lit(None)
+        out = F.array(
+            F.when(matched, row(F.col("order_id"), F.col("pay_channel"), F.col("pay_ts"), F.col("receipt_ts"), "matched")),
+            F.when(missing_receipt, row(F.col("order_id"), null, F.col("pay_ts"), null, "missing_receipt")),
+            F.when(missing_payment, row(null, F.col("pay_channel"), null, F.col("receipt_ts"), "missing_payment")),
+        )
+        j = j.persist()
+        emitted = j.select("tx_id", F.explode(F.filter(out, lambda x: x.isNotNull())).alias("o")).select(
+            "tx_id", "o.*"
+        )
+        marks_new = j.select(
+            "tx_id",
+            F.explode(F.filter(F.array(
+                F.when(matched | missing_receipt, F.struct(F.lit("pay").alias("side"), F.col("pay_ts").alias("ts"))),
+                F.when(matched | missing_payment,
+                       F.struct(F.lit("receipt").alias("side"), F.col("receipt_ts").alias("ts"))),
+            ), lambda x: x.isNotNull())).alias("m"),
+        ).select("tx_id", "m.side", "m.ts")
+        return emitted, marks_new, j
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prev_p, prev_r = pay_front.before(batch_id), receipt_front.before(batch_id)
+        cut_before = horizon(prev_p, prev_r)
+        batch = batch.persist()
+        new_pays = batch.where(F.col("__side") == "pay").select("tx_id", "order_id", "ts", "seq")
+        new_receipts = batch.where(F.col("__side") == "receipt").select("tx_id", "pay_channel", "ts")
+        if cut_before is not None:
+            behind = batch.where(micros("ts") < F.lit(cut_before)).limit(1).collect()
+            if behind:
+                raise LateRowError(f"{name}: a row of tx {behind[0]['tx_id']} is older than the horizon already emitted")
+        cur_p, cur_r = _max(prev_p, batch_max_us(new_pays)), _max(prev_r, batch_max_us(new_receipts))
+        cut = horizon(cur_p, cur_r)
+        marks = decided.before(batch_id)
+        pay_rows = held_pays.before(batch_id).unionByName(new_pays)
+        receipt_rows = held_receipts.before(batch_id).unionByName(new_receipts)
+        emitted, marks_new, j = decide(pay_rows, receipt_rows, marks, cut)
+        routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
+        write_batch_output(routed, run.out(), batch_id)
+        all_marks = marks.unionByName(marks_new)
+        if cut is not None:
+            all_marks = all_marks.where(micros("ts") >= F.lit(cut - keep_us))
+        decided.write(all_marks, batch_id)
+        fresh_marks = spark.read.schema(decided.schema).parquet(f"{decided.path}/v={batch_id}")
+        held_pays.write(pay_rows.join(fresh_marks.where(F.col("side") == "pay"), "tx_id", "left_anti"), batch_id)
+        held_receipts.write(
+            receipt_rows.join(fresh_marks.where(F.col("side") == "receipt"), "tx_id", "left_anti"), batch_id
+        )
+        pay_front.write(cur_p, batch_id)
+        receipt_front.write(cur_r, batch_id)
+        run.frontier.write(_max(cur_p, cur_r), batch_id)
+        j.unpersist()
+        batch.unpersist()
+
+    tagged = pays.select("tx_id", "order_id", "ts", "seq", F.lit("pay").alias("__side")).unionByName(
+        receipts.select("tx_id", "pay_channel", "ts", F.lit("receipt").alias("__side")), allowMissingColumns=True
+    )
+    run_available(tagged, handle, run.checkpoint, name)
+    last = run.last_version()
+    if last is not None:
+        emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None)
+        routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
+        write_batch_output(routed, run.out(), FLUSH)
+    return read_output(spark, run.out(), _RECON_SCHEMA + ", route string").drop("route")
+
+
+def receipt_reconcile_stream(
+    spark: SparkSession,
+    order_source: str,
+    receipt_source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    max_delay="3 hours",
+) -> DataFrame:
+    """All pay events (with a transaction id) against receipts, as both streams arrive."""
+    orders = read_stream_table(spark, order_source, "order_log", files_per_batch)
+    pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull())
+    receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
+    return reconcile_streams(spark, pays, receipts, work_dir, "receipt_reconcile_stream", max_delay=max_delay)
+
+
+def order_settlement_stream(
+    spark: SparkSession,
+    order_source: str,
+    receipt_source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    within="15 minutes",
+    max_delay="3 hours",
+) -> dict[str, DataFrame]:
+    """Two stages: creates matched to pays (late order events discarded), then the pays of
+    paid creates reconciled with receipts.
+
+    The first stage writes its matches to ``<work>/matches`` (routed by status: the
+    ``timeout`` partition is the side output); the paid rows there are the intermediate
+    table the second stage reads as its pay stream. Returns ``settlement`` and ``timeouts``.
+    """
+    work = work_dir.rstrip("/")
+    matches = order_timeout_stream(spark, order_source, f"{work}/matches", files_per_batch, within)
+    timeouts = matches.where(F.col("status") == "timeout").select("order_id", "create_seq", "create_ts")
+    intermediate = f"{work}/matches/output"
+    schema = _MATCH_SCHEMA + ", batch_id long"
+    paid = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(intermediate)
+        .where((F.col("status") == "paid") & F.col("tx_id").isNotNull())
+        .select("tx_id", "order_id", F.col("pay_ts").alias("ts"), F.col("pay_seq").alias("seq"))
+    )
+    receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
+    settled = reconcile_streams(spark, paid, receipts, f"{work}/settlement", "order_settlement_stream",
+                                max_delay=max_delay)
+    return {"settlement": settled, "timeouts": timeouts}
+
+
 # --- hot pages with revisions ----------------------------------------------------------
 
 
@@ -589,4 +771,7 @@ __all__ = [
     "order_monitor_stream",
     "order_timeout_stream",
     "paired_totals_stream",
+    "order_settlement_stream",
+    "receipt_reconcile_stream",
+    "reconcile_streams",
 ]
