@@ -58,10 +58,10 @@ class _ClosingWindows:
         size,
         slide,
         keep: Callable[[DataFrame], DataFrame],
-        finish: Callable[[DataFrame], DataFrame],
+        shape: Callable[[DataFrame], DataFrame],
     ):
         self.spark, self.work = spark, work_dir.rstrip("/")
-        self.keys, self.keep, self.finish = keys, keep, finish
+        self.keys, self.keep, self.shape = keys, keep, shape
         self.size_us, self.slide_us = duration_micros(size), duration_micros(slide)
         schema = "__end long" + (f", {key_schema}" if key_schema else "") + ", cnt long"
         self.pending = VersionedState(spark, f"{self.work}/state/pending", schema)
@@ -89,7 +89,7 @@ class _ClosingWindows:
         written = self.spark.read.schema(self.pending.schema).parquet(f"{self.pending.path}/v={batch_id}")
         if current is not None:
             closed = written.where(F.col("__end") * F.lit(self.slide_us) <= F.lit(current))
-            write_batch_output(self.finish(closed), self.output, batch_id)
+            write_batch_output(self.shape(closed), self.output, batch_id)
         self.frontier.write(current, batch_id)
 
     def flush(self) -> None:
@@ -98,11 +98,12 @@ class _ClosingWindows:
             return
         last = versions[-1]
         remaining = self._open(self.pending.latest(), self.frontier.before(last + 1))
-        write_batch_output(self.finish(remaining), self.output, last + 1)
+        write_batch_output(self.shape(remaining), self.output, last + 1)
 
-    def run(self, stream: DataFrame, name: str) -> DataFrame:
+    def run(self, stream: DataFrame, name: str, finish: bool = True) -> DataFrame:
         run_available(stream, self.handle, f"{self.work}/checkpoint", name)
-        self.flush()
+        if finish:
+            self.flush()
         return read_output(self.spark, self.output)
 
 
@@ -110,49 +111,57 @@ def _end_ts(slide_us: int):
     return from_micros(F.col("__end") * F.lit(slide_us))
 
 
-def page_view_traffic_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def page_view_traffic_stream(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = True
+) -> DataFrame:
     """Views per 10-minute tumbling window, each window emitted once when it closes."""
     size_us = duration_micros("10 minutes")
 
-    def finish(closed: DataFrame) -> DataFrame:
+    def shape(closed: DataFrame) -> DataFrame:
         return closed.select(
             from_micros((F.col("__end") - 1) * F.lit(size_us)).alias("window_start"), _end_ts(size_us).alias("window_end"),
             "cnt",
         )
 
     job = _ClosingWindows(
-        spark, work_dir, [], "", "10 minutes", "10 minutes", lambda df: df.where(is_view("behavior")), finish
+        spark, work_dir, [], "", "10 minutes", "10 minutes", lambda df: df.where(is_view("behavior")), shape
     )
-    return job.run(read_stream_table(spark, source, "behavior_log", files_per_batch), "page_view_traffic_stream")
+    return job.run(read_stream_table(spark, source, "behavior_log", files_per_batch), "page_view_traffic_stream", finish)
 
 
-def hot_items_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, n: int = 5) -> DataFrame:
+def hot_items_stream(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = True
+) -> DataFrame:
     """Top ``n`` items per hour sliding 5 minutes; each window ranked once, when it closes."""
     slide_us = duration_micros("5 minutes")
 
-    def finish(closed: DataFrame) -> DataFrame:
+    def shape(closed: DataFrame) -> DataFrame:
         ranked = top_n(closed, ["__end"], "item_id", n)
         return ranked.select(_end_ts(slide_us).alias("window_end"), F.col("rank").cast("int").alias("rank"), "item_id", "cnt")
 
     job = _ClosingWindows(
         spark, work_dir, ["item_id"], "item_id long", "1 hour", "5 minutes",
-        lambda df: df.where(is_view("behavior")), finish,
+        lambda df: df.where(is_view("behavior")), shape,
     )
-    return job.run(read_stream_table(spark, source, "behavior_log", files_per_batch), "hot_items_stream")
+    return job.run(read_stream_table(spark, source, "behavior_log", files_per_batch), "hot_items_stream", finish)
 
 
-def marketing_by_channel_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def marketing_by_channel_stream(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = True
+) -> DataFrame:
     """Actions per channel and behaviour, 1 hour sliding 5 s, uninstalls excluded; closed windows only."""
     slide_us = duration_micros("5 seconds")
 
-    def finish(closed: DataFrame) -> DataFrame:
+    def shape(closed: DataFrame) -> DataFrame:
         return closed.select(_end_ts(slide_us).alias("window_end"), "channel", "behavior", "cnt")
 
     job = _ClosingWindows(
         spark, work_dir, ["channel", "behavior"], "channel string, behavior string", "1 hour", "5 seconds",
-        drop_behaviors, finish,
+        drop_behaviors, shape,
+    )
+    return job.run(
+        read_stream_table(spark, source, "marketing_log", files_per_batch), "marketing_by_channel_stream", finish
     )
-    return job.run(read_stream_table(spark, source, "marketing_log", files_per_batch), "marketing_by_channel_stream")
 
 
 def late_access_rows_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -19,6 +19,8 @@ When a result is final depends on the rule:
 
 State is versioned per batch and outputs are partitioned by batch id (see
 ``clickflow.streaming.micro``), so a replayed batch neither loses nor repeats output.
+Jobs that flush take ``finish``: pass ``False`` to stop after the data at hand and
+resume later from the checkpoint, ``True`` when the source has ended.
 """
 
 from __future__ import annotations
@@ -116,7 +118,12 @@ _PAIR_OUT_SCHEMA = (
 
 
 def paired_totals_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, timeout="10 seconds"
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    timeout="10 seconds",
+    finish: bool = True,
 ) -> DataFrame:
     """Pair values per key as they arrive; a leftover is emitted once its fate is known.
 
@@ -148,7 +155,7 @@ def paired_totals_stream(
     run_available(read_stream_table(spark, source, "keyed_values", files_per_batch), handle, run.checkpoint,
                   "paired_totals_stream")
     last = run.last_version()
-    if last is not None:
+    if finish and last is not None:
         left = pending.latest().select(
             "key", F.col("seq").alias("first_seq"), F.lit(None).cast("long").alias("second_seq"),
             F.col("ts").alias("first_ts"), F.lit(None).cast("timestamp").alias("second_ts"),
@@ -174,6 +181,7 @@ def _failure_pairs_stream(
     within,
     discard_delay=None,
     max_delay=None,
+    finish: bool = True,
 ) -> DataFrame:
     """Adjacent failure pairs on a stream.
 
@@ -211,25 +219,27 @@ def _failure_pairs_stream(
 
     run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint, name)
     last = run.last_version()
-    if last is not None:
+    if finish and last is not None:
         pairs = consecutive_failures(context.latest(), within, inclusive=inclusive)
         final = pairs.where(_between(micros("last_ts"), horizon(run.frontier.before(last + 1)), None))
         write_batch_output(final, run.out(), FLUSH)
     return read_output(spark, run.out(), _ALERT_SCHEMA)
 
 
-def login_pattern_alerts_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def login_pattern_alerts_stream(
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = True
+) -> DataFrame:
     """Failure pairs under 2 s apart; rows more than 1 s behind the frontier are discarded."""
     return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_pattern_alerts_stream",
-                                 inclusive=False, within="2 seconds", discard_delay="1 second")
+                                 inclusive=False, within="2 seconds", discard_delay="1 second", finish=finish)
 
 
 def login_fail_alerts_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, max_delay="1 hour"
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, max_delay="1 hour", finish: bool = True
 ) -> DataFrame:
     """Failure pairs at most 2 s apart; no row is dropped, alerts wait for the horizon."""
     return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_fail_alerts_stream",
-                                 inclusive=True, within="2 seconds", max_delay=max_delay)
+                                 inclusive=True, within="2 seconds", max_delay=max_delay, finish=finish)
 
 
 _BURST_SCHEMA = "user_id long, first_ts timestamp, last_ts timestamp, n_failures long"
@@ -243,6 +253,7 @@ def login_burst_alerts_stream(
     within="2 seconds",
     min_count: int = 2,
     max_delay="1 hour",
+    finish: bool = True,
 ) -> DataFrame:
     """One alert per uncancelled burst, emitted once its deadline is behind the horizon.
 
@@ -286,7 +297,7 @@ def login_burst_alerts_stream(
     run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint,
                   "login_burst_alerts_stream")
     last = run.last_version()
-    if last is not None:
+    if finish and last is not None:
         bursts = failure_bursts(context.latest(), within, min_count)
         done_until = horizon(run.frontier.before(last + 1))
         write_batch_output(bursts.where(_between(deadline_us(), done_until, None)), run.out(), FLUSH)
@@ -303,7 +314,12 @@ _MATCH_COLUMNS = ["order_id", "create_seq", "create_ts", "pay_seq", "pay_ts", "t
 
 
 def order_timeout_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, within="15 minutes"
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    within="15 minutes",
+    finish: bool = True,
 ) -> DataFrame:
     """Creates matched to the first later pay; events behind the frontier are discarded.
 
@@ -338,7 +354,7 @@ def order_timeout_stream(
 
     run_available(read_stream_table(spark, source, "order_log", files_per_batch), handle, run.checkpoint,
                   "order_timeout_stream")
-    if run.last_version() is not None:
+    if finish and run.last_version() is not None:
         rest = followed_by(held.latest(), within).select(*_MATCH_COLUMNS)
         write_batch_output(rest, run.out(), FLUSH)
     return read_output(spark, run.out(), _MATCH_SCHEMA)
@@ -355,6 +371,7 @@ def order_monitor_stream(
     timeout="15 minutes",
     late_horizon="1 hour",
     max_delay="2 hours",
+    finish: bool = True,
 ) -> DataFrame:
     """Settlement status per create and unpaired pay, emitted once it can no longer change.
 
@@ -393,7 +410,7 @@ def order_monitor_stream(
     run_available(read_stream_table(spark, source, "order_log", files_per_batch), handle, run.checkpoint,
                   "order_monitor_stream")
     last = run.last_version()
-    if last is not None:
+    if finish and last is not None:
         statuses = order_status(context.latest(), timeout, late_horizon)
         write_batch_output(final_rows(statuses, horizon(run.frontier.before(last + 1)), None), run.out(), FLUSH)
     return read_output(spark, run.out(), _MONITOR_SCHEMA)
@@ -418,6 +435,7 @@ def reconcile_streams(
     after="5 seconds",
     max_delay="3 hours",
     retention="1 day",
+    finish: bool = True,
 ) -> DataFrame:
     """Reconcile a stream of pays ``(tx_id, order_id, ts, seq)`` with a stream of receipts
     ``(tx_id, pay_channel, ts)``; nothing is dropped and every row is emitted once.
@@ -526,7 +544,7 @@ def reconcile_streams(
     )
     run_available(tagged, handle, run.checkpoint, name)
     last = run.last_version()
-    if last is not None:
+    if finish and last is not None:
         emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None)
         routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
         write_batch_output(routed, run.out(), FLUSH)
@@ -540,12 +558,14 @@ def receipt_reconcile_stream(
     work_dir: str,
     files_per_batch: int = 1,
     max_delay="3 hours",
+    finish: bool = True,
 ) -> DataFrame:
     """All pay events (with a transaction id) against receipts, as both streams arrive."""
     orders = read_stream_table(spark, order_source, "order_log", files_per_batch)
     pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull())
     receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
-    return reconcile_streams(spark, pays, receipts, work_dir, "receipt_reconcile_stream", max_delay=max_delay)
+    return reconcile_streams(spark, pays, receipts, work_dir, "receipt_reconcile_stream", max_delay=max_delay,
+                             finish=finish)
 
 
 def order_settlement_stream(
@@ -556,6 +576,7 @@ def order_settlement_stream(
     files_per_batch: int = 1,
     within="15 minutes",
     max_delay="3 hours",
+    finish: bool = True,
 ) -> dict[str, DataFrame]:
     """Two stages: creates matched to pays (late order events discarded), then the pays of
     paid creates reconciled with receipts.
@@ -565,7 +586,7 @@ def order_settlement_stream(
     table the second stage reads as its pay stream. Returns ``settlement`` and ``timeouts``.
     """
     work = work_dir.rstrip("/")
-    matches = order_timeout_stream(spark, order_source, f"{work}/matches", files_per_batch, within)
+    matches = order_timeout_stream(spark, order_source, f"{work}/matches", files_per_batch, within, finish=finish)
     timeouts = matches.where(F.col("status") == "timeout").select("order_id", "create_seq", "create_ts")
     intermediate = f"{work}/matches/output"
     schema = _MATCH_SCHEMA + ", batch_id long"
@@ -576,7 +597,7 @@ def order_settlement_stream(
     )
     receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
     settled = reconcile_streams(spark, paid, receipts, f"{work}/settlement", "order_settlement_stream",
-                                max_delay=max_delay)
+                                max_delay=max_delay, finish=finish)
     return {"settlement": settled, "timeouts": timeouts}
 
 
@@ -670,6 +691,7 @@ def click_screening_stream(
     horizon="5 seconds",
     max_delay="2 hours",
     window="1 hour",
+    finish: bool = True,
 ) -> dict[str, DataFrame]:
     """Label clicks as they become final, and keep the blacklist and province counts.
 
@@ -746,7 +768,7 @@ def click_screening_stream(
     run_available(read_stream_table(spark, source, "ad_click_log", files_per_batch), handle, run.checkpoint,
                   "click_screening_stream")
     last = run.last_version()
-    if last is not None:
+    if finish and last is not None:
         labelled = screen_clicks(context.latest(), ("user_id", "ad_id"), limit, horizon)
         done_until = cut(run.frontier.before(last + 1))
         settle(labelled.where(_between(micros("ts"), done_until, None)), FLUSH, done_until, None)
