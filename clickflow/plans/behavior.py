@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import is_view, utc_day
+from clickflow.functions.expressions import utc_day
 from clickflow.operators.heavy_hitters import approx_top_k
 from clickflow.operators.windows import sliding_count, top_n, tumbling_count
 from clickflow.sources.tables import read_table
@@ -20,8 +20,11 @@ TEN_MINUTES = "10 minutes"
 
 
 def only_views(behavior: DataFrame) -> DataFrame:
-    """Keep page views (``behavior`` exactly ``'pv'``)."""
-    return behavior.where(is_view("behavior"))
+    """Keep page views (``behavior`` exactly ``'pv'``).
+
+    Written as a plain equality so the Parquet scan receives it as a pushed filter.
+    """
+    return behavior.where(F.col("behavior") == "pv")
 
 
 def item_view_counts(behavior: DataFrame, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import equals_exactly, utc_day
+from clickflow.functions.expressions import utc_day
 from clickflow.operators.windows import sliding_count
 from clickflow.sources.tables import read_table
 
@@ -18,11 +18,12 @@ SLIDE = "5 seconds"
 
 
 def drop_behaviors(actions: DataFrame, behaviors=("UNINSTALL",)) -> DataFrame:
-    """Leave out rows whose behaviour is exactly one of ``behaviors``; NULL stays."""
-    test = F.lit(False)
-    for b in behaviors:
-        test = test | equals_exactly("behavior", b)
-    return actions.where(~test)
+    """Leave out rows whose behaviour is exactly one of ``behaviors``; NULL stays.
+
+    Written as ``IS NULL OR NOT IN`` so the Parquet scan receives it as a pushed filter.
+    """
+    behavior = F.col("behavior")
+    return actions.where(behavior.isNull() | ~behavior.isin(*behaviors))
 
 
 def marketing_by_channel(actions: DataFrame, size=SIZE, slide=SLIDE) -> DataFrame:
