@@ -15,17 +15,10 @@ from clickflow.functions.expressions import MICROS_PER_SECOND, from_micros, micr
 
 ACCESS_COLUMNS = ["seq", "ip", "ts", "tz_offset", "method", "url"]
 
-_TIME = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _OFFSET = r"\A[+-][0-9]{4}\z"
 
 
-def _local_time_utc_micros(text: Column) -> Column:
-    """Microseconds of a ``dd/MM/yyyy:HH:mm:ss`` text read as UTC wall time; NULL if not a real time."""
-    part = [F.regexp_extract(text, _TIME, i).try_cast("int") for i in range(1, 7)]
-    stamp = F.try_make_timestamp(part[2], part[1], part[0], part[3], part[4], part[5], F.lit("UTC"))
-    return F.when(text.rlike(_TIME), micros(stamp))
-
-
 def _offset_micros(text: Column) -> Column:
     sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(text, 2, 2).cast("int")
@@ -36,25 +29,46 @@ def _offset_micros(text: Column) -> Column:
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Parse ``(seq, line)`` rows; adds the typed fields plus ``reason`` (NULL when usable)."""
-    fields = F.split(F.col("line"), " ", -1)
-    local_us = _local_time_utc_micros(F.get(fields, 3))
-    offset_us = _offset_micros(F.get(fields, 4))
-    enough = F.size(fields) >= 7
+    """Parse ``(seq, line)`` rows; adds the typed fields plus ``reason`` (NULL when usable).
+
+    The split fields are projected once and reused, so each line is split and its time
+    parsed a single time. The local time is read with an explicit ``+0000`` zone, which
+    keeps the result independent of the session time zone; the offset is then applied.
+    Impossible dates such as 31 February give NULL and make the line unusable.
+    """
+    fields = lines.select("seq", "line", F.split(F.col("line"), " ", -1).alias("__f"))
+    parts = fields.select(
+        "seq",
+        "line",
+        F.size("__f").alias("__n"),
+        F.get("__f", 0).alias("ip"),
+        F.get("__f", 3).alias("__time"),
+        F.get("__f", 4).alias("tz_offset"),
+        F.get("__f", 5).alias("method"),
+        F.get("__f", 6).alias("url"),
+    )
+    time_text = F.col("__time")
+    local = F.try_to_timestamp(F.concat(time_text, F.lit(" +0000")), F.lit("dd/MM/yyyy:HH:mm:ss Z"))
+    typed = parts.select(
+        "*",
+        F.when(time_text.rlike(_TIME), micros(local)).alias("__local_us"),
+        _offset_micros(F.col("tz_offset")).alias("__offset_us"),
+    )
+    enough = F.col("__n") >= 7
     reason = (
         F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("blank"))
         .when(~enough, F.lit("too_few_fields"))
-        .when(local_us.isNull(), F.lit("bad_time"))
-        .when(offset_us.isNull(), F.lit("bad_offset"))
+        .when(F.col("__local_us").isNull(), F.lit("bad_time"))
+        .when(F.col("__offset_us").isNull(), F.lit("bad_offset"))
     )
-    return lines.select(
+    return typed.select(
         "seq",
         "line",
-        F.get(fields, 0).alias("ip"),
-        F.when(enough, from_micros(local_us - offset_us)).alias("ts"),
-        F.get(fields, 4).alias("tz_offset"),
-        F.get(fields, 5).alias("method"),
-        F.get(fields, 6).alias("url"),
+        "ip",
+        F.when(enough, from_micros(F.col("__local_us") - F.col("__offset_us"))).alias("ts"),
+        "tz_offset",
+        "method",
+        "url",
         reason.alias("reason"),
     )
 
