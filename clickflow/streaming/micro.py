@@ -92,13 +92,18 @@ def batch_max_us(batch: DataFrame, ts: str = "ts") -> int | None:
     return batch.agg(F.max(micros(ts)).alias("m")).collect()[0].m
 
 
-def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's rows of an output table (exactly once under replay)."""
+def write_batch_output(df: DataFrame, path: str, batch_id: int, route: str | None = None) -> None:
+    """Replace this batch's rows of an output table (exactly once under replay).
+
+    With ``route`` the rows are also split into one folder per value of that column, so
+    main and side outputs land in separate destinations from one write.
+    """
+    columns = ["batch_id"] + ([route] if route else [])
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*columns)
         .parquet(path)
     )
 

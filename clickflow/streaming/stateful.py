@@ -345,7 +345,7 @@ def order_timeout_stream(
             | (micros("create_ts") + F.lit(within_us) <= F.lit(current))
         )
         final = matched.where(decided).select(*_MATCH_COLUMNS)
-        write_batch_output(final, run.out(), batch_id)
+        write_batch_output(final, run.out(), batch_id, route="status")
         open_creates = matched.where(~decided).select(F.col("create_seq").alias("seq"))
         carry_creates = events.join(open_creates, "seq", "left_semi")
         carry_pays = events.where((F.col("event_type") == "pay") & (micros("ts") >= F.lit(current)))
@@ -356,8 +356,8 @@ def order_timeout_stream(
                   "order_timeout_stream")
     if finish and run.last_version() is not None:
         rest = followed_by(held.latest(), within).select(*_MATCH_COLUMNS)
-        write_batch_output(rest, run.out(), FLUSH)
-    return read_output(spark, run.out(), _MATCH_SCHEMA)
+        write_batch_output(rest, run.out(), FLUSH, route="status")
+    return read_output(spark, run.out(), _MATCH_SCHEMA).select(*_MATCH_COLUMNS)
 
 
 _MONITOR_SCHEMA = "order_id long, seq long, create_ts timestamp, pay_ts timestamp, tx_id string, status string"
@@ -523,7 +523,7 @@ def reconcile_streams(
         receipt_rows = held_receipts.before(batch_id).unionByName(new_receipts)
         emitted, marks_new, j = decide(pay_rows, receipt_rows, marks, cut)
         routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
-        write_batch_output(routed, run.out(), batch_id)
+        write_batch_output(routed, run.out(), batch_id, route="route")
         all_marks = marks.unionByName(marks_new)
         if cut is not None:
             all_marks = all_marks.where(micros("ts") >= F.lit(cut - keep_us))
@@ -547,7 +547,7 @@ def reconcile_streams(
     if finish and last is not None:
         emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None)
         routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
-        write_batch_output(routed, run.out(), FLUSH)
+        write_batch_output(routed, run.out(), FLUSH, route="route")
     return read_output(spark, run.out(), _RECON_SCHEMA + ", route string").drop("route")
 
 
@@ -700,7 +700,9 @@ def click_screening_stream(
     labelled from the batch plus the last ``2 * horizon`` of earlier clicks. Outputs:
 
     * ``labels`` – every click with status and prior clicks, routed by ``status``;
-    * ``blacklist`` – per user and ad with a flag, totals upserted as labels arrive;
+    * ``blacklist`` – per user and ad with a flag, totals upserted as labels arrive (a
+      second streaming query: a built-in streaming aggregation over the label table in
+      update mode, whose state store keeps the running totals);
     * ``province_counts`` – accepted clicks per province and tumbling ``window``, counting a
       click only in a window that ends after the frontier at its arrival; each window is
       emitted once.
@@ -710,32 +712,15 @@ def click_screening_stream(
     context_us = 2 * duration_micros(horizon)
     window_us = duration_micros(window)
     context = run.state("context", _CLICK_SCHEMA + ", frontier_us long")
-    totals = run.state(
-        "totals", "user_id long, ad_id long, n_clicks long, n_flagged long, first_flag_ts timestamp, "
-        "last_flag_ts timestamp"
-    )
     windows = run.state("windows", "window_end timestamp, province string, cnt long")
 
     def cut(frontier_us):
         return None if frontier_us is None else frontier_us - delay_us
 
     def settle(labels: DataFrame, batch_id: int, emitted_until, emit_until) -> None:
-        """Write final labels, upsert totals, and emit province windows ending by ``emit_until``."""
-        write_batch_output(labels.select(*_CLICK_COLUMNS, "status", "prior_clicks"), run.out("labels"), batch_id)
-        flagged = F.col("status") == "flagged"
-        delta = labels.groupBy("user_id", "ad_id").agg(
-            F.count(F.lit(1)).alias("n_clicks"),
-            F.count(F.when(flagged, 1)).alias("n_flagged"),
-            F.min(F.when(flagged, F.col("ts"))).alias("first_flag_ts"),
-            F.max(F.when(flagged, F.col("ts"))).alias("last_flag_ts"),
-        )
-        merged = totals.before(batch_id).unionByName(delta).groupBy("user_id", "ad_id").agg(
-            F.sum("n_clicks").alias("n_clicks"), F.sum("n_flagged").alias("n_flagged"),
-            F.min("first_flag_ts").alias("first_flag_ts"), F.max("last_flag_ts").alias("last_flag_ts"),
-        )
-        totals.write(merged, batch_id)
-        changed = merged.join(delta.select("user_id", "ad_id"), ["user_id", "ad_id"], "left_semi")
-        write_batch_output(changed.where(F.col("n_flagged") > 0), run.out("blacklist"), batch_id)
+        """Write final labels and emit province windows ending by ``emit_until``."""
+        write_batch_output(labels.select(*_CLICK_COLUMNS, "status", "prior_clicks"), run.out("labels"), batch_id,
+                           route="status")
         end_us = (F.floor(micros("ts") / F.lit(window_us)) + 1).cast("long") * F.lit(window_us)
         counted = labels.where(
             (F.col("status") == "accepted") & (F.col("frontier_us").isNull() | (end_us > F.col("frontier_us")))
@@ -772,15 +757,43 @@ def click_screening_stream(
         labelled = screen_clicks(context.latest(), ("user_id", "ad_id"), limit, horizon)
         done_until = cut(run.frontier.before(last + 1))
         settle(labelled.where(_between(micros("ts"), done_until, None)), FLUSH, done_until, None)
-    labels = read_output(spark, run.out("labels"), _LABEL_SCHEMA)
-    log = spark.read.parquet(run.out("blacklist"))
-    latest = Window.partitionBy("user_id", "ad_id")
-    newest = log.withColumn("__newest", F.max("batch_id").over(latest))
-    blacklist = newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")
+    labels = read_output(spark, run.out("labels"), _LABEL_SCHEMA).select(*_CLICK_COLUMNS, "status", "prior_clicks")
+    blacklist = _blacklist_stream(spark, run.out("labels"), run.work, files_per_batch)
     province = read_output(spark, run.out("province_counts"), "window_end timestamp, province string, cnt long")
     return {"labels": labels, "blacklist": blacklist, "province_counts": province}
 
 
+def _blacklist_stream(spark: SparkSession, labels_path: str, work: str, files_per_batch: int) -> DataFrame:
+    """Upsert per-pair totals of the label table; returns the current blacklist."""
+    out = f"{work}/blacklist"
+    labels = spark.readStream.schema(_LABEL_SCHEMA + ", batch_id long").option(
+        "maxFilesPerTrigger", str(max(1, files_per_batch))
+    ).parquet(labels_path)
+    flagged = F.col("status") == "flagged"
+    totals = labels.groupBy("user_id", "ad_id").agg(
+        F.count(F.lit(1)).alias("n_clicks"),
+        F.count(F.when(flagged, 1)).alias("n_flagged"),
+        F.min(F.when(flagged, F.col("ts"))).alias("first_flag_ts"),
+        F.max(F.when(flagged, F.col("ts"))).alias("last_flag_ts"),
+    )
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        write_batch_output(changed.where(F.col("n_flagged") > 0), out, batch_id)
+
+    query = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", f"{work}/blacklist_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    schema = "user_id long, ad_id long, n_clicks long, n_flagged long, first_flag_ts timestamp, last_flag_ts timestamp"
+    log = spark.read.schema(schema + ", batch_id long").parquet(out)
+    newest = log.withColumn("__newest", F.max("batch_id").over(Window.partitionBy("user_id", "ad_id")))
+    return newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")
+
+
 __all__ = [
     "LateRowError",
     "click_screening_stream",
