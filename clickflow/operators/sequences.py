@@ -141,6 +141,8 @@ def failure_bursts(
     min_count: int = 2,
     key: str = "user_id",
     bucket=DEFAULT_BUCKET,
+    max_array: int = 10_000,
+    long_segments: bool = True,
 ) -> DataFrame:
     """One row per burst of at least ``min_count`` failures, unless a non-failure cancels it.
 
@@ -149,9 +151,12 @@ def failure_bursts(
 
     Failures are cut into *segments* at every non-failure and at every gap longer than
     ``within`` (after such a gap the next failure always opens a burst), so segments are
-    independent. Each segment's sorted times are folded into bursts with the built-in
-    ``aggregate`` function; only its last burst can be cancelled, by the non-failure
-    that ends the segment.
+    independent. A segment of at most ``max_array`` failures is folded into bursts with the
+    built-in ``aggregate`` function; a longer one (a client failing without pause) is
+    solved by pointer doubling over positions, so no single row holds it. Only a
+    segment's last burst can be cancelled, by the non-failure that ends the segment.
+    ``long_segments=False`` skips the long-segment pass when the caller knows there are
+    none (it needs ``spark.checkpoint.dir``).
     """
     within_us = duration_micros(within)
     fail = equals_exactly("outcome", "fail")
@@ -173,7 +178,24 @@ def failure_bursts(
         bucket=_bucket(F.col("__t"), bucket),
         running=[Running("__segment", "last", F.when(F.col("__opens"), F.col("seq")))],
     )
-    segments = segmented.groupBy(key, "__segment").agg(
+    sizes = segmented.groupBy(key, "__segment").agg(F.count(F.lit(1)).alias("__size"))
+    sized = segmented.join(sizes, [key, "__segment"])
+    short = _bursts_by_folding(sized.where(F.col("__size") <= max_array), key, within_us)
+    bursts = short
+    long_rows = sized.where(F.col("__size") > max_array)
+    if long_segments and long_rows.limit(1).count():
+        bursts = short.unionByName(_bursts_by_doubling(long_rows, key, within_us, bucket))
+    return bursts.where(F.col("n") >= min_count).select(
+        key,
+        F.timestamp_micros(F.col("first")).alias("first_ts"),
+        F.timestamp_micros(F.col("last")).alias("last_ts"),
+        F.col("n").alias("n_failures"),
+    )
+
+
+def _bursts_by_folding(rows: DataFrame, key: str, within_us: int) -> DataFrame:
+    """Bursts of short segments: fold each segment's sorted times with ``aggregate``."""
+    segments = rows.groupBy(key, "__segment").agg(
         F.array_sort(F.collect_list("__t")).alias("__times"), F.max("__cancel").alias("__cancel")
     )
     empty = F.array().cast("array<struct<first:bigint,last:bigint,n:bigint>>")
@@ -201,13 +223,60 @@ def failure_bursts(
         last = F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n"))
         return F.when(cancelled, acc["done"]).otherwise(F.concat(acc["done"], F.array(last)))
 
-    bursts = segments.select(key, F.explode(F.aggregate("__times", start, step, finish)).alias("b"))
-    return bursts.where(F.col("b.n") >= min_count).select(
-        key,
-        F.timestamp_micros(F.col("b.first")).alias("first_ts"),
-        F.timestamp_micros(F.col("b.last")).alias("last_ts"),
-        F.col("b.n").alias("n_failures"),
+    exploded = segments.select(key, F.explode(F.aggregate("__times", start, step, finish)).alias("b"))
+    return exploded.select(key, F.col("b.first").alias("first"), F.col("b.last").alias("last"), F.col("b.n").alias("n"))
+
+
+def _bursts_by_doubling(rows: DataFrame, key: str, within_us: int, bucket) -> DataFrame:
+    """Bursts of long segments without holding a segment in one place.
+
+    Within a segment, a burst opened at position ``p`` ends before ``next(p)``, the first
+    position more than ``within`` later, and the next burst opens there. ``next`` comes
+    from a keyed scan with shadow rows at ``t + within``. The burst openers are the orbit
+    of position 1 under ``next``; pointer doubling finds it in a logarithmic number of
+    self-joins, each cut from the lineage with ``checkpoint()``.
+    """
+    seg = [key, "__segment"]
+    own = rows.select(*seg, "seq", F.col("__t").alias("__time"), F.lit(False).alias("__shadow"), "__t")
+    shadow = rows.select(*seg, "seq", (F.col("__t") + F.lit(within_us)).alias("__time"), F.lit(True).alias("__shadow"))
+    scanned = keyed_scan(
+        own.unionByName(shadow, allowMissingColumns=True),
+        seg,
+        order=[F.col("__time"), F.col("__shadow"), F.col("seq")],
+        bucket=_bucket(F.col("__time"), bucket),
+        running=[Running("__count", "sum", F.when(~F.col("__shadow"), F.lit(1)).otherwise(F.lit(0)))],
+    )
+    positions = scanned.where(~F.col("__shadow")).select(*seg, "seq", F.col("__count").alias("p"), "__t")
+    reach = scanned.where(F.col("__shadow")).select(*seg, "seq", (F.col("__count") + 1).alias("nxt"))
+    jumps = positions.join(reach, [*seg, "seq"]).select(*seg, "p", "nxt", "__t").checkpoint()
+    sizes = rows.groupBy(*seg).agg(F.max("__size").alias("__size"), F.max("__cancel").alias("__cancel"))
+
+    marked = sizes.select(*seg, F.lit(1).cast("long").alias("p")).checkpoint()
+    step = jumps.select(*seg, "p", "nxt")
+    known = marked.count()
+    while True:
+        reached = marked.join(step, [*seg, "p"]).select(*seg, F.col("nxt").alias("p"))
+        reached = reached.join(sizes, seg).where(F.col("p") <= F.col("__size")).select(*seg, "p")
+        marked = marked.unionByName(reached).distinct().checkpoint()
+        total = marked.count()
+        if total == known:
+            break
+        known = total
+        later = step.select(*seg, F.col("p").alias("nxt"), F.col("nxt").alias("__far"))
+        step = (
+            step.join(later, [*seg, "nxt"], "left")
+            .select(*seg, "p", F.coalesce("__far", "nxt").alias("nxt"))
+            .checkpoint()
+        )
+
+    openers = marked.join(jumps, [*seg, "p"]).join(sizes, seg).withColumn("__end_p", F.col("nxt") - 1)
+    ends = jumps.select(*seg, F.col("p").alias("__end_p"), F.col("__t").alias("last"))
+    bursts = openers.join(ends, [*seg, "__end_p"]).select(
+        *seg, F.col("__t").alias("first"), "last", (F.col("nxt") - F.col("p")).alias("n"),
+        (F.col("nxt") > F.col("__size")).alias("__final"), "__cancel",
     )
+    cancelled = F.col("__final") & F.col("__cancel").isNotNull() & (F.col("__cancel") <= F.col("first") + F.lit(within_us))
+    return bursts.where(~cancelled).select(key, "first", "last", "n")
 
 
 # --- orders ---------------------------------------------------------------------------

@@ -166,3 +166,19 @@ def test_lateness_classes(spark):
     df = spark.createDataFrame(rows, "seq long, ts timestamp")
     out = classify_lateness(with_frontier(df), "10 minutes", "5 seconds", "1 second", "1 minute").orderBy("seq")
     assert [r.status for r in out.collect()] == ["on_time", "on_time", "late_update", "partly_dropped", "dropped"]
+
+
+def test_long_failure_runs_give_the_same_bursts(spark):
+    # Dense failures from a few users; the doubling path is forced with max_array=1.
+    import random
+
+    rng = random.Random(21)
+    rows, t = [], 0.0
+    for _ in range(700):
+        t += rng.choice([0.3, 0.5, 0.7, 1.0, 1.5, 2.0, 2.5])
+        rows.append((rng.choice([1, 2]), rng.choice(["fail"] * 9 + ["success"]), t))
+    df = _logins(spark, rows)
+    folded = sorted(tuple(r) for r in failure_bursts(df).collect())
+    doubled = sorted(tuple(r) for r in failure_bursts(df, max_array=1).collect())
+    assert folded == doubled
+    assert len(folded) > 50
