@@ -90,3 +90,51 @@ def test_failure_alerts_stream_waits_for_late_rows(spark):
 
     expected = spark_rows(login_fail_alerts(spark.createDataFrame(rows, schema)))
     assert_same_rows(actual, expected)
+
+
+def test_batch_output_is_replaced_on_replay(spark):
+    from clickflow.streaming.micro import read_output, write_batch_output
+
+    out = tempfile.mkdtemp(prefix="stream-e-") + "/out"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, status string")
+    write_batch_output(first, out, 0, route="status")
+    write_batch_output(spark.createDataFrame([(3, "a")], "k long, status string"), out, 1, route="status")
+    # the same batch written again, as after a restart, replaces its rows
+    write_batch_output(first, out, 0, route="status")
+    rows = sorted(tuple(r) for r in read_output(spark, out, "k long, status string").select("k", "status").collect())
+    assert rows == [(1, "a"), (2, "b"), (3, "a")]
+
+
+def test_order_settlement_stream_resumes(spark):
+    from clickflow.plans.orders import order_settlement
+    from clickflow.streaming.stateful import order_settlement_stream
+
+    rng = random.Random(13)
+    orders, receipts, seq, t = [], [], 0, 0
+    for order in range(120):
+        t += rng.randint(0, 40)
+        orders.append((seq, order, "create", None, ORIGIN + dt.timedelta(seconds=t)))
+        seq += 1
+        if rng.random() < 0.8:
+            pay_t = t + rng.choice([5, 60, 899, 900, 2000])
+            tx = f"tx{order}"
+            orders.append((seq, order, "pay", tx, ORIGIN + dt.timedelta(seconds=pay_t)))
+            seq += 1
+            if rng.random() < 0.8:
+                receipts.append((tx, rng.choice(["card", "wallet", None]),
+                                 ORIGIN + dt.timedelta(seconds=pay_t + rng.choice([-4, -3, 0, 5, 6]))))
+    receipts.append(("tx-unknown", "card", ORIGIN + dt.timedelta(seconds=100)))
+    orders.sort(key=lambda r: r[4])
+    orders = [(i, *r[1:]) for i, r in enumerate(orders)]
+    receipts.sort(key=lambda r: r[2])
+    o_schema = "seq long, order_id long, event_type string, tx_id string, ts timestamp"
+    r_schema = "tx_id string, pay_channel string, ts timestamp"
+    work = tempfile.mkdtemp(prefix="stream-f-")
+    _write_chunks(spark, orders[: len(orders) // 2], o_schema, f"{work}/orders", 2)
+    _write_chunks(spark, receipts[: len(receipts) // 2], r_schema, f"{work}/receipts", 2)
+    order_settlement_stream(spark, f"{work}/orders", f"{work}/receipts", work, finish=False)
+    _write_chunks(spark, orders[len(orders) // 2 :], o_schema, f"{work}/orders", 2)
+    _write_chunks(spark, receipts[len(receipts) // 2 :], r_schema, f"{work}/receipts", 2)
+    actual = spark_rows(order_settlement_stream(spark, f"{work}/orders", f"{work}/receipts", work)["settlement"])
+    settled, _ = order_settlement(spark.createDataFrame(orders, o_schema), spark.createDataFrame(receipts, r_schema))
+    assert_same_rows(actual, spark_rows(settled))
