@@ -155,8 +155,8 @@ def failure_bursts(
     built-in ``aggregate`` function; a longer one (a client failing without pause) is
     solved by pointer doubling over positions, so no single row holds it. Only a
     segment's last burst can be cancelled, by the non-failure that ends the segment.
-    ``long_segments=False`` skips the long-segment pass when the caller knows there are
-    none (it needs ``spark.checkpoint.dir``).
+    The doubling pass runs only when some user has more than ``max_array`` failures at
+    all; ``long_segments=False`` skips it outright. It needs ``spark.checkpoint.dir``.
     """
     within_us = duration_micros(within)
     fail = equals_exactly("outcome", "fail")
@@ -178,13 +178,14 @@ def failure_bursts(
         bucket=_bucket(F.col("__t"), bucket),
         running=[Running("__segment", "last", F.when(F.col("__opens"), F.col("seq")))],
     )
-    sizes = segmented.groupBy(key, "__segment").agg(F.count(F.lit(1)).alias("__size"))
-    sized = segmented.join(sizes, [key, "__segment"])
-    short = _bursts_by_folding(sized.where(F.col("__size") <= max_array), key, within_us)
-    bursts = short
-    long_rows = sized.where(F.col("__size") > max_array)
-    if long_segments and long_rows.limit(1).count():
+    if long_segments and _has_key_over(logins.where(fail), key, max_array):
+        sizes = segmented.groupBy(key, "__segment").agg(F.count(F.lit(1)).alias("__size"))
+        sized = segmented.join(sizes, [key, "__segment"])
+        short = _bursts_by_folding(sized.where(F.col("__size") <= max_array), key, within_us)
+        long_rows = sized.where(F.col("__size") > max_array)
         bursts = short.unionByName(_bursts_by_doubling(long_rows, key, within_us, bucket))
+    else:
+        bursts = _bursts_by_folding(segmented, key, within_us)
     return bursts.where(F.col("n") >= min_count).select(
         key,
         F.timestamp_micros(F.col("first")).alias("first_ts"),
@@ -193,6 +194,16 @@ def failure_bursts(
     )
 
 
+def _has_key_over(rows: DataFrame, key: str, limit: int) -> bool:
+    """Whether some key has more than ``limit`` rows (one partial aggregation, one small job).
+
+    A segment never holds more failures than its user has, so this cheap test rules out
+    long segments for almost every input before any segment is built.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return bool(counts.where(F.col("__n") > limit).limit(1).count())
+
+
 def _bursts_by_folding(rows: DataFrame, key: str, within_us: int) -> DataFrame:
     """Bursts of short segments: fold each segment's sorted times with ``aggregate``."""
     segments = rows.groupBy(key, "__segment").agg(
