@@ -76,6 +76,8 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "page_view_traffic": _simple(behavior.page_view_traffic_query),
     "behavior_counts_hourly": _simple(behavior.behavior_counts_hourly_query),
     "item_funnel_daily": _simple(behavior.item_funnel_daily_query),
+    "approx_hot_items": _simple(behavior.approx_hot_items_query),
+    "approx_hot_pages": _simple(web.approx_hot_pages_query),
     "hot_pages": run_hot_pages,
     "url_view_counts": _simple(web.url_view_counts_query),
     "access_lateness_classes": _simple(web.access_lateness_classes_query),

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import duration_micros, from_micros, is_static_asset, utc_day
+from clickflow.functions.expressions import duration_micros, from_micros, is_static_asset, micros, utc_day
+from clickflow.operators.heavy_hitters import approx_top_k
 from clickflow.operators.lateness import DROPPED, classify_lateness, with_frontier
 from clickflow.operators.windows import range_counts, sliding_count, top_n, window_end_range
 from clickflow.sources.access_log import ingest_access_log, usable_requests
 from clickflow.sources.tables import read_table
-from clickflow.functions.expressions import micros
-from clickflow.operators.heavy_hitters import approx_top_k
 
 SIZE = "10 minutes"
 SLIDE = "5 seconds"
