@@ -133,3 +133,24 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def utc_text(ts, date_pattern: str = "yyyy-MM-dd") -> Column:
+    """``<date> HH:mm:ss`` text of a timestamp in UTC, whatever the session time zone.
+
+    The date part uses ``date_pattern`` (for example ``yyyy/MM/dd`` or ``dd/MM/yyyy``);
+    formatting a DATE does not depend on the session zone, and the time of day is
+    computed from epoch microseconds.
+    """
+    us = micros(ts)
+    day_us = 86400 * MICROS_PER_SECOND
+    seconds = floor_div(us - floor_div(us, day_us) * F.lit(day_us), MICROS_PER_SECOND)
+    clock = F.format_string(
+        "%02d:%02d:%02d", (seconds / 3600).cast("int"), ((seconds % 3600) / 60).cast("int"), (seconds % 60).cast("int")
+    )
+    return F.concat(F.date_format(utc_day(ts), date_pattern), F.lit(" "), clock)
+
+
+def window_label(start, end) -> Column:
+    """``[start--end]`` label of a window, both ends as UTC ``yyyy-MM-dd HH:mm:ss``."""
+    return F.concat(F.lit("["), utc_text(start), F.lit("--"), utc_text(end), F.lit("]"))

@@ -182,3 +182,18 @@ def test_long_failure_runs_give_the_same_bursts(spark):
     doubled = sorted(tuple(r) for r in failure_bursts(df, max_array=1).collect())
     assert folded == doubled
     assert len(folded) > 50
+
+
+def test_utc_labels_ignore_the_session_zone(spark):
+    from clickflow.functions.expressions import utc_text, window_label
+
+    df = spark.createDataFrame([(at(3725), at(4325))], "a timestamp, b timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(utc_text("a").alias("t"), utc_text("a", "yyyy/MM/dd").alias("u"),
+                        window_label("a", "b").alias("w")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.t == "2024-01-01 01:02:05"
+    assert row.u == "2024/01/01 01:02:05"
+    assert row.w == "[2024-01-01 01:02:05--2024-01-01 01:12:05]"

@@ -7,6 +7,8 @@ import datetime as dt
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from clickflow.plans.pairs import paired_totals
 from clickflow.streaming.jobs import hot_items_stream
 from clickflow.streaming.stateful import login_fail_alerts_stream, paired_totals_stream
@@ -138,3 +140,40 @@ def test_order_settlement_stream_resumes(spark):
     actual = spark_rows(order_settlement_stream(spark, f"{work}/orders", f"{work}/receipts", work)["settlement"])
     settled, _ = order_settlement(spark.createDataFrame(orders, o_schema), spark.createDataFrame(receipts, r_schema))
     assert_same_rows(actual, spark_rows(settled))
+
+
+def _run_to_parquet(stream, folder):
+    query = (
+        stream.writeStream.outputMode("append").format("parquet")
+        .option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ckpt")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+def test_watermarked_streams_equal_batch_when_nothing_is_late(spark):
+    from clickflow.operators.windows import tumbling_count
+    from clickflow.plans.logins import login_events_by_window
+    from clickflow.streaming.native import release_by_window, windowed_counts_stream
+
+    rows = [(seq, seq % 4, "fail" if seq % 3 else "success", ORIGIN + dt.timedelta(seconds=seq * 0.7))
+            for seq in range(300)]
+    # A far-future row moves the watermark past every real window; it is removed after.
+    sentinel = (10_000, 0, "success", ORIGIN + dt.timedelta(days=1))
+    schema = "seq long, user_id long, outcome string, ts timestamp"
+    folder = tempfile.mkdtemp(prefix="stream-g-")
+    _write_chunks(spark, rows + [sentinel], schema, f"{folder}/source", 3)
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{folder}/source")
+
+    _run_to_parquet(windowed_counts_stream(source, "ts", "10 seconds", keys=["outcome"]), f"{folder}/counts")
+    counted = spark.read.parquet(f"{folder}/counts/out").where("window_end < '2024-01-01 12:00:00'")
+    expected = tumbling_count(spark.createDataFrame(rows, schema), "ts", "10 seconds", keys=["outcome"],
+                              start_col="window_start", end_col="window_end")
+    assert_same_rows(spark_rows(counted.select("window_start", "window_end", "outcome", "cnt")), spark_rows(expected))
+
+    _run_to_parquet(release_by_window(source, "ts", "5 seconds"), f"{folder}/released")
+    released = spark.read.parquet(f"{folder}/released/out").where("seq < 10000")
+    expected = login_events_by_window(spark.createDataFrame(rows, schema).withColumn("ip", F.lit(None)))
+    assert_same_rows(
+        spark_rows(released.select("seq", "user_id", "outcome", "ts", "window_end")), spark_rows(expected)
+    )
