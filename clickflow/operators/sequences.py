@@ -298,8 +298,9 @@ def order_events(orders: DataFrame) -> DataFrame:
 
     A create sorts before a pay with the same time.
     """
-    kind = F.when(F.col("event_type") == "create", F.lit(0)).when(F.col("event_type") == "pay", F.lit(1))
-    return orders.withColumn("__kind", kind).where(F.col("__kind").isNotNull())
+    kind = F.when(F.col("event_type") == "create", F.lit(0)).otherwise(F.lit(1))
+    # a plain IN filter, so the Parquet scan skips other event types itself
+    return orders.where(F.col("event_type").isin("create", "pay")).withColumn("__kind", kind)
 
 
 def followed_by(
