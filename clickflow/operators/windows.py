@@ -62,14 +62,15 @@ def range_counts(
     lo: Column,
     hi: Column,
     weight: Column | None = None,
-    bucket_points: int = 720,
+    bucket_points: int = 4096,
     point_col: str = "point",
     count_col: str = "cnt",
 ) -> DataFrame:
     """For every key and integer point, the total weight of rows whose ``[lo, hi]`` holds it.
 
     Rows with ``lo > hi`` or NULL bounds contribute nothing. Only points with a positive
-    total are returned. ``bucket_points`` is how many points one scan bucket covers.
+    total are returned. ``bucket_points`` is how many consecutive points one scan bucket
+    covers; a key sorts at most twice that many delta rows in one task.
     """
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     ranged = df.select(*keys, lo.cast("long").alias(_LO), hi.cast("long").alias(_HI), w.alias(_W)).where(
@@ -122,8 +123,7 @@ def sliding_count(
         counted = df.groupBy(win.alias("__win"), *keys).agg(F.count(F.lit(1)).alias(count_col))
         return counted.select(F.col("__win.end").alias(end_col), *keys, count_col)
     lo, hi = window_end_range(micros(ts), size_us, slide_us)
-    points_per_hour = max(1, (3600 * 1_000_000) // slide_us)
-    counted = range_counts(df, list(keys), lo, hi, bucket_points=points_per_hour, point_col="__end", count_col=count_col)
+    counted = range_counts(df, list(keys), lo, hi, point_col="__end", count_col=count_col)
     return counted.select(from_micros(F.col("__end") * F.lit(slide_us)).alias(end_col), *keys, count_col)
 
 

@@ -46,10 +46,7 @@ def hot_pages(requests: DataFrame, n: int = 3, size=SIZE, slide=SLIDE, delay=DEL
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     classes = page_requests(lateness_classes(requests, size, slide, delay, lateness))
     _, last_end = window_end_range(micros("ts"), size_us, slide_us)
-    counts = range_counts(
-        classes, ["url"], F.col("first_open_end"), last_end, bucket_points=3600 * 1_000_000 // slide_us,
-        point_col="__end",
-    )
+    counts = range_counts(classes, ["url"], F.col("first_open_end"), last_end, point_col="__end")
     ranked = top_n(counts, ["__end"], "url", n)
     return ranked.select(
         from_micros(F.col("__end") * F.lit(slide_us)).alias("window_end"),
