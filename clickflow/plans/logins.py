@@ -78,7 +78,7 @@ SELECT seq, user_id, outcome, ts, make_timestamptz((floor(epoch_us(ts) / 5000000
 FROM login_log
 """
 
-# Bursts follow a state machine, so the reference form is a recursive walk over each
+# Bursts follow a state machine, so their SQL form is a recursive walk over each
 # user's rows in (ts, seq) order carrying the open burst.
 LOGIN_BURST_ALERTS_SQL = """
 WITH RECURSIVE o AS (
