@@ -177,3 +177,20 @@ def test_watermarked_streams_equal_batch_when_nothing_is_late(spark):
     assert_same_rows(
         spark_rows(released.select("seq", "user_id", "outcome", "ts", "window_end")), spark_rows(expected)
     )
+
+
+def test_row_behind_the_horizon_stops_the_job(spark):
+    import pytest
+
+    from clickflow.streaming.stateful import LateRowError, click_screening_stream
+
+    rows = [(seq, 1, 2, "p", "c", ORIGIN + dt.timedelta(seconds=seq * 10)) for seq in range(40)]
+    # the last click arrives ten minutes behind the others, beyond a one-minute horizon
+    rows.append((40, 1, 2, "p", "c", ORIGIN + dt.timedelta(seconds=-600)))
+    schema = "seq long, user_id long, ad_id long, province string, city string, ts timestamp"
+    work = tempfile.mkdtemp(prefix="stream-h-")
+    _write_chunks(spark, rows[:40], schema, f"{work}/source", 2)
+    _write_chunks(spark, rows[40:], schema, f"{work}/source", 1)
+    with pytest.raises(Exception) as caught:
+        click_screening_stream(spark, f"{work}/source", work, max_delay="1 minute")
+    assert "horizon" in str(caught.value) or isinstance(caught.value, LateRowError)
