@@ -85,6 +85,25 @@ def item_funnel_daily(behavior: DataFrame) -> DataFrame:
     )
 
 
+def category_conversion_daily(behavior: DataFrame) -> DataFrame:
+    """Per UTC day and category: distinct viewers, distinct buyers and their ratio.
+
+    A buyer counts only with an exact ``'buy'`` row, a viewer with an exact ``'pv'`` row;
+    rows without a category are left out. ``conversion`` is buyers / viewers, NULL when
+    the category had buys but no views that day.
+    """
+    rows = behavior.where(F.col("behavior").isin("pv", "buy") & F.col("category_id").isNotNull())
+    # one row per (day, category, user, behavior) first, so the distinct counts below
+    # aggregate small partial states instead of every event
+    per_user = rows.select(utc_day("ts").alias("day"), "category_id", "user_id", "behavior").distinct()
+    counted = per_user.groupBy("day", "category_id").agg(
+        F.count(F.when(F.col("behavior") == "pv", 1)).alias("viewers"),
+        F.count(F.when(F.col("behavior") == "buy", 1)).alias("buyers"),
+    )
+    ratio = F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers"))
+    return counted.withColumn("conversion", ratio)
+
+
 def hot_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items(read_table(spark, tables_dir, "behavior_log"))
 
@@ -113,6 +132,10 @@ def behavior_counts_hourly_query(spark: SparkSession, tables_dir: str) -> DataFr
     return behavior_counts_hourly(read_table(spark, tables_dir, "behavior_log"))
 
 
+def category_conversion_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_conversion_daily(read_table(spark, tables_dir, "behavior_log"))
+
+
 def item_funnel_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_funnel_daily(read_table(spark, tables_dir, "behavior_log"))
 
@@ -191,3 +214,17 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, item_id,
 FROM behavior_log WHERE behavior IN ('pv', 'cart', 'fav', 'buy')
 GROUP BY ALL
 """
+
+CATEGORY_CONVERSION_DAILY_SQL = """
+WITH u AS (
+  SELECT DISTINCT CAST(timezone('UTC', ts) AS DATE) AS day, category_id, user_id, behavior
+  FROM behavior_log WHERE behavior IN ('pv', 'buy') AND category_id IS NOT NULL
+), c AS (
+  SELECT day, category_id, count(*) FILTER (WHERE behavior = 'pv') AS viewers,
+         count(*) FILTER (WHERE behavior = 'buy') AS buyers
+  FROM u GROUP BY day, category_id
+)
+SELECT day, category_id, viewers, buyers,
+       CASE WHEN viewers > 0 THEN CAST(buyers AS DOUBLE) / viewers END AS conversion
+FROM c
+"""

@@ -77,6 +77,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "behavior_counts_hourly": _simple(behavior.behavior_counts_hourly_query),
     "item_funnel_daily": _simple(behavior.item_funnel_daily_query),
     "approx_hot_items": _simple(behavior.approx_hot_items_query),
+    "category_conversion_daily": _simple(behavior.category_conversion_daily_query),
     "approx_hot_pages": _simple(web.approx_hot_pages_query),
     "hot_pages": run_hot_pages,
     "url_view_counts": _simple(web.url_view_counts_query),
