@@ -197,3 +197,33 @@ def test_utc_labels_ignore_the_session_zone(spark):
     assert row.t == "2024-01-01 01:02:05"
     assert row.u == "2024/01/01 01:02:05"
     assert row.w == "[2024-01-01 01:02:05--2024-01-01 01:12:05]"
+
+
+def test_pairing_matches_a_pending_value_loop(spark):
+    import random
+
+    rng = random.Random(17)
+    rows, t = [], 0.0
+    for seq in range(900):
+        t += rng.choice([0, 0.5, 2, 6, 9.9, 10, 10.1, 30])
+        rows.append((seq, rng.choice(["left", "right"]), rng.choice(["k1", "k2", "K1", "k1 "]), rng.randint(-3, 9), t))
+    df = spark.createDataFrame([(s, side, k, v, at(ts)) for s, side, k, v, ts in rows],
+                               "seq long, side string, key string, value long, ts timestamp")
+    got = sorted((r.first_seq, r.second_seq, r.value_sum, r.status) for r in pair_values(df).collect())
+
+    expect, pending = [], {}
+    for seq, side, key, value, ts in sorted(rows, key=lambda r: (r[4], r[0])):
+        held = pending.get(key)
+        if held is not None and ts - held[3] > 10:
+            expect.append((held[0], None, held[2], "expired"))
+            held = None
+        if held is None:
+            pending[key] = (seq, side, value, ts)
+        elif held[1] != side:
+            expect.append((held[0], seq, held[2] + value, "matched"))
+            pending[key] = None
+        else:
+            expect.append((held[0], None, held[2], "replaced"))
+            pending[key] = (seq, side, value, ts)
+    expect += [(h[0], None, h[2], "expired") for h in pending.values() if h is not None]
+    assert got == sorted(expect, key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2], r[3]))
