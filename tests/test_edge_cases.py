@@ -227,3 +227,43 @@ def test_pairing_matches_a_pending_value_loop(spark):
             pending[key] = (seq, side, value, ts)
     expect += [(h[0], None, h[2], "expired") for h in pending.values() if h is not None]
     assert got == sorted(expect, key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2], r[3]))
+
+
+def test_order_status_matches_a_next_event_loop(spark):
+    import random
+
+    rng = random.Random(23)
+    rows = []
+    for seq in range(700):
+        order = rng.randint(1, 40)
+        kind = rng.choice(["create", "create", "pay", "pay", "PAY", "refund"])
+        rows.append((seq, order, kind, f"tx{seq}" if kind != "create" else None, rng.choice(range(0, 20000, 300))))
+    df = spark.createDataFrame([(s, o, k, tx, at(t)) for s, o, k, tx, t in rows],
+                               "seq long, order_id long, event_type string, tx_id string, ts timestamp")
+    got = sorted((r.seq, r.status, r.tx_id) for r in order_status(df).collect())
+
+    expect, by_order = [], {}
+    for r in rows:
+        if r[2] in ("create", "pay"):
+            by_order.setdefault(r[1], []).append(r)
+    for events in by_order.values():
+        events.sort(key=lambda r: (r[4], 0 if r[2] == "create" else 1, r[0]))
+        claimed = set()
+        for i, (seq, _, kind, tx, t) in enumerate(events):
+            if kind != "create":
+                continue
+            nxt = events[i + 1] if i + 1 < len(events) else None
+            gap = nxt[4] - t if nxt else None
+            if nxt and nxt[2] == "pay" and gap <= 900:
+                expect.append((seq, "paid", nxt[3]))
+                claimed.add(nxt[0])
+            elif nxt and nxt[2] == "pay" and gap <= 4500:
+                expect.append((seq, "paid_late", nxt[3]))
+                claimed.add(nxt[0])
+            elif nxt and nxt[2] == "create" and gap <= 900:
+                expect.append((seq, "superseded", None))
+            else:
+                expect.append((seq, "timeout", None))
+        expect += [(seq, "pay_without_create", tx) for seq, _, kind, tx, _ in events
+                   if kind == "pay" and seq not in claimed]
+    assert got == sorted(expect)
