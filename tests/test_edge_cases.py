@@ -267,3 +267,28 @@ def test_order_status_matches_a_next_event_loop(spark):
         expect += [(seq, "pay_without_create", tx) for seq, _, kind, tx, _ in events
                    if kind == "pay" and seq not in claimed]
     assert got == sorted(expect)
+
+
+def test_followed_by_matches_a_first_later_pay_loop(spark):
+    import random
+
+    rng = random.Random(29)
+    rows = []
+    for seq in range(600):
+        kind = rng.choice(["create", "pay", "refund"])
+        rows.append((seq, rng.randint(1, 30), kind, f"tx{seq}" if kind == "pay" else None,
+                     rng.choice(range(0, 6000, 60))))
+    df = spark.createDataFrame([(s, o, k, tx, at(t)) for s, o, k, tx, t in rows],
+                               "seq long, order_id long, event_type string, tx_id string, ts timestamp")
+    got = sorted((r.create_seq, r.pay_seq, r.status) for r in followed_by(df).collect())
+    expect = []
+    for seq, order, kind, _, t in rows:
+        if kind != "create":
+            continue
+        later = [r for r in rows if r[1] == order and r[2] == "pay" and (r[4], 1, r[0]) > (t, 0, seq)]
+        first = min(later, key=lambda r: (r[4], r[0])) if later else None
+        if first is not None and first[4] - t < 900:
+            expect.append((seq, first[0], "paid"))
+        else:
+            expect.append((seq, None, "timeout"))
+    assert got == sorted(expect, key=lambda r: r[0])
