@@ -62,3 +62,37 @@ def release_by_window(
         F.collect_list(F.struct(*cols)).alias("__rows")
     )
     return held.select(F.col("__w.end").alias("window_end"), F.inline("__rows")).select(*cols, "window_end")
+
+
+def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, name: str) -> None:
+    """Run an append-mode stream into a Parquet table until the source has nothing new."""
+    query = (
+        stream.writeStream.queryName(name)
+        .outputMode("append")
+        .format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def login_events_by_window_stream(
+    spark, source: str, work_dir: str, files_per_batch: int = 1, size="5 seconds", delay="1 hour"
+) -> DataFrame:
+    """Sign-in events released per closed tumbling window, on Spark's watermark.
+
+    Rows later than ``delay`` behind the largest time of earlier micro-batches are dropped
+    by Spark; windows still open when the source is exhausted stay in state until later
+    rows move the watermark past them.
+    """
+    from clickflow.sources.tables import read_stream_table
+
+    work = work_dir.rstrip("/")
+    logins = read_stream_table(spark, source, "login_log", files_per_batch).select("seq", "user_id", "outcome", "ts")
+    released = release_by_window(logins, "ts", size, delay)
+    append_to_parquet(released, f"{work}/output", f"{work}/checkpoint", "login_events_by_window_stream")
+    return spark.read.schema(
+        "seq long, user_id long, outcome string, ts timestamp, window_end timestamp"
+    ).parquet(f"{work}/output")
