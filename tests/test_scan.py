@@ -48,3 +48,24 @@ def test_keyed_scan_matches_python(spark):
                 items[i + 1][0] if i + 1 < len(items) else None,
             )
             assert got[r[0]] == expect, (r, got[r[0]], expect)
+
+
+def test_range_counts_match_brute_force(spark):
+    from collections import Counter
+
+    from clickflow.operators.windows import range_counts
+
+    rng = random.Random(31)
+    rows = []
+    for _ in range(500):
+        lo = rng.randint(-20, 200)
+        rows.append((rng.choice(["a", None, "b", "hot", "hot"]), lo, lo + rng.choice([-1, 0, 3, 11, 119]), rng.randint(1, 4)))
+    df = spark.createDataFrame(rows, "k string, lo long, hi long, w long")
+    got = {(r.k, r.point): r.cnt for r in range_counts(
+        df, ["k"], F.col("lo"), F.col("hi"), weight=F.col("w"), bucket_points=16
+    ).collect()}
+    expect = Counter()
+    for k, lo, hi, w in rows:
+        for p in range(lo, hi + 1):
+            expect[(k, p)] += w
+    assert got == {key: v for key, v in expect.items() if v > 0}
