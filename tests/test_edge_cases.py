@@ -292,3 +292,28 @@ def test_followed_by_matches_a_first_later_pay_loop(spark):
         else:
             expect.append((seq, None, "timeout"))
     assert got == sorted(expect, key=lambda r: r[0])
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, data_root):
+    import os
+
+    from pyspark.sql import types as T
+
+    from clickflow.plans import behavior, web
+
+    folder = os.path.join(data_root, "sf0.001")
+
+    def stable(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                else F.unix_date(f.name).alias(f.name) if isinstance(f.dataType, T.DateType)
+                else F.col(f.name) for f in df.schema.fields]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    queries = [behavior.item_funnel_daily_query, web.ingest_access_log_query, web.top_pages_daily_query]
+    before = [stable(q(spark, folder)) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = [stable(q(spark, folder)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
