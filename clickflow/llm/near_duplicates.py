@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +130,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key and compressed text: all texts are shuffled once to find the candidates among them."""
+    compressor = zstandard.ZstdCompressor(3)
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary()).to_pylist()
+        keys = pa.array([_text_key(text, None) for text in texts], pa.binary())
+        packed = pa.array(map(compressor.compress, texts), pa.binary())
+        yield pa.RecordBatch.from_arrays([keys, batch.column("doc_id"), packed], names=["text_key", "doc_id", "packed"])
+
+
 def linked_texts(bags: list[np.ndarray], similarity: float) -> np.ndarray:
     """Number of the component of each bag, when bags that overlap by ``similarity`` are linked.
 
@@ -168,7 +179,8 @@ def _compare(bucket: pa.Table) -> pa.Table:
     bucket = bucket.combine_chunks()
     keys = bucket.column("text_key").to_pylist()
     keep = list({key: row for row, key in enumerate(keys)}.values())
-    texts = bucket.column("text").take(keep).combine_chunks()
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([unpack(bucket.column("packed")[row].as_py()) for row in keep], pa.large_binary()).cast(pa.large_string())
     text, shingle, count = bag_of_shingles(texts)
     # The k-th time that a shingle occurs is an item of its own: bags become sets with the same overlap.
     at = np.repeat(np.arange(len(text)), count)
@@ -197,10 +209,6 @@ def _candidate_buckets(texts: DataFrame) -> DataFrame:
     return met.select("bucket", "text_key", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"))
 
 
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    return docs.where("text is not null").withColumn("text_key", F.unhex(F.md5("text")))
-
-
 def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Group the texts of ``docs`` (``doc_id``, ``text``).
 
@@ -208,19 +216,20 @@ def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     group_key, group_id``: the text's smallest document, the key of the group's
     surviving text and that text's smallest document, which names the group."""
     docs = docs.select("doc_id", "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, shingles long, bands array<long>"
-    signed = docs.mapInArrow(_sign, schema).checkpoint()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    signed = docs.mapInArrow(_sign, f"doc_id {kind}, text_key binary, shingles long, bands array<long>").checkpoint()
     texts = signed.groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")
     )
     met = _candidate_buckets(texts)
     # One document of each text brings the text itself along.
-    sources = _keyed_texts(docs).join(
+    packed = docs.where("text is not null").mapInArrow(_compress, f"text_key binary, doc_id {kind}, packed binary")
+    sources = packed.join(
         met.select("text_key").distinct().join(texts.select("text_key", F.col("first_id").alias("doc_id")), "text_key"),
         ["text_key", "doc_id"],
     )
     links = (
-        met.join(sources.select("text_key", "text"), "text_key")
+        met.join(sources.select("text_key", "packed"), "text_key")
         .groupBy("bucket", "part_a", "part_b")
         .applyInArrow(_compare, "text_key binary, other_key binary")
     )
