@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.lineage import checkpointed
+
 
 def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("m"))
@@ -21,7 +23,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Nodes may be of any type that Spark can order. Null ends and links of a node to itself
     are ignored. Each round is checkpointed, so a lost executor never replays earlier rounds."""
     a, b = F.col(left), F.col(right)
-    edges = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    edges = checkpointed(links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
     seen = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -30,7 +32,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         large = large.distinct()
         joined = large.join(_smallest(large), "u")
         small = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.union(joined.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        edges = checkpointed(small.union(joined.select("u", F.col("m").alias("v"))).distinct())
         # decimal: a sum of hashes must not overflow
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.lineage import checkpointed
 from clickflow.llm.spans import SPANS, merge_spans, without_spans
 from clickflow.llm.words import WORD_BYTES, scan_words, text_blocks, window_hashes, window_starts
 from clickflow.sources.tables import table_path
@@ -125,7 +126,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
         marked = marked.mapInArrow(_scanner(benchmark_windows([tuple(r) for r in share])), marked.schema)
         if k + 1 < passes:
-            marked = marked.checkpoint()  # one share of the windows in memory at a time
+            marked = checkpointed(marked)  # one share of the windows in memory at a time
     return marked
 
 

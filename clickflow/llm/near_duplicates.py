@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected_components
+from clickflow.llm.lineage import checkpointed
 from clickflow.llm.words import mix, scan_words, text_blocks, window_hashes, window_starts
 from clickflow.sources.tables import table_path
 
@@ -217,7 +218,7 @@ def near_duplicate_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     surviving text and that text's smallest document, which names the group."""
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = docs.mapInArrow(_sign, f"doc_id {kind}, text_key binary, shingles long, bands array<long>").checkpoint()
+    signed = checkpointed(docs.mapInArrow(_sign, f"doc_id {kind}, text_key binary, shingles long, bands array<long>"))
     texts = signed.groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")
     )

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.lineage import checkpointed
 from clickflow.llm.numbering import BLOCK_ROWS, number_rows
 from clickflow.llm.tokens import ByteTokenizer
 from clickflow.sources.tables import table_path
@@ -121,7 +122,7 @@ def pack_documents(
     and with ``keep_ids`` the token ids of the piece. A null or empty text is the end token alone.
     ``sequence_tokens`` bounds the plan, which is broadcast."""
     pieces = token_pieces(docs, tokenizer_dir, sequence_tokens)
-    pieces = (pieces if keep_ids else pieces.drop("ids")).checkpoint()  # texts are tokenised once
+    pieces = checkpointed(pieces if keep_ids else pieces.drop("ids"))  # texts are tokenised once
     spark = docs.sparkSession
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = spark.createDataFrame(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.lineage import checkpointed
 from clickflow.llm.numbering import BLOCK_ROWS, number_rows
 from clickflow.sources.tables import table_path
 
@@ -39,14 +40,13 @@ def propagate_labels(nodes: DataFrame, quota: int, shards: int, rounds: int = RO
         liking = F.struct("m", F.xxhash64("key", "shard").alias("tie"), "shard")
         neighbours = nodes.groupBy("key", "shard").agg(F.sum("n").alias("m")).withColumn("here", liking)
         best = neighbours.where(_lookup(room, F.col("shard")) > 0).groupBy("key").agg(F.max("here").alias("best"))
-        wishes = (
+        wishes = checkpointed(
             nodes.join(neighbours.select("key", "shard", "here"), ["key", "shard"])
             .join(best, "key", "left")
             .select(
                 "key", "start", "n", "total", "shard",
                 F.when(F.col("best") > F.col("here"), F.col("best.shard")).otherwise(F.col("shard")).alias("target"),
             )
-            .checkpoint()
         )
         moving = F.when(F.col("target") != F.col("shard"), F.col("n")).otherwise(0)
         wanted = _per_shard(wishes, "target", moving, shards)
@@ -76,7 +76,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text, F.crc32(text.cast("binary"))).alias("key"),
     )
-    rows = rows.withColumn("start", F.pmod(F.xxhash64("doc_id", "key"), F.lit(shards)).cast("int")).checkpoint()
+    rows = checkpointed(rows.withColumn("start", F.pmod(F.xxhash64("doc_id", "key"), F.lit(shards)).cast("int")))
     count = rows.count()
     capacity = [count // shards + (s < count % shards) for s in range(shards)]
 
@@ -90,7 +90,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     part = F.pmod(F.xxhash64("doc_id"), F.floor(F.coalesce("total", F.lit(1)) / BLOCK_ROWS) + 1)
     block = F.pmod(F.col("key"), blocks) * (1 << 30) + part
     order = ["key", "doc_id"]
-    linked = number_rows(placed.where("shard is not null"), "shard", block, order, "slot").checkpoint()
+    linked = checkpointed(number_rows(placed.where("shard is not null"), "shard", block, order, "slot"))
     fits = F.col("slot") < _lookup(capacity, F.col("shard"))
     used = [min(n, c) for n, c in zip(_per_shard(linked, "shard", F.lit(1), shards), capacity)]
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.decontamination import remove_contamination
+from clickflow.llm.lineage import checkpoint_folder
 from clickflow.llm.near_duplicates import drop_near_duplicates
 from clickflow.llm.packing import pack_documents
 from clickflow.llm.quality import keep_good_documents
@@ -62,10 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``; ``spark.checkpoint.dir`` must name a shared folder."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
