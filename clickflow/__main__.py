@@ -4,8 +4,8 @@
 Parquet event tables in ``--tables`` and writes its result tables below ``--out``.
 ``python -m clickflow stream NAME --source DIR --work DIR`` runs one streaming job over
 the Parquet files in ``--source`` (add ``--receipts DIR`` for the jobs that also read
-receipts) until the files at hand are processed; ``--keep-open`` stops without the final
-flush, so a later run resumes from the checkpoint. ``list`` prints the job names.
+receipts) until the files at hand are processed; a later run resumes from there. Add ``--finish``
+once the source has ended, to publish what is still open. ``list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def main(argv=None) -> None:
     stream.add_argument("--work", required=True)
     stream.add_argument("--receipts")
     stream.add_argument("--files-per-batch", type=int, default=1)
-    stream.add_argument("--keep-open", action="store_true")
+    stream.add_argument("--finish", action="store_true")
     args = parser.parse_args(argv)
 
     from clickflow.plans.jobs import JOBS, run_job
@@ -73,7 +73,7 @@ def main(argv=None) -> None:
         return
     job = paired.get(args.name) or single[args.name]
     # jobs that hold no pending rows have nothing to flush and take no ``finish``
-    extra = {"finish": not args.keep_open} if "finish" in inspect.signature(job).parameters else {}
+    extra = {"finish": args.finish} if "finish" in inspect.signature(job).parameters else {}
     if args.name in paired:
         if not args.receipts:
             parser.error(f"{args.name} needs --receipts")

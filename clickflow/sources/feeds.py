@@ -85,12 +85,13 @@ def ingest_feed(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_reasons(lines: DataFrame) -> DataFrame:
-    """``(line_id, feed, line, reason)`` for every line of every known feed, in one pass."""
+    """``(line_id, feed, line, reason)`` for every line, in one pass; lines of no known feed are ``unknown_feed``."""
     reason = None
     for feed in FEEDS:
         one = _reason_expr(feed)
         reason = F.when(F.col("feed") == feed, one) if reason is None else reason.when(F.col("feed") == feed, one)
-    return lines.select("line_id", "feed", "line", reason.alias("reason"))
+    known = F.coalesce(F.col("feed").isin(list(FEEDS)), F.lit(False))
+    return lines.select("line_id", "feed", "line", F.when(known, reason).otherwise("unknown_feed").alias("reason"))
 
 
 def _reason_expr(feed: str, line_col: str = "line") -> Column:

@@ -100,11 +100,12 @@ class _ClosingWindows:
         remaining = self._open(self.pending.latest(), self.frontier.before(last + 1))
         write_batch_output(self.shape(remaining), self.output, last + 1)
 
-    def run(self, stream: DataFrame, name: str, finish: bool = True) -> DataFrame:
+    def run(self, stream: DataFrame, name: str, finish: bool = False) -> DataFrame:
         run_available(stream, self.handle, f"{self.work}/checkpoint", name)
         if finish:
             self.flush()
-        return read_output(self.spark, self.output)
+        empty = self.shape(self.spark.createDataFrame([], self.pending.schema))
+        return read_output(self.spark, self.output, ", ".join(f"{name} {kind}" for name, kind in empty.dtypes))
 
 
 def _end_ts(slide_us: int):
@@ -112,7 +113,7 @@ def _end_ts(slide_us: int):
 
 
 def page_view_traffic_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = True
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Views per 10-minute tumbling window, each window emitted once when it closes."""
     size_us = duration_micros("10 minutes")
@@ -130,7 +131,7 @@ def page_view_traffic_stream(
 
 
 def hot_items_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = True
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = False
 ) -> DataFrame:
     """Top ``n`` items per hour sliding 5 minutes; each window ranked once, when it closes."""
     slide_us = duration_micros("5 minutes")
@@ -147,7 +148,7 @@ def hot_items_stream(
 
 
 def marketing_by_channel_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = True
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Actions per channel and behaviour, 1 hour sliding 5 s, uninstalls excluded; closed windows only."""
     slide_us = duration_micros("5 seconds")
@@ -202,11 +203,11 @@ def feed_ingest_stream(spark: SparkSession, source: str, work_dir: str, files_pe
     run_available(read_stream_table(spark, source, "feed_lines", files_per_batch), handle, f"{work}/checkpoint",
                   "feed_ingest_stream")
     counts = [
-        read_output(spark, f"{work}/tables/{feed}").select(F.lit(feed).alias("feed"), F.lit("ingested").alias("outcome"))
+        read_output(spark, f"{work}/tables/{feed}", "seq long").select(F.lit(feed).alias("feed"), F.lit("ingested").alias("outcome"))
         for feed in FEEDS
         if list_versions_any(spark, f"{work}/tables/{feed}")
     ]
-    quarantined = read_output(spark, f"{work}/quarantine").select(
+    quarantined = read_output(spark, f"{work}/quarantine", "source string, line_id long, line string, reason string").select(
         F.col("source").alias("feed"), F.lit("quarantined").alias("outcome")
     )
     union = quarantined

@@ -123,7 +123,7 @@ def paired_totals_stream(
     work_dir: str,
     files_per_batch: int = 1,
     timeout="10 seconds",
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """Pair values per key as they arrive; a leftover is emitted once its fate is known.
 
@@ -181,7 +181,7 @@ def _failure_pairs_stream(
     within,
     discard_delay=None,
     max_delay=None,
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """Adjacent failure pairs on a stream.
 
@@ -227,7 +227,7 @@ def _failure_pairs_stream(
 
 
 def login_pattern_alerts_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = True
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Failure pairs under 2 s apart; rows more than 1 s behind the frontier are discarded."""
     return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_pattern_alerts_stream",
@@ -235,7 +235,7 @@ def login_pattern_alerts_stream(
 
 
 def login_fail_alerts_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, max_delay="1 hour", finish: bool = True
+    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, max_delay="1 hour", finish: bool = False
 ) -> DataFrame:
     """Failure pairs at most 2 s apart; no row is dropped, alerts wait for the horizon."""
     return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_fail_alerts_stream",
@@ -253,7 +253,7 @@ def login_burst_alerts_stream(
     within="2 seconds",
     min_count: int = 2,
     max_delay="1 hour",
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """One alert per uncancelled burst, emitted once its deadline is behind the horizon.
 
@@ -319,7 +319,7 @@ def order_timeout_stream(
     work_dir: str,
     files_per_batch: int = 1,
     within="15 minutes",
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """Creates matched to the first later pay; events behind the frontier are discarded.
 
@@ -371,7 +371,7 @@ def order_monitor_stream(
     timeout="15 minutes",
     late_horizon="1 hour",
     max_delay="2 hours",
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """Settlement status per create and unpaired pay, emitted once it can no longer change.
 
@@ -434,8 +434,7 @@ def reconcile_streams(
     before="3 seconds",
     after="5 seconds",
     max_delay="3 hours",
-    retention="1 day",
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """Reconcile a stream of pays ``(tx_id, order_id, ts, seq)`` with a stream of receipts
     ``(tx_id, pay_channel, ts)``; nothing is dropped and every row is emitted once.
@@ -444,12 +443,13 @@ def reconcile_streams(
     arrived, so a side's earliest row there is final. A pair is decided when both earliest
     rows are final; a lone pay once the horizon is ``after`` past it, a lone receipt once it
     is ``before`` past it (a partner arriving later would be out of bounds anyway). Decided
-    transaction sides are remembered for ``retention`` so later copies are ignored.
+    transaction sides are remembered for good, so later copies are ignored. Until both sides
+    have rows nothing is decided.
     Outputs go to ``<work>/output`` routed by ``route`` (matched or unmatched).
     """
     run = _Run(spark, work_dir)
     before_us, after_us = duration_micros(before), duration_micros(after)
-    delay_us, keep_us = duration_micros(max_delay), duration_micros(retention)
+    delay_us = duration_micros(max_delay)
     held_pays = run.state("pays", _PAY_ROWS)
     held_receipts = run.state("receipts", _RECEIPT_ROWS)
     decided = run.state("decided", "tx_id string, side string, ts timestamp")
@@ -461,7 +461,7 @@ def reconcile_streams(
             return None
         return min(pay_us, receipt_us) - delay_us
 
-    def decide(pay_rows: DataFrame, receipt_rows: DataFrame, marks: DataFrame, cut):
+    def decide(pay_rows: DataFrame, receipt_rows: DataFrame, marks: DataFrame, cut, final: bool = False):
         p = dedupe_pays(pay_rows.join(marks.where(F.col("side") == "pay"), "tx_id", "left_anti").select(
             "tx_id", "order_id", F.col("ts").alias("pay_ts"), "seq"))
         r = dedupe_receipts(receipt_rows.join(marks.where(F.col("side") == "receipt"), "tx_id", "left_anti"))
@@ -469,9 +469,11 @@ def reconcile_streams(
         has_p, has_r = F.coalesce(F.col("__p"), F.lit(False)), F.coalesce(F.col("__r"), F.lit(False))
         gap = micros("receipt_ts") - micros("pay_ts")
         inside = has_p & has_r & (gap >= F.lit(-before_us)) & (gap <= F.lit(after_us))
-        if cut is None:
+        if final:
             pf, rf = has_p, has_r
             lone_p, lone_r = F.lit(True), F.lit(True)
+        elif cut is None:
+            pf = rf = lone_p = lone_r = F.lit(False)
         else:
             pf = has_p & (micros("pay_ts") < F.lit(cut))
             rf = has_r & (micros("receipt_ts") < F.lit(cut))
@@ -524,10 +526,7 @@ def reconcile_streams(
         emitted, marks_new, j = decide(pay_rows, receipt_rows, marks, cut)
         routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
         write_batch_output(routed, run.out(), batch_id, route="route")
-        all_marks = marks.unionByName(marks_new)
-        if cut is not None:
-            all_marks = all_marks.where(micros("ts") >= F.lit(cut - keep_us))
-        decided.write(all_marks, batch_id)
+        decided.write(marks.unionByName(marks_new), batch_id)
         fresh_marks = spark.read.schema(decided.schema).parquet(f"{decided.path}/v={batch_id}")
         held_pays.write(pay_rows.join(fresh_marks.where(F.col("side") == "pay"), "tx_id", "left_anti"), batch_id)
         held_receipts.write(
@@ -545,7 +544,7 @@ def reconcile_streams(
     run_available(tagged, handle, run.checkpoint, name)
     last = run.last_version()
     if finish and last is not None:
-        emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None)
+        emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None, final=True)
         routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
         write_batch_output(routed, run.out(), FLUSH, route="route")
     return read_output(spark, run.out(), _RECON_SCHEMA + ", route string").drop("route")
@@ -558,7 +557,7 @@ def receipt_reconcile_stream(
     work_dir: str,
     files_per_batch: int = 1,
     max_delay="3 hours",
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """All pay events (with a transaction id) against receipts, as both streams arrive."""
     orders = read_stream_table(spark, order_source, "order_log", files_per_batch)
@@ -576,7 +575,7 @@ def order_settlement_stream(
     files_per_batch: int = 1,
     within="15 minutes",
     max_delay="3 hours",
-    finish: bool = True,
+    finish: bool = False,
 ) -> dict[str, DataFrame]:
     """Two stages: creates matched to pays (late order events discarded), then the pays of
     paid creates reconciled with receipts.
@@ -691,7 +690,7 @@ def click_screening_stream(
     horizon="5 seconds",
     max_delay="2 hours",
     window="1 hour",
-    finish: bool = True,
+    finish: bool = False,
 ) -> dict[str, DataFrame]:
     """Label clicks as they become final, and keep the blacklist and province counts.
 

@@ -46,14 +46,14 @@ def test_hot_items_stream_resumes_and_ignores_cuts(spark):
     rows = _behavior_rows()
     one_go = tempfile.mkdtemp(prefix="stream-a-")
     _write_chunks(spark, rows, BEHAVIOR, f"{one_go}/source", 5)
-    expected = spark_rows(hot_items_stream(spark, f"{one_go}/source", one_go, files_per_batch=2))
+    expected = spark_rows(hot_items_stream(spark, f"{one_go}/source", one_go, files_per_batch=2, finish=True))
 
     resumed = tempfile.mkdtemp(prefix="stream-b-")
     half = len(rows) // 2
     _write_chunks(spark, rows[:half], BEHAVIOR, f"{resumed}/source", 3)
     hot_items_stream(spark, f"{resumed}/source", resumed, finish=False)
     _write_chunks(spark, rows[half:], BEHAVIOR, f"{resumed}/source", 4)
-    actual = spark_rows(hot_items_stream(spark, f"{resumed}/source", resumed))
+    actual = spark_rows(hot_items_stream(spark, f"{resumed}/source", resumed, finish=True))
     assert_same_rows(actual, expected)
 
 
@@ -69,7 +69,7 @@ def test_paired_totals_stream_equals_batch_after_resume(spark):
     _write_chunks(spark, rows[:300], schema, f"{work}/source", 2)
     paired_totals_stream(spark, f"{work}/source", work, finish=False)
     _write_chunks(spark, rows[300:], schema, f"{work}/source", 3)
-    actual = spark_rows(paired_totals_stream(spark, f"{work}/source", work))
+    actual = spark_rows(paired_totals_stream(spark, f"{work}/source", work, finish=True))
     expected = spark_rows(paired_totals(spark.createDataFrame(rows, schema)))
     assert_same_rows(actual, expected)
 
@@ -87,7 +87,7 @@ def test_failure_alerts_stream_waits_for_late_rows(spark):
     schema = "seq long, user_id long, ip string, outcome string, ts timestamp"
     work = tempfile.mkdtemp(prefix="stream-d-")
     _write_chunks(spark, rows, schema, f"{work}/source", 4)
-    actual = spark_rows(login_fail_alerts_stream(spark, f"{work}/source", work, max_delay="1 minute"))
+    actual = spark_rows(login_fail_alerts_stream(spark, f"{work}/source", work, max_delay="1 minute", finish=True))
     from clickflow.plans.logins import login_fail_alerts
 
     expected = spark_rows(login_fail_alerts(spark.createDataFrame(rows, schema)))
@@ -137,7 +137,7 @@ def test_order_settlement_stream_resumes(spark):
     order_settlement_stream(spark, f"{work}/orders", f"{work}/receipts", work, finish=False)
     _write_chunks(spark, orders[len(orders) // 2 :], o_schema, f"{work}/orders", 2)
     _write_chunks(spark, receipts[len(receipts) // 2 :], r_schema, f"{work}/receipts", 2)
-    actual = spark_rows(order_settlement_stream(spark, f"{work}/orders", f"{work}/receipts", work)["settlement"])
+    actual = spark_rows(order_settlement_stream(spark, f"{work}/orders", f"{work}/receipts", work, finish=True)["settlement"])
     settled, _ = order_settlement(spark.createDataFrame(orders, o_schema), spark.createDataFrame(receipts, r_schema))
     assert_same_rows(actual, spark_rows(settled))
 
@@ -194,3 +194,39 @@ def test_row_behind_the_horizon_stops_the_job(spark):
     with pytest.raises(Exception) as caught:
         click_screening_stream(spark, f"{work}/source", work, max_delay="1 minute")
     assert "horizon" in str(caught.value) or isinstance(caught.value, LateRowError)
+
+
+def test_reconciliation_waits_for_both_sides(spark, tmp_path):
+    """A receipt that arrives a batch before its payment is matched, and a later copy changes nothing."""
+    import datetime as dt
+
+    from clickflow.streaming.stateful import receipt_reconcile_stream
+
+    at = dt.datetime(2026, 4, 6, 12)
+    work, orders, receipts = (str(tmp_path / name) for name in ("work", "orders", "receipts"))
+    pay = spark.createDataFrame([(1, 10, "pay", "t1", at)], "seq long, order_id long, event_type string, tx_id string, ts timestamp")
+    receipt = spark.createDataFrame([("t1", "card", at + dt.timedelta(seconds=1))], "tx_id string, pay_channel string, ts timestamp")
+    pay.where("seq < 0").write.parquet(orders)
+    receipt.write.parquet(receipts)
+    assert receipt_reconcile_stream(spark, orders, receipts, work).count() == 0
+    pay.write.mode("append").parquet(orders)
+    rows = receipt_reconcile_stream(spark, orders, receipts, work, finish=True).collect()
+    assert [r.status for r in rows] == ["matched"]
+
+
+def test_clean_feed_and_unclosed_windows(spark, tmp_path):
+    """Outputs without rows are read with their columns; lines of an unknown feed are set aside."""
+    import datetime as dt
+
+    from clickflow.streaming.jobs import feed_ingest_stream
+
+    lines = spark.createDataFrame([(1, "keyed", "k,1")], "line_id long, feed string, line string")
+    lines.write.parquet(str(tmp_path / "lines"))
+    assert [tuple(r) for r in feed_ingest_stream(spark, str(tmp_path / "lines"), str(tmp_path / "a")).collect()] == [("keyed", "ingested", 1)]
+    odd = spark.createDataFrame([(2, "refund", "x"), (3, None, "y")], lines.schema)
+    odd.write.mode("append").parquet(str(tmp_path / "lines"))
+    counts = {(r.feed, r.outcome): r.n_lines for r in feed_ingest_stream(spark, str(tmp_path / "lines"), str(tmp_path / "a")).collect()}
+    assert counts == {("keyed", "ingested"): 1, ("refund", "quarantined"): 1, (None, "quarantined"): 1}
+    views = spark.createDataFrame([(1, 1, 2, 3, "pv", dt.datetime(2026, 4, 6, 12))], "seq long, user_id long, item_id long, category_id int, behavior string, ts timestamp")
+    views.write.parquet(str(tmp_path / "views"))
+    assert hot_items_stream(spark, str(tmp_path / "views"), str(tmp_path / "b")).count() == 0
