@@ -23,6 +23,8 @@ UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 5_000
 #: Most frequent words, and letter groups of each length, that the model keeps of each language.
 KEPT_PER_LANGUAGE = 20_000
+#: Languages that the model tells apart: the most frequent ones.
+MAX_LANGUAGES = 200
 LONGEST_GROUP = 5
 _REMEMBERED_WORDS = 300_000
 
@@ -89,9 +91,11 @@ def train_language_model(docs: DataFrame, rows_per_language: int = ROWS_PER_LANG
     About ``rows_per_language`` documents of each language are used, all of them where there are fewer,
     and ``kept`` units of each kind; this bounds the model, which travels with every scoring task."""
     known = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null").where(~held_out(F.col("doc_id")))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    # Texts stay where they are: the few counts go to them.
+    rows = F.create_map(*(F.lit(x) for r in sizes for x in r)) if sizes else F.create_map().cast("map<string,bigint>")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(sizes, "lang").where(chance * F.col("rows") < rows_per_language).select("text", "lang")
+    sample = known.where(chance * F.try_element_at(rows, F.col("lang")) < rows_per_language).select("text", "lang")
     units = sample.mapInArrow(_count, "lang string, size int, unit string, n long").groupBy("lang", "size", "unit").agg(F.sum("n").alias("n"))
     kind = Window.partitionBy("lang", "size")
     top = (
