@@ -17,7 +17,10 @@ works in two levels:
    inherited values, which enter each partition as one extra leading row.
 
 Rows are shuffled once, by ``(key, bucket)``; the summary adds a partial aggregate
-and a small window over at most one row per bucket.
+and a window over at most one row per bucket.
+
+A rule that looks back no further than a fixed time needs no summary: ``with_recent``
+copies the end of every bucket into the next one.
 """
 
 from __future__ import annotations
@@ -27,11 +30,32 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.expressions import duration_micros, floor_div, micros
+
+BUCKET = "__bucket"
+RECENT = "__recent"
+
 _BUCKET = "__scan_bucket"
 _IS_ROW = "__scan_is_row"
 _KINDS = ("sum", "max", "min", "last")
 
 
+def with_recent(df: DataFrame, reach, bucket, ts: str = "ts") -> DataFrame:
+    """Put each row into its time bucket, and rows of a bucket's last ``reach`` also into the next one.
+
+    Adds ``BUCKET`` and ``RECENT``, which is true on the copies. Within a bucket, every row
+    then sees all rows up to ``reach`` older. The bucket may not be shorter than ``reach``.
+    """
+    reach_us, bucket_us = duration_micros(reach), duration_micros(bucket)
+    if reach_us > bucket_us:
+        raise ValueError("a bucket may not be shorter than the time a rule looks back")
+    own = floor_div(micros(ts), bucket_us)
+    first = F.struct(own.alias(BUCKET), F.lit(False).alias(RECENT))
+    copy = F.struct((own + 1).alias(BUCKET), F.lit(True).alias(RECENT))
+    reaches_next = micros(ts) + F.lit(reach_us) >= (own + 1) * F.lit(bucket_us)
+    return df.select("*", F.inline(F.when(reaches_next, F.array(first, copy)).otherwise(F.array(first))))
+
+
 @dataclass(frozen=True)
 class Running:
     """A running aggregate over the rows of a key in scan order.

@@ -1,18 +1,19 @@
 """Per-key sequence rules: click-fraud screening, failure pairs and bursts, order matching
 and two-sided pairing.
 
-Events of a key are ordered by ``(ts, seq)``. Each rule is expressed with ``keyed_scan``
-(running counts and neighbour rows, split into event-time buckets so a hot key is
-spread over many tasks), plus ordinary aggregations and joins.
+Events of a key are ordered by ``(ts, seq)``. Every rule splits a key into event-time
+buckets, so a hot key is spread over many tasks. Rules that look back a fixed time get the
+rows they need with ``with_recent`` and shuffle once; rules without such a limit use
+``keyed_scan``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, equals_exactly, floor_div, micros
-from clickflow.operators.scan import Neighbor, Running, keyed_scan
+from clickflow.operators.scan import BUCKET, RECENT, Neighbor, Running, keyed_scan, with_recent
 
 DEFAULT_BUCKET = "1 hour"
 
@@ -44,33 +45,21 @@ def screen_clicks(
     The rule is weak by design: once a steady clicker is past its first horizon, resets
     arrive as fast as clicks, so only bursts inside one horizon are flagged.
 
-    ``epoch`` is computed without comparing pairs of clicks: each click also enters the
-    scan as a *shadow* at ``ts + horizon``, and the running number of shadows before a
-    click is its epoch.
+    Clicks of one epoch lie within one ``horizon``, and telling their epochs apart takes the
+    clicks of one more. Two horizons of earlier clicks therefore decide every label.
     """
-    keys = list(keys)
     horizon_us = duration_micros(horizon)
-    t = micros("ts")
-    own = clicks.withColumn("__t", t).withColumn("__shadow", F.lit(False))
-    shadow = clicks.select(
-        *keys, (t + F.lit(horizon_us)).alias("__t"), F.col("seq"), F.lit(True).alias("__shadow")
+    slot = [*keys, BUCKET]
+    older = Window.partitionBy(*slot).orderBy("__t").rangeBetween(Window.unboundedPreceding, -horizon_us - 1)
+    same_epoch = Window.partitionBy(*slot, "__epoch").orderBy("ts", "seq")
+    counted = (
+        with_recent(clicks, 2 * horizon_us, bucket)
+        .withColumn("__t", micros("ts"))
+        .withColumn("__epoch", F.count(F.lit(1)).over(older))
+        .withColumn("__n", F.row_number().over(same_epoch))
     )
-    both = own.unionByName(shadow, allowMissingColumns=True)
-    scanned = keyed_scan(
-        both,
-        keys,
-        order=[F.col("__t"), F.col("__shadow"), F.col("seq")],
-        bucket=_bucket(F.col("__t"), bucket),
-        running=[
-            Running("__r", "sum", F.when(~F.col("__shadow"), F.lit(1)).otherwise(F.lit(0))),
-            Running("__epoch", "sum", F.when(F.col("__shadow"), F.lit(1)).otherwise(F.lit(0))),
-        ],
-    ).where(~F.col("__shadow"))
-    starts = scanned.groupBy(*keys, "__epoch").agg(F.min("__r").alias("__start"))
-    joined = scanned.join(starts, [*keys, "__epoch"])
-    n = F.col("__r") - F.col("__start") + 1
-    cycle = F.lit(limit + 1)
-    return joined.select(
+    n, cycle = F.col("__n"), F.lit(limit + 1)
+    return counted.where(~F.col(RECENT)).select(
         *clicks.columns,
         F.when(n % cycle == 0, F.lit("flagged")).otherwise(F.lit("accepted")).alias("status"),
         ((n - 1) % cycle).cast("int").alias("prior_clicks"),
@@ -80,16 +69,13 @@ def screen_clicks(
 # --- sign-in failures -----------------------------------------------------------------
 
 
-def _with_prev_next(df: DataFrame, key: str, flag: Column, bucket, prev=True, nxt=False) -> DataFrame:
+def _with_previous(df: DataFrame, key: str, flag: Column, within_us: int, bucket) -> DataFrame:
+    """Add ``__prev``, the row before each row of a key; NULL when that row is more than ``within_us`` older."""
+    order = Window.partitionBy(key, BUCKET).orderBy("ts", "seq")
     payload = F.struct(flag.alias("f"), F.col("seq").alias("seq"), F.col("ts").alias("ts"))
-    neighbors = []
-    if prev:
-        neighbors.append(Neighbor("__prev", "prev", payload))
-    if nxt:
-        neighbors.append(Neighbor("__next", "next", payload))
-    return keyed_scan(
-        df, [key], order=[F.col("ts"), F.col("seq")], bucket=_bucket(micros("ts"), bucket), neighbors=neighbors
-    )
+    recent = with_recent(df, within_us, bucket).withColumn("__prev", F.lag(payload).over(order))
+    close = micros("ts") - micros(F.col("__prev.ts")) <= F.lit(within_us)
+    return recent.where(~F.col(RECENT)).withColumn("__prev", F.when(close, F.col("__prev"))).drop(BUCKET, RECENT)
 
 
 def consecutive_failures(
@@ -108,7 +94,7 @@ def consecutive_failures(
     """
     within_us = duration_micros(within)
     fail = equals_exactly("outcome", "fail") if failure is None else failure
-    scanned = _with_prev_next(logins, key, fail, bucket)
+    scanned = _with_previous(logins, key, fail, within_us, bucket)
     gap = micros("ts") - micros(F.col("__prev.ts"))
     close = gap <= F.lit(within_us) if inclusive else gap < F.lit(within_us)
     pairs = scanned.where(fail & F.coalesce(F.col("__prev.f"), F.lit(False)) & close)
@@ -129,10 +115,9 @@ def segment_starts(logins: DataFrame, within="2 seconds", key: str = "user_id",
     """
     within_us = duration_micros(within)
     fail = equals_exactly("outcome", "fail")
-    scanned = _with_prev_next(logins, key, fail, bucket)
-    prev_fail = F.coalesce(F.col("__prev.f"), F.lit(False))
-    opens = ~prev_fail | (micros("ts") - micros(F.col("__prev.ts")) > F.lit(within_us))
-    return scanned.where(~fail | opens).select(key, "seq", "ts")
+    scanned = _with_previous(logins, key, fail, within_us, bucket)
+    follows_failure = F.coalesce(F.col("__prev.f"), F.lit(False))
+    return scanned.where(~fail | ~follows_failure).select(key, "seq", "ts")
 
 
 def failure_bursts(
@@ -140,154 +125,112 @@ def failure_bursts(
     within="2 seconds",
     min_count: int = 2,
     key: str = "user_id",
-    bucket=DEFAULT_BUCKET,
-    max_array: int = 10_000,
-    long_segments: bool = True,
+    bucket="10 minutes",
 ) -> DataFrame:
     """One row per burst of at least ``min_count`` failures, unless a non-failure cancels it.
 
     A failure outside a burst opens one with a fixed deadline ``within`` later; failures
     up to the deadline join it; a non-failure at or before the deadline cancels it.
 
-    Failures are cut into *segments* at every non-failure and at every gap longer than
-    ``within`` (after such a gap the next failure always opens a burst), so segments are
-    independent. A segment of at most ``max_array`` failures is folded into bursts with the
-    built-in ``aggregate`` function; a longer one (a client failing without pause) is
-    solved by pointer doubling over positions, so no single row holds it. Only a
-    segment's last burst can be cancelled, by the non-failure that ends the segment.
-    The doubling pass runs only when some user has more than ``max_array`` failures at
-    all; ``long_segments=False`` skips it outright. It needs ``spark.checkpoint.dir``.
+    Where a burst opens depends on the bursts before it, without limit when failures never
+    pause. So each time bucket first works out which burst it leaves open for every burst that
+    may still be open when it begins. Chaining these answers, a few per bucket, tells each
+    bucket the burst it really begins with; the buckets then find their bursts side by side.
     """
-    within_us = duration_micros(within)
-    fail = equals_exactly("outcome", "fail")
-    scanned = _with_prev_next(logins, key, fail, bucket, prev=True, nxt=True)
-    t = micros("ts")
-    prev_fail = F.coalesce(F.col("__prev.f"), F.lit(False))
-    opens = ~prev_fail | (t - micros(F.col("__prev.ts")) > F.lit(within_us))
-    failures = scanned.where(fail).select(
-        key,
-        "seq",
-        t.alias("__t"),
-        opens.alias("__opens"),
-        F.when(~F.col("__next.f"), micros(F.col("__next.ts"))).alias("__cancel"),
+    within_us, bucket_us = duration_micros(within), duration_micros(bucket)
+    rows = logins.select(key, "seq", "ts", equals_exactly("outcome", "fail").alias("f"))
+    own, opener = ~F.col(RECENT), F.struct(micros("ts").alias("t"), F.col("seq").alias("seq"))
+    buckets = (
+        with_recent(rows, within_us, bucket)
+        .groupBy(key, BUCKET)
+        .agg(
+            F.array_sort(F.collect_list(F.when(own, F.struct(micros("ts").alias("t"), "seq", "f")))).alias("steps"),
+            F.collect_set(F.when(~own & F.col("f"), opener)).alias("open_before"),
+        )
+        .where(F.exists("steps", lambda x: x["f"]) | (F.size("open_before") > 0))
     )
-    segmented = keyed_scan(
-        failures,
-        [key],
-        order=[F.col("__t"), F.col("seq")],
-        bucket=_bucket(F.col("__t"), bucket),
-        running=[Running("__segment", "last", F.when(F.col("__opens"), F.col("seq")))],
+    begun = _open_bursts(buckets, key, within_us, bucket_us)
+    same = buckets[key].eqNullSafe(begun["__key"]) & (buckets[BUCKET] == begun["__at"])
+    found = buckets.join(begun, same, "left").select(key, F.explode(_burst_parts(within_us)).alias("b"))
+    whole = found.groupBy(key, "b.open").agg(
+        F.max("b.last").alias("last"), F.sum("b.n").alias("n"), F.max("b.cancelled").alias("cancelled")
     )
-    if long_segments and _has_key_over(logins.where(fail), key, max_array):
-        sizes = segmented.groupBy(key, "__segment").agg(F.count(F.lit(1)).alias("__size"))
-        sized = segmented.join(sizes, [key, "__segment"])
-        short = _bursts_by_folding(sized.where(F.col("__size") <= max_array), key, within_us)
-        long_rows = sized.where(F.col("__size") > max_array)
-        bursts = short.unionByName(_bursts_by_doubling(long_rows, key, within_us, bucket))
-    else:
-        bursts = _bursts_by_folding(segmented, key, within_us)
-    return bursts.where(F.col("n") >= min_count).select(
+    return whole.where(~F.col("cancelled") & (F.col("n") >= min_count)).select(
         key,
-        F.timestamp_micros(F.col("first")).alias("first_ts"),
+        F.timestamp_micros(F.col("open.t")).alias("first_ts"),
         F.timestamp_micros(F.col("last")).alias("last_ts"),
         F.col("n").alias("n_failures"),
     )
 
 
-def _has_key_over(rows: DataFrame, key: str, limit: int) -> bool:
-    """Whether some key has more than ``limit`` rows (one partial aggregation, one small job).
+_OPENER = "struct<t:bigint,seq:bigint>"
 
-    A segment never holds more failures than its user has, so this cheap test rules out
-    long segments for almost every input before any segment is built.
-    """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return bool(counts.where(F.col("__n") > limit).limit(1).count())
 
+def _open_bursts(buckets: DataFrame, key: str, within_us: int, bucket_us: int) -> DataFrame:
+    """The burst that is open when a bucket begins: ``(__key, __at, __open)``, only where there is one."""
+    nothing = F.lit(None).cast(_OPENER)
+
+    def after(opened: Column, x: Column) -> Column:
+        opens = opened.isNull() | (x["t"] > opened["t"] + F.lit(within_us))
+        fresh = F.struct(x["t"].alias("t"), x["seq"].alias("seq"))
+        return F.when(x["f"] & opens, fresh).when(x["f"], opened).otherwise(nothing)
+
+    def still_open(opened: Column) -> Column:
+        return F.when(opened["t"] + F.lit(within_us) >= (F.col(BUCKET) + 1) * F.lit(bucket_us), opened)
 
-def _bursts_by_folding(rows: DataFrame, key: str, within_us: int) -> DataFrame:
-    """Bursts of short segments: fold each segment's sorted times with ``aggregate``."""
-    segments = rows.groupBy(key, "__segment").agg(
-        F.array_sort(F.collect_list("__t")).alias("__times"), F.max("__cancel").alias("__cancel")
+    outcomes = F.transform(
+        F.concat(F.array(nothing), F.col("open_before")),
+        lambda e: F.struct(e.alias("before"), F.aggregate("steps", e, after, still_open).alias("after")),
     )
-    empty = F.array().cast("array<struct<first:bigint,last:bigint,n:bigint>>")
+    links = buckets.select(key, F.col(BUCKET).alias("at"), outcomes.alias("outcomes")).where(
+        (F.size("outcomes") > 1) | F.col("outcomes")[0]["after"].isNotNull()
+    )
+    chains = links.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", "outcomes"))).alias("chain"))
     start = F.struct(
-        empty.alias("done"),
-        F.lit(None).cast("bigint").alias("first"),
-        F.lit(None).cast("bigint").alias("last"),
-        F.lit(0).cast("bigint").alias("n"),
+        F.lit(None).cast("bigint").alias("at"),
+        nothing.alias("open"),
+        F.array().cast(f"array<struct<at:bigint,open:{_OPENER}>>").alias("begun"),
     )
 
-    def step(acc, x):
-        fresh = acc["first"].isNull() | (x > acc["first"] + F.lit(within_us))
-        closed = F.when(
-            acc["first"].isNotNull(),
-            F.concat(acc["done"], F.array(F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n")))),
-        ).otherwise(acc["done"])
-        return F.when(
-            fresh, F.struct(closed.alias("done"), x.alias("first"), x.alias("last"), F.lit(1).cast("bigint").alias("n"))
-        ).otherwise(
-            F.struct(acc["done"].alias("done"), acc["first"].alias("first"), x.alias("last"), (acc["n"] + 1).alias("n"))
-        )
+    def link(acc: Column, x: Column) -> Column:
+        before = F.when(acc["at"] + 1 == x["at"], acc["open"])
+        outcome = F.filter(x["outcomes"], lambda o: o["before"].eqNullSafe(before))[0]
+        begun = F.when(
+            before.isNotNull(), F.concat(acc["begun"], F.array(F.struct(x["at"].alias("at"), before.alias("open"))))
+        ).otherwise(acc["begun"])
+        return F.struct(x["at"].alias("at"), outcome["after"].alias("open"), begun.alias("begun"))
 
-    def finish(acc):
-        cancelled = F.col("__cancel").isNotNull() & (F.col("__cancel") <= acc["first"] + F.lit(within_us))
-        last = F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n"))
-        return F.when(cancelled, acc["done"]).otherwise(F.concat(acc["done"], F.array(last)))
+    begun = chains.select(
+        F.col(key).alias("__key"), F.explode(F.aggregate("chain", start, link, lambda acc: acc["begun"])).alias("b")
+    )
+    return begun.select("__key", F.col("b.at").alias("__at"), F.col("b.open").alias("__open"))
 
-    exploded = segments.select(key, F.explode(F.aggregate("__times", start, step, finish)).alias("b"))
-    return exploded.select(key, F.col("b.first").alias("first"), F.col("b.last").alias("last"), F.col("b.n").alias("n"))
 
+def _burst_parts(within_us: int) -> Column:
+    """What one bucket holds of each burst, from its sorted ``steps`` and the burst ``__open`` at its start."""
+    none = F.lit(None).cast("bigint")
+    part = f"struct<open:{_OPENER},last:bigint,n:bigint,cancelled:boolean>"
 
-def _bursts_by_doubling(rows: DataFrame, key: str, within_us: int, bucket) -> DataFrame:
-    """Bursts of long segments without holding a segment in one place.
+    def state(done: Column, opened: Column, last: Column, n: Column) -> Column:
+        return F.struct(done.alias("done"), opened.alias("open"), last.alias("last"), n.cast("bigint").alias("n"))
 
-    Within a segment, a burst opened at position ``p`` ends before ``next(p)``, the first
-    position more than ``within`` later, and the next burst opens there. ``next`` comes
-    from a keyed scan with shadow rows at ``t + within``. The burst openers are the orbit
-    of position 1 under ``next``; pointer doubling finds it in a logarithmic number of
-    self-joins, each cut from the lineage with ``checkpoint()``.
-    """
-    seg = [key, "__segment"]
-    own = rows.select(*seg, "seq", F.col("__t").alias("__time"), F.lit(False).alias("__shadow"), "__t")
-    shadow = rows.select(*seg, "seq", (F.col("__t") + F.lit(within_us)).alias("__time"), F.lit(True).alias("__shadow"))
-    scanned = keyed_scan(
-        own.unionByName(shadow, allowMissingColumns=True),
-        seg,
-        order=[F.col("__time"), F.col("__shadow"), F.col("seq")],
-        bucket=_bucket(F.col("__time"), bucket),
-        running=[Running("__count", "sum", F.when(~F.col("__shadow"), F.lit(1)).otherwise(F.lit(0)))],
-    )
-    positions = scanned.where(~F.col("__shadow")).select(*seg, "seq", F.col("__count").alias("p"), "__t")
-    reach = scanned.where(F.col("__shadow")).select(*seg, "seq", (F.col("__count") + 1).alias("nxt"))
-    jumps = positions.join(reach, [*seg, "seq"]).select(*seg, "p", "nxt", "__t").checkpoint()
-    sizes = rows.groupBy(*seg).agg(F.max("__size").alias("__size"), F.max("__cancel").alias("__cancel"))
-
-    marked = sizes.select(*seg, F.lit(1).cast("long").alias("p")).checkpoint()
-    step = jumps.select(*seg, "p", "nxt")
-    known = marked.count()
-    while True:
-        reached = marked.join(step, [*seg, "p"]).select(*seg, F.col("nxt").alias("p"))
-        reached = reached.join(sizes, seg).where(F.col("p") <= F.col("__size")).select(*seg, "p")
-        marked = marked.unionByName(reached).distinct().checkpoint()
-        total = marked.count()
-        if total == known:
-            break
-        known = total
-        later = step.select(*seg, F.col("p").alias("nxt"), F.col("nxt").alias("__far"))
-        step = (
-            step.join(later, [*seg, "nxt"], "left")
-            .select(*seg, "p", F.coalesce("__far", "nxt").alias("nxt"))
-            .checkpoint()
+    def closed(acc: Column, cancelled: Column) -> Column:
+        ended = F.struct(
+            acc["open"].alias("open"), acc["last"].alias("last"), acc["n"].alias("n"), cancelled.alias("cancelled")
+        )
+        return F.when(acc["open"].isNull(), acc["done"]).otherwise(F.concat(acc["done"], F.array(ended)))
+
+    def step(acc: Column, x: Column) -> Column:
+        in_time = F.coalesce(x["t"] <= acc["open"]["t"] + F.lit(within_us), F.lit(False))
+        fresh = F.struct(x["t"].alias("t"), x["seq"].alias("seq"))
+        return (
+            F.when(x["f"] & in_time, state(acc["done"], acc["open"], x["t"], acc["n"] + 1))
+            .when(x["f"], state(closed(acc, F.lit(False)), fresh, x["t"], F.lit(1)))
+            .otherwise(state(closed(acc, in_time), F.lit(None).cast(_OPENER), none, F.lit(0)))
         )
 
-    openers = marked.join(jumps, [*seg, "p"]).join(sizes, seg).withColumn("__end_p", F.col("nxt") - 1)
-    ends = jumps.select(*seg, F.col("p").alias("__end_p"), F.col("__t").alias("last"))
-    bursts = openers.join(ends, [*seg, "__end_p"]).select(
-        *seg, F.col("__t").alias("first"), "last", (F.col("nxt") - F.col("p")).alias("n"),
-        (F.col("nxt") > F.col("__size")).alias("__final"), "__cancel",
-    )
-    cancelled = F.col("__final") & F.col("__cancel").isNotNull() & (F.col("__cancel") <= F.col("first") + F.lit(within_us))
-    return bursts.where(~cancelled).select(key, "first", "last", "n")
+    start = state(F.array().cast(f"array<{part}>"), F.col("__open"), none, F.lit(0))
+    return F.aggregate("steps", start, step, lambda acc: closed(acc, F.lit(False)))
 
 
 # --- orders ---------------------------------------------------------------------------

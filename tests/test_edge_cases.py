@@ -168,20 +168,39 @@ def test_lateness_classes(spark):
     assert [r.status for r in out.collect()] == ["on_time", "on_time", "late_update", "partly_dropped", "dropped"]
 
 
-def test_long_failure_runs_give_the_same_bursts(spark):
-    # Dense failures from a few users; the doubling path is forced with max_array=1.
+def _bursts_by_loop(rows):
+    """Burst rule as a plain loop over one user's (outcome, time) rows in order."""
+    found, burst = [], []
+    for outcome, t in rows:
+        in_time = bool(burst) and t <= burst[0] + 2
+        if outcome == "fail" and in_time:
+            burst.append(t)
+            continue
+        if burst and not in_time:
+            found.append(burst)
+        burst = [t] if outcome == "fail" else []
+    return [(b[0], b[-1], len(b)) for b in found + [burst] if len(b) > 1]
+
+
+def test_bursts_across_many_buckets_match_a_loop(spark):
     import random
 
     rng = random.Random(21)
-    rows, t = [], 0.0
-    for _ in range(700):
-        t += rng.choice([0.3, 0.5, 0.7, 1.0, 1.5, 2.0, 2.5])
-        rows.append((rng.choice([1, 2]), rng.choice(["fail"] * 9 + ["success"]), t))
+    rows, times = [], {1: 0.0, 2: 0.0, 3: 0.0}
+    for _ in range(1500):
+        # user 3 fails without any pause, so its bursts depend on the very first row
+        user = rng.choice([1, 2, 3])
+        times[user] += rng.choice([0, 0.5, 1.0, 1.5, 2.0] if user == 3 else [0, 0.5, 0.75, 1.0, 2.0, 2.5])
+        rows.append((user, "fail" if user == 3 else rng.choice(["fail"] * 9 + ["success"]), times[user]))
+    expected = sorted(
+        (user, at(a).replace(tzinfo=None), at(b).replace(tzinfo=None), n)
+        for user in times
+        for a, b, n in _bursts_by_loop([(o, t) for u, o, t in rows if u == user])
+    )
     df = _logins(spark, rows)
-    folded = sorted(tuple(r) for r in failure_bursts(df).collect())
-    doubled = sorted(tuple(r) for r in failure_bursts(df, max_array=1).collect())
-    assert folded == doubled
-    assert len(folded) > 50
+    for bucket in ("2 seconds", "7 seconds", "10 minutes"):
+        assert sorted(tuple(r) for r in failure_bursts(df, bucket=bucket).collect()) == expected
+    assert len(expected) > 100
 
 
 def test_utc_labels_ignore_the_session_zone(spark):
