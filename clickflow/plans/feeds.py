@@ -23,6 +23,16 @@ def feed_quarantine(feed_lines: DataFrame, access_log: DataFrame) -> DataFrame:
     return feeds.unionByName(access)
 
 
+def feed_load_report(feed_lines: DataFrame) -> DataFrame:
+    """Whether each feed can be loaded whole: one invalid line refuses it, and the first is named."""
+    bad = F.min(F.when(F.col("reason").isNotNull(), F.col("line_id")))
+    return feed_reasons(feed_lines).groupBy("feed").agg(
+        F.when(bad.isNull(), "loaded").otherwise("refused").alias("status"),
+        F.count(F.lit(1)).alias("n_lines"),
+        bad.alias("first_bad_line_id"),
+    )
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
@@ -52,6 +62,10 @@ def ingest_keyed_value_lines_query(spark: SparkSession, tables_dir: str) -> Data
     return good.select("seq", "key", F.col("value").cast("bigint").alias("value"))
 
 
+def strict_feed_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_load_report(_lines(spark, tables_dir))
+
+
 def feed_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_quarantine(_lines(spark, tables_dir), read_table(spark, tables_dir, "access_log"))
 
@@ -121,3 +135,14 @@ WITH {_SPLIT.format(feed='keyed')}, t AS (
 )
 SELECT * FROM t WHERE value IS NOT NULL
 """
+
+STRICT_FEED_LOAD_SQL = f"""
+WITH valid AS (
+  SELECT seq FROM ({INGEST_BEHAVIOR_LINES_SQL}) UNION ALL SELECT seq FROM ({INGEST_AD_CLICK_LINES_SQL})
+  UNION ALL SELECT seq FROM ({INGEST_LOGIN_LINES_SQL}) UNION ALL SELECT seq FROM ({INGEST_ORDER_LINES_SQL})
+  UNION ALL SELECT seq FROM ({INGEST_RECEIPT_LINES_SQL}) UNION ALL SELECT seq FROM ({INGEST_KEYED_VALUE_LINES_SQL})
+)
+SELECT feed, CASE WHEN count(*) = count(v.seq) THEN 'loaded' ELSE 'refused' END AS status, count(*) AS n_lines,
+       min(line_id) FILTER (WHERE v.seq IS NULL) AS first_bad_line_id
+FROM feed_lines LEFT JOIN valid v ON v.seq = line_id GROUP BY feed
+"""

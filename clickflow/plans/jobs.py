@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.plans import ads, behavior, feeds, logins, marketing, orders, pairs, web
+from clickflow.plans import ads, behavior, feeds, logins, marketing, orders, pairs, visitors, web
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.feeds import FEEDS, ingest_feed
 from clickflow.sources.sinks import write_results, write_routed
@@ -49,6 +49,16 @@ def _run_ingest(feed: str) -> Callable[[SparkSession, str, str], None]:
     return run
 
 
+def run_strict_feed_load(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the load report and one typed table per feed without invalid lines."""
+    lines = read_table(spark, tables_dir, "feed_lines")
+    write_results(feeds.feed_load_report(lines), f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report")
+    for feed in FEEDS:
+        if not report.where((F.col("feed") == feed) & (F.col("status") == "loaded")).isEmpty():
+            write_results(ingest_feed(lines, feed)[0], f"{out_dir}/{feed}")
+
+
 def run_ad_click_screening(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_routed(ads.ad_click_screening_query(spark, tables_dir), out_dir, by="status")
 
@@ -78,6 +88,10 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "item_funnel_daily": _simple(behavior.item_funnel_daily_query),
     "approx_hot_items": _simple(behavior.approx_hot_items_query),
     "category_conversion_daily": _simple(behavior.category_conversion_daily_query),
+    "user_sessions": _simple(visitors.user_sessions_query),
+    "next_viewed_items": _simple(visitors.next_viewed_items_query),
+    "cart_abandonment": _simple(visitors.cart_abandonment_query),
+    "unique_visitors": _simple(visitors.unique_visitors_query),
     "approx_hot_pages": _simple(web.approx_hot_pages_query),
     "hot_pages": run_hot_pages,
     "url_view_counts": _simple(web.url_view_counts_query),
@@ -88,6 +102,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "marketing_by_channel": _simple(marketing.marketing_by_channel_query),
     "marketing_totals": _simple(marketing.marketing_totals_query),
     "channel_daily_totals": _simple(marketing.channel_daily_totals_query),
+    "channel_funnel": _simple(marketing.channel_funnel_query),
     "ad_click_screening": run_ad_click_screening,
     "click_fraud_blacklist": _simple(ads.click_fraud_blacklist_query),
     "flagged_clicks_by_province": _simple(ads.flagged_clicks_by_province_query),
@@ -95,6 +110,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "login_fail_alerts": _simple(logins.login_fail_alerts_query),
     "login_pattern_alerts": _simple(logins.login_pattern_alerts_query),
     "login_burst_alerts": _simple(logins.login_burst_alerts_query),
+    "login_takeover_alerts": _simple(logins.login_takeover_alerts_query),
     "login_events_by_window": _simple(logins.login_events_by_window_query),
     "order_pay_matches": _simple(orders.order_pay_matches_query),
     "order_timeouts": _simple(orders.order_timeouts_query),
@@ -107,6 +123,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "missing_receipts": _simple(orders.missing_receipts_query),
     "missing_payments": _simple(orders.missing_payments_query),
     "paired_totals": _simple(pairs.paired_totals_query),
+    "strict_feed_load": run_strict_feed_load,
     "feed_quarantine": _simple(feeds.feed_quarantine_query),
 }
 for _feed in FEEDS:

@@ -7,10 +7,11 @@ of arrival does not matter; the address plays no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import duration_micros, floor_div, from_micros, micros
+from clickflow.functions.expressions import duration_micros, equals_exactly, floor_div, from_micros, micros
+from clickflow.operators.scan import BUCKET, RECENT, with_recent
 from clickflow.operators.sequences import consecutive_failures, failure_bursts
 from clickflow.sources.tables import read_table
 
@@ -32,6 +33,28 @@ def login_burst_alerts(logins: DataFrame, within=WITHIN, min_count: int = 2) ->
     return failure_bursts(logins, within, min_count)
 
 
+def login_takeover_alerts(logins: DataFrame, within="10 minutes", min_count: int = 3, bucket="1 hour") -> DataFrame:
+    """Sign-ins that succeed right after ``min_count`` or more failures no more than ``within`` older.
+
+    Only the unbroken run of failures directly before the success counts: any other outcome ends it.
+    """
+    fail = equals_exactly("outcome", "fail")
+    slot = ["user_id", BUCKET]
+    earlier = Window.partitionBy(*slot).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    # rows with the same number of non-failures before them: a run of failures and the row that ends it
+    run = F.count(F.when(~fail, 1)).over(earlier)
+    in_time = Window.partitionBy(*slot, "__run").orderBy("__t").rangeBetween(-duration_micros(within), 0)
+    counted = (
+        with_recent(logins, within, bucket)
+        .withColumn("__t", micros("ts"))
+        .withColumn("__run", run)
+        .withColumn("first_fail_ts", F.min(F.when(fail, F.col("ts"))).over(in_time))
+        .withColumn("n_failures", F.count(F.when(fail, 1)).over(in_time))
+    )
+    alerts = ~F.col(RECENT) & equals_exactly("outcome", "success") & (F.col("n_failures") >= min_count)
+    return counted.where(alerts).select("seq", "user_id", "ip", "ts", "first_fail_ts", "n_failures")
+
+
 def login_events_by_window(logins: DataFrame, size="5 seconds") -> DataFrame:
     """Every sign-in event tagged with the end of the tumbling window that holds it.
 
@@ -55,6 +78,10 @@ def login_burst_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_burst_alerts(read_table(spark, tables_dir, "login_log"))
 
 
+def login_takeover_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return login_takeover_alerts(read_table(spark, tables_dir, "login_log"))
+
+
 def login_events_by_window_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_events_by_window(read_table(spark, tables_dir, "login_log"))
 
@@ -73,6 +100,20 @@ FROM o WHERE f AND pf AND epoch_us(ts) - epoch_us(pts) {op} 2000000
 LOGIN_FAIL_ALERTS_SQL = _PAIRS.format(op="<=")
 LOGIN_PATTERN_ALERTS_SQL = _PAIRS.format(op="<")
 
+LOGIN_TAKEOVER_ALERTS_SQL = """
+WITH o AS (
+  SELECT *, coalesce(outcome = 'fail', false) AS f, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS i
+  FROM login_log
+), s AS (
+  SELECT *, coalesce(max(CASE WHEN NOT f THEN i END)
+                       OVER (PARTITION BY user_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS broken
+  FROM o
+)
+SELECT s.seq, s.user_id, s.ip, s.ts, min(o.ts) AS first_fail_ts, count(*) AS n_failures
+FROM s JOIN o ON o.user_id = s.user_id AND o.i > s.broken AND o.i < s.i AND epoch_us(s.ts) - epoch_us(o.ts) <= 600000000
+WHERE s.outcome = 'success' GROUP BY ALL HAVING count(*) >= 3
+"""
+
 LOGIN_EVENTS_BY_WINDOW_SQL = """
 SELECT seq, user_id, outcome, ts, make_timestamptz((floor(epoch_us(ts) / 5000000)::BIGINT + 1) * 5000000) AS window_end
 FROM login_log

@@ -45,6 +45,36 @@ def channel_daily_totals(actions: DataFrame) -> DataFrame:
     return actions.groupBy(utc_day("ts").alias("day"), "channel", "behavior").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def channel_funnel(actions: DataFrame) -> DataFrame:
+    """Users per channel who click, then download, then install, by the UTC day of their first click.
+
+    Each step is the user's first of its kind after the step before, in ``(ts, seq)`` order.
+    """
+    at = F.struct("ts", "seq")
+    user = ["user_id", "channel"]
+    steps = actions.where(F.col("behavior").isin("CLICK", "DOWNLOAD", "INSTALL"))
+    entered = steps.groupBy(*user).agg(
+        F.min(F.when(F.col("behavior") == "CLICK", at)).alias("clicked"),
+        F.max(F.when(F.col("behavior") == "INSTALL", at)).alias("last_install"),
+    ).where(F.col("clicked").isNotNull())
+    downloads = steps.where(F.col("behavior") == "DOWNLOAD").select(
+        F.col("user_id").alias("__user"), F.col("channel").alias("__channel"), at.alias("download")
+    )
+    later = (
+        (F.col("user_id") == F.col("__user"))
+        & F.col("channel").eqNullSafe(F.col("__channel"))
+        & (F.col("download") > F.col("clicked"))
+    )
+    reached = entered.join(downloads, later, "left").groupBy(*user, "clicked", "last_install").agg(
+        F.min("download").alias("downloaded")
+    )
+    return reached.groupBy(utc_day("clicked.ts").alias("day"), "channel").agg(
+        F.count(F.lit(1)).alias("n_clicked"),
+        F.count("downloaded").alias("n_downloaded"),
+        F.count(F.when(F.col("last_install") > F.col("downloaded"), 1)).alias("n_installed"),
+    )
+
+
 def marketing_by_channel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketing_by_channel(read_table(spark, tables_dir, "marketing_log"))
 
@@ -57,6 +87,10 @@ def channel_daily_totals_query(spark: SparkSession, tables_dir: str) -> DataFram
     return channel_daily_totals(read_table(spark, tables_dir, "marketing_log"))
 
 
+def channel_funnel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_funnel(read_table(spark, tables_dir, "marketing_log"))
+
+
 # Reference SQL (DuckDB): each row lies in the 720 windows whose end index (in 5 s steps)
 # runs from floor(ts / 5 s) + 1 to floor(ts / 5 s) + 720.
 MARKETING_BY_CHANNEL_SQL = """
@@ -86,3 +120,22 @@ CHANNEL_DAILY_TOTALS_SQL = """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, channel, behavior, count(*) AS cnt
 FROM marketing_log GROUP BY ALL
 """
+
+CHANNEL_FUNNEL_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, channel ORDER BY ts, seq) AS i FROM marketing_log
+), c AS (
+  SELECT user_id, channel, min(i) AS i, min(ts) AS ts FROM o WHERE behavior = 'CLICK' GROUP BY ALL
+), d AS (
+  SELECT c.user_id, c.channel, c.ts, min(o.i) AS i FROM c LEFT JOIN o
+    ON o.user_id = c.user_id AND o.channel IS NOT DISTINCT FROM c.channel AND o.behavior = 'DOWNLOAD' AND o.i > c.i
+  GROUP BY ALL
+), n AS (
+  SELECT d.user_id, d.channel, d.ts, d.i AS downloaded, min(o.i) AS installed FROM d LEFT JOIN o
+    ON o.user_id = d.user_id AND o.channel IS NOT DISTINCT FROM d.channel AND o.behavior = 'INSTALL' AND o.i > d.i
+  GROUP BY ALL
+)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, channel, count(*) AS n_clicked, count(downloaded) AS n_downloaded,
+       count(installed) AS n_installed
+FROM n GROUP BY ALL
+"""

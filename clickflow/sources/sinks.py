@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_results(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a result table as Parquet."""
+def write_results(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a result table as Parquet; a folder that exists already is an error unless ``mode`` says otherwise."""
     df.write.mode(mode).parquet(path)
 
 
-def write_routed(df: DataFrame, path: str, by: str = "status", mode: str = "overwrite") -> None:
+def write_routed(df: DataFrame, path: str, by: str = "status", mode: str = "errorifexists") -> None:
     """Write main and side outputs in one pass, one directory per value of ``by``.
 
     ``<path>/status=flagged`` and ``<path>/status=accepted`` are separate destinations

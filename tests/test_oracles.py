@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_rows, duck_rows, spark_rows, tables_dir
 
 CASES = []
-for module_name in ("behavior", "web", "marketing", "ads", "logins", "orders", "pairs", "feeds"):
+for module_name in ("behavior", "web", "marketing", "ads", "logins", "orders", "pairs", "feeds", "visitors"):
     module = importlib.import_module(f"clickflow.plans.{module_name}")
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
