@@ -10,8 +10,8 @@ checkpoint, losing and repeating nothing.
 Windowed jobs use an ascending event-time assumption stated per row: a row counts in
 its window ending ``E`` only if ``E`` is later than the frontier ``M`` at its arrival
 (the largest event time among earlier rows). A window is emitted once, as soon as the
-frontier reaches its end, and never revised; windows still open when the source is
-exhausted are emitted by a final flush.
+frontier reaches its end, and never revised. ``finish=True`` adds the windows that are still
+open, as if the source had ended; if it goes on after all, the next run takes them back.
 """
 
 from __future__ import annotations
@@ -35,9 +35,11 @@ from clickflow.streaming.micro import (
     batch_max_us,
     frame_batch,
     list_versions,
+    path_exists,
     read_output,
     run_available,
     write_batch_output,
+    write_end_output,
 )
 
 
@@ -92,20 +94,15 @@ class _ClosingWindows:
             write_batch_output(self.shape(closed), self.output, batch_id)
         self.frontier.write(current, batch_id)
 
-    def flush(self) -> None:
-        versions = list_versions(self.spark, self.pending.path)
-        if not versions:
-            return
-        last = versions[-1]
-        remaining = self._open(self.pending.latest(), self.frontier.before(last + 1))
-        write_batch_output(self.shape(remaining), self.output, last + 1)
-
     def run(self, stream: DataFrame, name: str, finish: bool = False) -> DataFrame:
         run_available(stream, self.handle, f"{self.work}/checkpoint", name)
-        if finish:
-            self.flush()
+        last = max(list_versions(self.spark, self.frontier.state.path), default=None)
+        if finish and last is not None:
+            remaining = self._open(self.pending.latest(), self.frontier.before(last + 1))
+            write_end_output(self.shape(remaining), self.output, last)
         empty = self.shape(self.spark.createDataFrame([], self.pending.schema))
-        return read_output(self.spark, self.output, ", ".join(f"{name} {kind}" for name, kind in empty.dtypes))
+        schema = ", ".join(f"{name} {kind}" for name, kind in empty.dtypes)
+        return read_output(self.spark, self.output, schema, last)
 
 
 def _end_ts(slide_us: int):
@@ -205,7 +202,7 @@ def feed_ingest_stream(spark: SparkSession, source: str, work_dir: str, files_pe
     counts = [
         read_output(spark, f"{work}/tables/{feed}", "seq long").select(F.lit(feed).alias("feed"), F.lit("ingested").alias("outcome"))
         for feed in FEEDS
-        if list_versions_any(spark, f"{work}/tables/{feed}")
+        if path_exists(spark, f"{work}/tables/{feed}")
     ]
     quarantined = read_output(spark, f"{work}/quarantine", "source string, line_id long, line string, reason string").select(
         F.col("source").alias("feed"), F.lit("quarantined").alias("outcome")
@@ -214,10 +211,3 @@ def feed_ingest_stream(spark: SparkSession, source: str, work_dir: str, files_pe
     for c in counts:
         union = union.unionByName(c)
     return union.groupBy("feed", "outcome").agg(F.count(F.lit(1)).alias("n_lines"))
-
-
-def list_versions_any(spark: SparkSession, path: str) -> bool:
-    from clickflow.streaming.micro import _fs
-
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))

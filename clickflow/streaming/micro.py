@@ -33,6 +33,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def list_versions(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the versions written below ``path``."""
     hpath, fs = _fs(spark, path)
@@ -108,12 +113,27 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int, route: str | Non
     )
 
 
-def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Everything an output table holds, without its batch column."""
+def write_end_output(df: DataFrame, path: str, last_batch: int, route: str | None = None) -> None:
+    """Write what holds only if the source has ended with ``last_batch``.
+
+    It lies beside the output table, not in it: if another batch arrives after all, that batch
+    settles these rows itself, and ``read_output`` no longer counts what is written here.
+    """
+    write_batch_output(df, f"{path}_at_end", last_batch, route)
+
+
+def read_output(spark: SparkSession, path: str, schema: str | None = None, last_batch: int | None = None) -> DataFrame:
+    """Everything an output table holds, without its batch column.
+
+    With ``last_batch``, the newest batch of the job, this includes what the end of the source settled.
+    """
     reader = spark.read
     if schema:
         reader = reader.schema(schema + ", batch_id long")
-    return reader.parquet(path).drop("batch_id")
+    rows = reader.parquet(path)
+    if last_batch is not None and path_exists(spark, f"{path}_at_end"):
+        rows = rows.unionByName(reader.parquet(f"{path}_at_end").where(F.col("batch_id") == last_batch))
+    return rows.drop("batch_id")
 
 
 def run_available(

@@ -41,6 +41,7 @@ from clickflow.operators.sequences import (
     segment_starts,
 )
 from clickflow.operators.windows import range_counts, top_n, window_end_range
+from clickflow.plans.ads import click_fraud_blacklist
 from clickflow.plans.web import page_requests
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.tables import read_stream_table
@@ -50,13 +51,13 @@ from clickflow.streaming.micro import (
     batch_max_us,
     frame_batch,
     list_versions,
+    path_exists,
     read_output,
     run_available,
     write_batch_output,
+    write_end_output,
 )
 
-FLUSH = 1 << 40
-
 
 def _max(a, b):
     values = [v for v in (a, b) if v is not None]
@@ -161,8 +162,8 @@ def paired_totals_stream(
             F.col("ts").alias("first_ts"), F.lit(None).cast("timestamp").alias("second_ts"),
             F.col("value").alias("value_sum"), F.lit("expired").alias("status"),
         )
-        write_batch_output(left, run.out(), FLUSH)
-    return read_output(spark, run.out(), _PAIR_OUT_SCHEMA)
+        write_end_output(left, run.out(), last)
+    return read_output(spark, run.out(), _PAIR_OUT_SCHEMA, run.last_version())
 
 
 # --- sign-in failure pairs ------------------------------------------------------------
@@ -222,8 +223,8 @@ def _failure_pairs_stream(
     if finish and last is not None:
         pairs = consecutive_failures(context.latest(), within, inclusive=inclusive)
         final = pairs.where(_between(micros("last_ts"), horizon(run.frontier.before(last + 1)), None))
-        write_batch_output(final, run.out(), FLUSH)
-    return read_output(spark, run.out(), _ALERT_SCHEMA)
+        write_end_output(final, run.out(), last)
+    return read_output(spark, run.out(), _ALERT_SCHEMA, run.last_version())
 
 
 def login_pattern_alerts_stream(
@@ -300,8 +301,8 @@ def login_burst_alerts_stream(
     if finish and last is not None:
         bursts = failure_bursts(context.latest(), within, min_count)
         done_until = horizon(run.frontier.before(last + 1))
-        write_batch_output(bursts.where(_between(deadline_us(), done_until, None)), run.out(), FLUSH)
-    return read_output(spark, run.out(), _BURST_SCHEMA)
+        write_end_output(bursts.where(_between(deadline_us(), done_until, None)), run.out(), last)
+    return read_output(spark, run.out(), _BURST_SCHEMA, run.last_version())
 
 
 # --- orders ---------------------------------------------------------------------------
@@ -354,10 +355,11 @@ def order_timeout_stream(
 
     run_available(read_stream_table(spark, source, "order_log", files_per_batch), handle, run.checkpoint,
                   "order_timeout_stream")
-    if finish and run.last_version() is not None:
+    last = run.last_version()
+    if finish and last is not None:
         rest = followed_by(held.latest(), within).select(*_MATCH_COLUMNS)
-        write_batch_output(rest, run.out(), FLUSH, route="status")
-    return read_output(spark, run.out(), _MATCH_SCHEMA).select(*_MATCH_COLUMNS)
+        write_end_output(rest, run.out(), last, route="status")
+    return read_output(spark, run.out(), _MATCH_SCHEMA, run.last_version()).select(*_MATCH_COLUMNS)
 
 
 _MONITOR_SCHEMA = "order_id long, seq long, create_ts timestamp, pay_ts timestamp, tx_id string, status string"
@@ -412,8 +414,8 @@ def order_monitor_stream(
     last = run.last_version()
     if finish and last is not None:
         statuses = order_status(context.latest(), timeout, late_horizon)
-        write_batch_output(final_rows(statuses, horizon(run.frontier.before(last + 1)), None), run.out(), FLUSH)
-    return read_output(spark, run.out(), _MONITOR_SCHEMA)
+        write_end_output(final_rows(statuses, horizon(run.frontier.before(last + 1)), None), run.out(), last)
+    return read_output(spark, run.out(), _MONITOR_SCHEMA, run.last_version())
 
 
 # --- payments against receipts ---------------------------------------------------------
@@ -546,8 +548,8 @@ def reconcile_streams(
     if finish and last is not None:
         emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None, final=True)
         routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
-        write_batch_output(routed, run.out(), FLUSH, route="route")
-    return read_output(spark, run.out(), _RECON_SCHEMA + ", route string").drop("route")
+        write_end_output(routed, run.out(), last, route="route")
+    return read_output(spark, run.out(), _RECON_SCHEMA + ", route string", run.last_version()).drop("route")
 
 
 def receipt_reconcile_stream(
@@ -712,27 +714,21 @@ def click_screening_stream(
     window_us = duration_micros(window)
     context = run.state("context", _CLICK_SCHEMA + ", frontier_us long")
     windows = run.state("windows", "window_end timestamp, province string, cnt long")
+    label_columns = [*_CLICK_COLUMNS, "status", "prior_clicks"]
 
     def cut(frontier_us):
         return None if frontier_us is None else frontier_us - delay_us
 
-    def settle(labels: DataFrame, batch_id: int, emitted_until, emit_until) -> None:
-        """Write final labels and emit province windows ending by ``emit_until``."""
-        write_batch_output(labels.select(*_CLICK_COLUMNS, "status", "prior_clicks"), run.out("labels"), batch_id,
-                           route="status")
+    def province_windows(labels: DataFrame, carried: DataFrame, emitted_until) -> DataFrame:
+        """Counts of all province windows that end after ``emitted_until``, with newly final labels."""
         end_us = (F.floor(micros("ts") / F.lit(window_us)) + 1).cast("long") * F.lit(window_us)
         counted = labels.where(
             (F.col("status") == "accepted") & (F.col("frontier_us").isNull() | (end_us > F.col("frontier_us")))
         )
         fresh = counted.groupBy(from_micros(end_us).alias("window_end"), "province").agg(F.count(F.lit(1)).alias("cnt"))
-        carried = windows.before(batch_id)
         if emitted_until is not None:
             carried = carried.where(micros("window_end") > F.lit(emitted_until))
-        pending = carried.unionByName(fresh).groupBy("window_end", "province").agg(F.sum("cnt").alias("cnt"))
-        windows.write(pending, batch_id)
-        stored = spark.read.schema(windows.schema).parquet(f"{windows.path}/v={batch_id}")
-        closed = micros("window_end") <= F.lit(emit_until) if emit_until is not None else F.lit(True)
-        write_batch_output(stored.where(closed), run.out("province_counts"), batch_id)
+        return carried.unionByName(fresh).groupBy("window_end", "province").agg(F.sum("cnt").alias("cnt"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = run.frontier.before(batch_id)
@@ -743,7 +739,10 @@ def click_screening_stream(
         every = context.before(batch_id).unionByName(framed)
         labelled = screen_clicks(every, ("user_id", "ad_id"), limit, horizon)
         final = labelled.where(_between(micros("ts"), cut(previous), cut(current)))
-        settle(final, batch_id, cut(previous), cut(current))
+        write_batch_output(final.select(*label_columns), run.out("labels"), batch_id, route="status")
+        windows.write(province_windows(final, windows.before(batch_id), cut(previous)), batch_id)
+        closed = F.lit(True) if current is None else micros("window_end") <= F.lit(cut(current))
+        write_batch_output(windows.before(batch_id + 1).where(closed), run.out("province_counts"), batch_id)
         keep_from = cut(current)
         kept = every if keep_from is None else every.where(micros("ts") >= F.lit(keep_from - context_us))
         context.write(kept, batch_id)
@@ -755,10 +754,14 @@ def click_screening_stream(
     if finish and last is not None:
         labelled = screen_clicks(context.latest(), ("user_id", "ad_id"), limit, horizon)
         done_until = cut(run.frontier.before(last + 1))
-        settle(labelled.where(_between(micros("ts"), done_until, None)), FLUSH, done_until, None)
-    labels = read_output(spark, run.out("labels"), _LABEL_SCHEMA).select(*_CLICK_COLUMNS, "status", "prior_clicks")
+        rest = labelled.where(_between(micros("ts"), done_until, None))
+        write_end_output(rest.select(*label_columns), run.out("labels"), last, route="status")
+        write_end_output(province_windows(rest, windows.latest(), done_until), run.out("province_counts"), last)
+    labels = read_output(spark, run.out("labels"), _LABEL_SCHEMA, last).select(*label_columns)
     blacklist = _blacklist_stream(spark, run.out("labels"), run.work, files_per_batch)
-    province = read_output(spark, run.out("province_counts"), "window_end timestamp, province string, cnt long")
+    if finish:
+        blacklist = click_fraud_blacklist(labels)
+    province = read_output(spark, run.out("province_counts"), "window_end timestamp, province string, cnt long", last)
     return {"labels": labels, "blacklist": blacklist, "province_counts": province}
 
 
@@ -788,6 +791,8 @@ def _blacklist_stream(spark: SparkSession, labels_path: str, work: str, files_pe
     )
     query.awaitTermination()
     schema = "user_id long, ad_id long, n_clicks long, n_flagged long, first_flag_ts timestamp, last_flag_ts timestamp"
+    if not path_exists(spark, out):  # no label is final yet
+        return spark.createDataFrame([], schema)
     log = spark.read.schema(schema + ", batch_id long").parquet(out)
     newest = log.withColumn("__newest", F.max("batch_id").over(Window.partitionBy("user_id", "ad_id")))
     return newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")

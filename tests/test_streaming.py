@@ -7,9 +7,14 @@ import datetime as dt
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickflow.operators.sequences import screen_clicks
+from clickflow.plans import ads, logins, orders
 from clickflow.plans.pairs import paired_totals
+from clickflow.sources.tables import SCHEMAS
+from clickflow.streaming import stateful
 from clickflow.streaming.jobs import hot_items_stream
 from clickflow.streaming.stateful import login_fail_alerts_stream, paired_totals_stream
 
@@ -230,3 +235,59 @@ def test_clean_feed_and_unclosed_windows(spark, tmp_path):
     views = spark.createDataFrame([(1, 1, 2, 3, "pv", dt.datetime(2026, 4, 6, 12))], "seq long, user_id long, item_id long, category_id int, behavior string, ts timestamp")
     views.write.parquet(str(tmp_path / "views"))
     assert hot_items_stream(spark, str(tmp_path / "views"), str(tmp_path / "b")).count() == 0
+
+
+def _sign_ins(rng):
+    t = 0
+    for seq in range(300):
+        t += rng.choice([0, 1, 1, 2, 3])
+        outcome = rng.choice(["fail", "fail", "fail", "success"])
+        yield seq, rng.choice([1, 2]), "192.0.2.1", outcome, ORIGIN + dt.timedelta(seconds=t)
+
+
+def _clicks(rng):
+    t = 0
+    for seq in range(300):
+        t += rng.choice([0, 0, 1, 1, 9])
+        yield seq, rng.choice([1, 2]), 5, rng.choice(["north", None]), "city", ORIGIN + dt.timedelta(seconds=t)
+
+
+def _order_events(rng):
+    for seq in range(200):
+        kind = rng.choice(["create", "pay"])
+        tx = f"tx{seq}" if kind == "pay" else None
+        yield seq, rng.randint(1, 30), kind, tx, ORIGIN + dt.timedelta(seconds=40 * seq)
+
+
+def _values(rng):
+    t = 0
+    for seq in range(300):
+        t += rng.choice([1, 3, 9, 11])
+        yield seq, rng.choice(["left", "right"]), rng.choice("ab"), seq, ORIGIN + dt.timedelta(seconds=t)
+
+
+STREAMS = {
+    "failures": (stateful.login_fail_alerts_stream, logins.login_fail_alerts, "login_log", _sign_ins),
+    "bursts": (stateful.login_burst_alerts_stream, logins.login_burst_alerts, "login_log", _sign_ins),
+    "pairs": (stateful.paired_totals_stream, paired_totals, "keyed_values", _values),
+    "orders": (stateful.order_monitor_stream, orders.order_monitor, "order_log", _order_events),
+    "blacklist": (
+        lambda *args, **more: stateful.click_screening_stream(*args, **more)["blacklist"],
+        lambda clicks: ads.click_fraud_blacklist(screen_clicks(clicks)),
+        "ad_click_log",
+        _clicks,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_that_goes_on_after_its_end_repeats_nothing(spark, name):
+    stream, batch, table, make = STREAMS[name]
+    rows, schema = list(make(random.Random(12))), SCHEMAS[table]
+    work = tempfile.mkdtemp(prefix="stream-end-")
+    _write_chunks(spark, rows[:120], schema, f"{work}/source", 1)
+    first = spark_rows(stream(spark, f"{work}/source", work, finish=True))
+    assert_same_rows(first, spark_rows(batch(spark.createDataFrame(rows[:120], schema))))
+    _write_chunks(spark, rows[120:], schema, f"{work}/source", 1)
+    both = spark_rows(stream(spark, f"{work}/source", work, finish=True))
+    assert_same_rows(both, spark_rows(batch(spark.createDataFrame(rows, schema))))
