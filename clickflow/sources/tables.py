@@ -52,9 +52,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a directory of Parquet files of one event table as a stream."""
+def read_stream_table(
+    spark: SparkSession, source: str | DataFrame, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read a directory of Parquet files of one event table as a stream.
+
+    ``source`` may also be a streaming DataFrame with the table's columns, from a message queue for
+    example; it sets the size of its micro-batches itself.
+    """
+    if isinstance(source, DataFrame):
+        return source.select(*SCHEMAS[name].names)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(source)

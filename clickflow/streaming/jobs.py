@@ -34,7 +34,7 @@ from clickflow.streaming.micro import (
     VersionedState,
     batch_max_us,
     frame_batch,
-    list_versions,
+    last_version,
     path_exists,
     read_output,
     run_available,
@@ -96,7 +96,7 @@ class _ClosingWindows:
 
     def run(self, stream: DataFrame, name: str, finish: bool = False) -> DataFrame:
         run_available(stream, self.handle, f"{self.work}/checkpoint", name)
-        last = max(list_versions(self.spark, self.frontier.state.path), default=None)
+        last = last_version(self.spark, self.frontier.state.path)
         if finish and last is not None:
             remaining = self._open(self.pending.latest(), self.frontier.before(last + 1))
             write_end_output(self.shape(remaining), self.output, last)
@@ -110,7 +110,7 @@ def _end_ts(slide_us: int):
 
 
 def page_view_traffic_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = False
+    spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Views per 10-minute tumbling window, each window emitted once when it closes."""
     size_us = duration_micros("10 minutes")
@@ -128,7 +128,7 @@ def page_view_traffic_stream(
 
 
 def hot_items_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = False
+    spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = False
 ) -> DataFrame:
     """Top ``n`` items per hour sliding 5 minutes; each window ranked once, when it closes."""
     slide_us = duration_micros("5 minutes")
@@ -145,7 +145,7 @@ def hot_items_stream(
 
 
 def marketing_by_channel_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = False
+    spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Actions per channel and behaviour, 1 hour sliding 5 s, uninstalls excluded; closed windows only."""
     slide_us = duration_micros("5 seconds")
@@ -162,7 +162,7 @@ def marketing_by_channel_stream(
     )
 
 
-def late_access_rows_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def late_access_rows_stream(spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Page requests too late for all their windows, judged against every earlier line."""
     work = work_dir.rstrip("/")
     frontier = Frontier(spark, f"{work}/state/frontier")
@@ -181,7 +181,7 @@ def late_access_rows_stream(spark: SparkSession, source: str, work_dir: str, fil
     return read_output(spark, output, "seq long, ts timestamp, url string")
 
 
-def feed_ingest_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Route arriving feed lines to six typed tables and one quarantine; returns counts."""
     work = work_dir.rstrip("/")
 

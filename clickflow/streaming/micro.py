@@ -8,7 +8,7 @@ is cut into batches. Two things make that work and keep it exactly-once:
 * **Versioned state.** What a batch leaves behind (the frontier, open window counts) is
   written as ``<state>/<name>/v=<batch_id>``. A batch reads the newest version below its
   own id, so replaying a batch after a failure recomputes the same state and overwrites
-  the same version.
+  the same version. Versions that no replay can need are deleted by the run that wrote them.
 * **Idempotent sinks.** Outputs are written to ``<output>/batch_id=<id>`` with dynamic
   partition overwrite, so a replayed batch replaces its own rows instead of adding them.
 
@@ -38,17 +38,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the versions written below ``path``."""
+def last_version(spark: SparkSession, path: str, before: int = 1 << 62) -> int | None:
+    """Batch id of the newest complete version below ``path`` that is older than ``before``."""
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
-        return []
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    versions = sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+    return next((v for v in versions if v < before and path_exists(spark, f"{path}/v={v}/_SUCCESS")), None)
 
 
 class VersionedState:
@@ -56,33 +53,45 @@ class VersionedState:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.written: list[int] = []
 
     def before(self, batch_id: int) -> DataFrame:
-        older = [v for v in list_versions(self.spark, self.path) if v < batch_id]
-        if not older:
+        version = last_version(self.spark, self.path, batch_id)
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={older[-1]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
     def latest(self) -> DataFrame:
         return self.before(1 << 62)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        # Only the newest batch can be replayed, and it starts from the version before its own.
+        older = [v for v in self.written if v < batch_id]
+        for version in older[:-1]:
+            hpath, fs = _fs(self.spark, f"{self.path}/v={version}")
+            fs.delete(hpath, True)
+        self.written = [*older[-1:], batch_id]
 
 
 class Frontier:
-    """The largest event time seen so far, carried from batch to batch."""
+    """The largest event time seen so far, and up to which time results are settled, from batch to batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.state = VersionedState(spark, path, "frontier_us long")
+        self.state = VersionedState(spark, path, "frontier_us long, settled_us long")
 
     def before(self, batch_id: int) -> int | None:
         rows = self.state.before(batch_id).collect()
         return rows[0].frontier_us if rows else None
 
-    def write(self, value: int | None, batch_id: int) -> None:
-        spark = self.state.spark
-        self.state.write(spark.createDataFrame([(value,)], "frontier_us long").coalesce(1), batch_id)
+    def settled_before(self, batch_id: int) -> int | None:
+        """Event time below which earlier batches published all results; it holds whatever delay they ran with."""
+        rows = self.state.before(batch_id).collect()
+        return rows[0].settled_us if rows else None
+
+    def write(self, value: int | None, batch_id: int, settled_us: int | None = None) -> None:
+        row = self.state.spark.createDataFrame([(value, settled_us)], self.state.schema)
+        self.state.write(row.coalesce(1), batch_id)
 
 
 def frame_batch(batch: DataFrame, previous_us: int | None, seq: str = "seq", ts: str = "ts") -> DataFrame:

@@ -15,7 +15,9 @@ When a result is final depends on the rule:
 * Rules that drop nothing wait for an *event-time horizon* ``frontier - max_delay``: all
   rows older than it are assumed to have arrived. A row that breaks the assumption
   stops the job with an error instead of publishing a result that would have to be
-  revised.
+  revised. With ``late_rows="set_aside"`` the job goes on without such rows and keeps them
+  in ``<work>/late_rows``. The horizon is part of the state, so ``max_delay`` may change
+  between runs.
 
 State is versioned per batch and outputs are partitioned by batch id (see
 ``clickflow.streaming.micro``), so a replayed batch neither loses nor repeats output.
@@ -50,7 +52,7 @@ from clickflow.streaming.micro import (
     VersionedState,
     batch_max_us,
     frame_batch,
-    list_versions,
+    last_version,
     path_exists,
     read_output,
     run_available,
@@ -78,15 +80,9 @@ class LateRowError(RuntimeError):
     """A row arrived behind the event-time horizon that results were already final for."""
 
 
-def _check_horizon(batch: DataFrame, horizon_us: int | None, name: str) -> None:
-    if horizon_us is None:
-        return
-    behind = batch.where(micros("ts") < F.lit(horizon_us)).limit(1).collect()
-    if behind:
-        raise LateRowError(
-            f"{name}: row seq={behind[0]['seq']} is older than the horizon already emitted; "
-            "raise max_delay so results stay exact"
-        )
+def _horizon(settled_us: int | None, frontier_us: int | None, delay_us: int) -> int | None:
+    """Results older than this are final now; it never moves back, also when the delay has grown."""
+    return _max(settled_us, None if frontier_us is None else frontier_us - delay_us)
 
 
 class _Run:
@@ -105,8 +101,23 @@ class _Run:
         return f"{self.work}/{name}"
 
     def last_version(self) -> int | None:
-        versions = list_versions(self.spark, self.frontier.state.path)
-        return versions[-1] if versions else None
+        return last_version(self.spark, self.frontier.state.path)
+
+    def on_time(self, batch: DataFrame, batch_id: int, settled_us: int | None, late_rows: str) -> DataFrame:
+        """The rows of a batch that results can still take in; see ``late_rows`` at the top of this module."""
+        if late_rows not in ("fail", "set_aside"):
+            raise ValueError(f"late_rows must be 'fail' or 'set_aside', not {late_rows!r}")
+        if settled_us is None:
+            return batch
+        late = F.coalesce(micros("ts") < F.lit(settled_us), F.lit(False))
+        if late_rows == "set_aside":
+            write_batch_output(batch.where(late), self.out("late_rows"), batch_id)
+        elif behind := batch.where(late).limit(1).collect():
+            raise LateRowError(
+                f"{self.work}: {behind[0].asDict()} is older than the horizon up to which results are published; use "
+                "late_rows='set_aside' to go on without such rows, and a longer max_delay to have fewer of them"
+            )
+        return batch.where(~late)
 
 
 # --- pairing (arrival stamps rise with arrival order) ---------------------------------
@@ -120,7 +131,7 @@ _PAIR_OUT_SCHEMA = (
 
 def paired_totals_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     timeout="10 seconds",
@@ -174,7 +185,7 @@ _ALERT_SCHEMA = "user_id long, first_seq long, second_seq long, first_ts timesta
 
 def _failure_pairs_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int,
     name: str,
@@ -183,6 +194,7 @@ def _failure_pairs_stream(
     discard_delay=None,
     max_delay=None,
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> DataFrame:
     """Adjacent failure pairs on a stream.
 
@@ -195,11 +207,8 @@ def _failure_pairs_stream(
     delay_us = duration_micros(discard_delay if discard_delay is not None else max_delay)
     context = run.state("context", _LOGIN_COLUMNS)
 
-    def horizon(frontier_us):
-        return None if frontier_us is None else frontier_us - delay_us
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = run.frontier.before(batch_id)
+        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
         rows = batch.select("seq", "user_id", "ip", "outcome", "ts")
         if discard_delay is not None:
             framed = frame_batch(rows, previous)
@@ -207,28 +216,28 @@ def _failure_pairs_stream(
                 F.col("frontier_us").isNull() | (micros("ts") >= F.col("frontier_us") - F.lit(delay_us))
             ).drop("frontier_us")
         else:
-            _check_horizon(rows, horizon(previous), name)
+            rows = run.on_time(rows, batch_id, settled, late_rows)
         current = _max(previous, batch_max_us(batch))
+        horizon = _horizon(settled, current, delay_us)
         every = context.before(batch_id).unionByName(rows)
         pairs = consecutive_failures(every, within, inclusive=inclusive)
-        final = pairs.where(_between(micros("last_ts"), horizon(previous), horizon(current)))
+        final = pairs.where(_between(micros("last_ts"), settled, horizon))
         write_batch_output(final, run.out(), batch_id)
-        keep_from = horizon(current)
-        kept = every if keep_from is None else every.where(micros("ts") >= F.lit(keep_from - within_us))
+        kept = every if horizon is None else every.where(micros("ts") >= F.lit(horizon - within_us))
         context.write(kept, batch_id)
-        run.frontier.write(current, batch_id)
+        run.frontier.write(current, batch_id, horizon)
 
     run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint, name)
     last = run.last_version()
     if finish and last is not None:
         pairs = consecutive_failures(context.latest(), within, inclusive=inclusive)
-        final = pairs.where(_between(micros("last_ts"), horizon(run.frontier.before(last + 1)), None))
+        final = pairs.where(_between(micros("last_ts"), run.frontier.settled_before(last + 1), None))
         write_end_output(final, run.out(), last)
     return read_output(spark, run.out(), _ALERT_SCHEMA, run.last_version())
 
 
 def login_pattern_alerts_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, finish: bool = False
+    spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Failure pairs under 2 s apart; rows more than 1 s behind the frontier are discarded."""
     return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_pattern_alerts_stream",
@@ -236,11 +245,17 @@ def login_pattern_alerts_stream(
 
 
 def login_fail_alerts_stream(
-    spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1, max_delay="1 hour", finish: bool = False
+    spark: SparkSession,
+    source: str | DataFrame,
+    work_dir: str,
+    files_per_batch: int = 1,
+    max_delay="1 hour",
+    finish: bool = False,
+    late_rows: str = "fail",
 ) -> DataFrame:
     """Failure pairs at most 2 s apart; no row is dropped, alerts wait for the horizon."""
     return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_fail_alerts_stream",
-                                 inclusive=True, within="2 seconds", max_delay=max_delay, finish=finish)
+                                 inclusive=True, within="2 seconds", max_delay=max_delay, finish=finish, late_rows=late_rows)
 
 
 _BURST_SCHEMA = "user_id long, first_ts timestamp, last_ts timestamp, n_failures long"
@@ -248,13 +263,14 @@ _BURST_SCHEMA = "user_id long, first_ts timestamp, last_ts timestamp, n_failures
 
 def login_burst_alerts_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     within="2 seconds",
     min_count: int = 2,
     max_delay="1 hour",
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> DataFrame:
     """One alert per uncancelled burst, emitted once its deadline is behind the horizon.
 
@@ -267,41 +283,36 @@ def login_burst_alerts_stream(
     delay_us = duration_micros(max_delay)
     context = run.state("context", _LOGIN_COLUMNS)
 
-    def horizon(frontier_us):
-        return None if frontier_us is None else frontier_us - delay_us
-
     def deadline_us():
         return micros("first_ts") + F.lit(within_us)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = run.frontier.before(batch_id)
-        rows = batch.select("seq", "user_id", "ip", "outcome", "ts")
-        _check_horizon(rows, horizon(previous), "login_burst_alerts_stream")
+        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
+        rows = run.on_time(batch.select("seq", "user_id", "ip", "outcome", "ts"), batch_id, settled, late_rows)
         current = _max(previous, batch_max_us(batch))
+        horizon = _horizon(settled, current, delay_us)
         every = context.before(batch_id).unionByName(rows).persist()
         bursts = failure_bursts(every, within, min_count)
-        write_batch_output(bursts.where(_between(deadline_us(), horizon(previous), horizon(current))), run.out(),
-                           batch_id)
-        cut = horizon(current)
-        if cut is None:
+        write_batch_output(bursts.where(_between(deadline_us(), settled, horizon)), run.out(), batch_id)
+        if horizon is None:
             kept = every
         else:
-            starts = segment_starts(every, within).where(micros("ts") <= F.lit(cut - within_us))
+            starts = segment_starts(every, within).where(micros("ts") <= F.lit(horizon - within_us))
             keep_from = starts.groupBy("user_id").agg(F.max("ts").alias("__from"))
             kept = every.join(keep_from, "user_id", "left").where(
                 F.col("__from").isNull() | (F.col("ts") >= F.col("__from"))
             ).drop("__from")
         context.write(kept, batch_id)
         every.unpersist()
-        run.frontier.write(current, batch_id)
+        run.frontier.write(current, batch_id, horizon)
 
     run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint,
                   "login_burst_alerts_stream")
     last = run.last_version()
     if finish and last is not None:
         bursts = failure_bursts(context.latest(), within, min_count)
-        done_until = horizon(run.frontier.before(last + 1))
-        write_end_output(bursts.where(_between(deadline_us(), done_until, None)), run.out(), last)
+        settled = run.frontier.settled_before(last + 1)
+        write_end_output(bursts.where(_between(deadline_us(), settled, None)), run.out(), last)
     return read_output(spark, run.out(), _BURST_SCHEMA, run.last_version())
 
 
@@ -316,7 +327,7 @@ _MATCH_COLUMNS = ["order_id", "create_seq", "create_ts", "pay_seq", "pay_ts", "t
 
 def order_timeout_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     within="15 minutes",
@@ -367,13 +378,14 @@ _MONITOR_SCHEMA = "order_id long, seq long, create_ts timestamp, pay_ts timestam
 
 def order_monitor_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     timeout="15 minutes",
     late_horizon="1 hour",
     max_delay="2 hours",
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> DataFrame:
     """Settlement status per create and unpaired pay, emitted once it can no longer change.
 
@@ -386,9 +398,6 @@ def order_monitor_stream(
     delay_us = duration_micros(max_delay)
     context = run.state("context", _ORDER_COLUMNS)
 
-    def horizon(frontier_us):
-        return None if frontier_us is None else frontier_us - delay_us
-
     def final_rows(statuses: DataFrame, lo, hi) -> DataFrame:
         # creates are anchored at create_ts + reach, pays at their own time
         anchor = F.when(F.col("status") == "pay_without_create", micros("pay_ts")).otherwise(
@@ -397,24 +406,23 @@ def order_monitor_stream(
         return statuses.where(_between(anchor, lo, hi))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = run.frontier.before(batch_id)
-        rows = batch.select("seq", "order_id", "event_type", "tx_id", "ts")
-        _check_horizon(rows, horizon(previous), "order_monitor_stream")
+        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
+        rows = run.on_time(batch.select("seq", "order_id", "event_type", "tx_id", "ts"), batch_id, settled, late_rows)
         current = _max(previous, batch_max_us(batch))
+        horizon = _horizon(settled, current, delay_us)
         every = context.before(batch_id).unionByName(rows)
         statuses = order_status(every, timeout, late_horizon)
-        write_batch_output(final_rows(statuses, horizon(previous), horizon(current)), run.out(), batch_id)
-        keep_from = horizon(current)
-        kept = every if keep_from is None else every.where(micros("ts") >= F.lit(keep_from - reach_us))
+        write_batch_output(final_rows(statuses, settled, horizon), run.out(), batch_id)
+        kept = every if horizon is None else every.where(micros("ts") >= F.lit(horizon - reach_us))
         context.write(kept, batch_id)
-        run.frontier.write(current, batch_id)
+        run.frontier.write(current, batch_id, horizon)
 
     run_available(read_stream_table(spark, source, "order_log", files_per_batch), handle, run.checkpoint,
                   "order_monitor_stream")
     last = run.last_version()
     if finish and last is not None:
         statuses = order_status(context.latest(), timeout, late_horizon)
-        write_end_output(final_rows(statuses, horizon(run.frontier.before(last + 1)), None), run.out(), last)
+        write_end_output(final_rows(statuses, run.frontier.settled_before(last + 1), None), run.out(), last)
     return read_output(spark, run.out(), _MONITOR_SCHEMA, run.last_version())
 
 
@@ -437,6 +445,7 @@ def reconcile_streams(
     after="5 seconds",
     max_delay="3 hours",
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> DataFrame:
     """Reconcile a stream of pays ``(tx_id, order_id, ts, seq)`` with a stream of receipts
     ``(tx_id, pay_channel, ts)``; nothing is dropped and every row is emitted once.
@@ -458,11 +467,6 @@ def reconcile_streams(
     pay_front = Frontier(spark, f"{run.work}/state/pay_frontier")
     receipt_front = Frontier(spark, f"{run.work}/state/receipt_frontier")
 
-    def horizon(pay_us, receipt_us):
-        if pay_us is None or receipt_us is None:
-            return None
-        return min(pay_us, receipt_us) - delay_us
-
     def decide(pay_rows: DataFrame, receipt_rows: DataFrame, marks: DataFrame, cut, final: bool = False):
         p = dedupe_pays(pay_rows.join(marks.where(F.col("side") == "pay"), "tx_id", "left_anti").select(
             "tx_id", "order_id", F.col("ts").alias("pay_ts"), "seq"))
@@ -512,16 +516,12 @@ def reconcile_streams(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev_p, prev_r = pay_front.before(batch_id), receipt_front.before(batch_id)
-        cut_before = horizon(prev_p, prev_r)
-        batch = batch.persist()
+        settled = run.frontier.settled_before(batch_id)
+        batch = run.on_time(batch, batch_id, settled, late_rows).persist()
         new_pays = batch.where(F.col("__side") == "pay").select("tx_id", "order_id", "ts", "seq")
         new_receipts = batch.where(F.col("__side") == "receipt").select("tx_id", "pay_channel", "ts")
-        if cut_before is not None:
-            behind = batch.where(micros("ts") < F.lit(cut_before)).limit(1).collect()
-            if behind:
-                raise LateRowError(f"{name}: a row of tx {behind[0]['tx_id']} is older than the horizon already emitted")
         cur_p, cur_r = _max(prev_p, batch_max_us(new_pays)), _max(prev_r, batch_max_us(new_receipts))
-        cut = horizon(cur_p, cur_r)
+        cut = _horizon(settled, None if cur_p is None or cur_r is None else min(cur_p, cur_r), delay_us)
         marks = decided.before(batch_id)
         pay_rows = held_pays.before(batch_id).unionByName(new_pays)
         receipt_rows = held_receipts.before(batch_id).unionByName(new_receipts)
@@ -536,7 +536,7 @@ def reconcile_streams(
         )
         pay_front.write(cur_p, batch_id)
         receipt_front.write(cur_r, batch_id)
-        run.frontier.write(_max(cur_p, cur_r), batch_id)
+        run.frontier.write(_max(cur_p, cur_r), batch_id, cut)
         j.unpersist()
         batch.unpersist()
 
@@ -554,30 +554,32 @@ def reconcile_streams(
 
 def receipt_reconcile_stream(
     spark: SparkSession,
-    order_source: str,
-    receipt_source: str,
+    order_source: str | DataFrame,
+    receipt_source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     max_delay="3 hours",
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> DataFrame:
     """All pay events (with a transaction id) against receipts, as both streams arrive."""
     orders = read_stream_table(spark, order_source, "order_log", files_per_batch)
     pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull())
     receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
     return reconcile_streams(spark, pays, receipts, work_dir, "receipt_reconcile_stream", max_delay=max_delay,
-                             finish=finish)
+                             finish=finish, late_rows=late_rows)
 
 
 def order_settlement_stream(
     spark: SparkSession,
-    order_source: str,
-    receipt_source: str,
+    order_source: str | DataFrame,
+    receipt_source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     within="15 minutes",
     max_delay="3 hours",
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> dict[str, DataFrame]:
     """Two stages: creates matched to pays (late order events discarded), then the pays of
     paid creates reconciled with receipts.
@@ -598,7 +600,7 @@ def order_settlement_stream(
     )
     receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
     settled = reconcile_streams(spark, paid, receipts, f"{work}/settlement", "order_settlement_stream",
-                                max_delay=max_delay, finish=finish)
+                                max_delay=max_delay, finish=finish, late_rows=late_rows)
     return {"settlement": settled, "timeouts": timeouts}
 
 
@@ -607,7 +609,7 @@ def order_settlement_stream(
 
 def hot_pages_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     n: int = 3,
@@ -685,7 +687,7 @@ _LABEL_SCHEMA = _CLICK_SCHEMA + ", status string, prior_clicks int"
 
 def click_screening_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work_dir: str,
     files_per_batch: int = 1,
     limit: int = 5,
@@ -693,6 +695,7 @@ def click_screening_stream(
     max_delay="2 hours",
     window="1 hour",
     finish: bool = False,
+    late_rows: str = "fail",
 ) -> dict[str, DataFrame]:
     """Label clicks as they become final, and keep the blacklist and province counts.
 
@@ -716,9 +719,6 @@ def click_screening_stream(
     windows = run.state("windows", "window_end timestamp, province string, cnt long")
     label_columns = [*_CLICK_COLUMNS, "status", "prior_clicks"]
 
-    def cut(frontier_us):
-        return None if frontier_us is None else frontier_us - delay_us
-
     def province_windows(labels: DataFrame, carried: DataFrame, emitted_until) -> DataFrame:
         """Counts of all province windows that end after ``emitted_until``, with newly final labels."""
         end_us = (F.floor(micros("ts") / F.lit(window_us)) + 1).cast("long") * F.lit(window_us)
@@ -731,29 +731,28 @@ def click_screening_stream(
         return carried.unionByName(fresh).groupBy("window_end", "province").agg(F.sum("cnt").alias("cnt"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = run.frontier.before(batch_id)
-        rows = batch.select(*_CLICK_COLUMNS)
-        _check_horizon(rows, cut(previous), "click_screening_stream")
-        current = _max(previous, batch_max_us(rows))
+        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
+        rows = run.on_time(batch.select(*_CLICK_COLUMNS), batch_id, settled, late_rows)
+        current = _max(previous, batch_max_us(batch))
+        until = _horizon(settled, current, delay_us)
         framed = frame_batch(rows, previous)
         every = context.before(batch_id).unionByName(framed)
         labelled = screen_clicks(every, ("user_id", "ad_id"), limit, horizon)
-        final = labelled.where(_between(micros("ts"), cut(previous), cut(current)))
+        final = labelled.where(_between(micros("ts"), settled, until))
         write_batch_output(final.select(*label_columns), run.out("labels"), batch_id, route="status")
-        windows.write(province_windows(final, windows.before(batch_id), cut(previous)), batch_id)
-        closed = F.lit(True) if current is None else micros("window_end") <= F.lit(cut(current))
+        windows.write(province_windows(final, windows.before(batch_id), settled), batch_id)
+        closed = F.lit(True) if until is None else micros("window_end") <= F.lit(until)
         write_batch_output(windows.before(batch_id + 1).where(closed), run.out("province_counts"), batch_id)
-        keep_from = cut(current)
-        kept = every if keep_from is None else every.where(micros("ts") >= F.lit(keep_from - context_us))
+        kept = every if until is None else every.where(micros("ts") >= F.lit(until - context_us))
         context.write(kept, batch_id)
-        run.frontier.write(current, batch_id)
+        run.frontier.write(current, batch_id, until)
 
     run_available(read_stream_table(spark, source, "ad_click_log", files_per_batch), handle, run.checkpoint,
                   "click_screening_stream")
     last = run.last_version()
     if finish and last is not None:
         labelled = screen_clicks(context.latest(), ("user_id", "ad_id"), limit, horizon)
-        done_until = cut(run.frontier.before(last + 1))
+        done_until = run.frontier.settled_before(last + 1)
         rest = labelled.where(_between(micros("ts"), done_until, None))
         write_end_output(rest.select(*label_columns), run.out("labels"), last, route="status")
         write_end_output(province_windows(rest, windows.latest(), done_until), run.out("province_counts"), last)

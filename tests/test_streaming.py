@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -291,3 +292,35 @@ def test_a_stream_that_goes_on_after_its_end_repeats_nothing(spark, name):
     _write_chunks(spark, rows[120:], schema, f"{work}/source", 1)
     both = spark_rows(stream(spark, f"{work}/source", work, finish=True))
     assert_same_rows(both, spark_rows(batch(spark.createDataFrame(rows, schema))))
+
+
+def _failures(seconds, first_seq=0):
+    return [(first_seq + k, 1, "192.0.2.1", "fail", ORIGIN + dt.timedelta(seconds=s)) for k, s in enumerate(seconds)]
+
+
+def test_a_longer_delay_repeats_nothing_and_late_rows_can_be_set_aside(spark):
+    schema = SCHEMAS["login_log"]
+    work = tempfile.mkdtemp(prefix="stream-delay-")
+    _write_chunks(spark, _failures([0, 1, 100]), schema, f"{work}/source", 1)
+    assert login_fail_alerts_stream(spark, f"{work}/source", work, max_delay="10 seconds").count() == 1
+    _write_chunks(spark, _failures([200, 201, 400], 3), schema, f"{work}/source", 1)
+    assert login_fail_alerts_stream(spark, f"{work}/source", work, max_delay="1 hour").count() == 1
+    _write_chunks(spark, _failures([2, 401], 6), schema, f"{work}/source", 1)  # the first is behind what is published
+    with pytest.raises(Exception, match="set_aside"):
+        login_fail_alerts_stream(spark, f"{work}/source", work)
+    alerts = login_fail_alerts_stream(spark, f"{work}/source", work, finish=True, late_rows="set_aside")
+    assert sorted((r.first_seq, r.second_seq) for r in alerts.collect()) == [(0, 1), (3, 4), (5, 7)]
+    assert [r.seq for r in spark.read.parquet(f"{work}/late_rows").collect()] == [6]
+
+
+def test_a_job_reads_any_stream_and_keeps_little_state(spark):
+    schema = SCHEMAS["keyed_values"]
+    rows = list(_values(random.Random(3)))
+    work = tempfile.mkdtemp(prefix="stream-any-")
+    _write_chunks(spark, rows, schema, f"{work}/source", 5)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/source")
+    tagged = stream.withColumn("offset", F.lit(1))  # a column that the job does not know
+    assert_same_rows(spark_rows(paired_totals_stream(spark, tagged, work, finish=True)),
+                     spark_rows(paired_totals(spark.createDataFrame(rows, schema))))
+    kept = {path.name for path in Path(f"{work}/state/pending").glob("v=*")}
+    assert kept == {"v=3", "v=4"}
