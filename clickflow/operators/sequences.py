@@ -85,10 +85,14 @@ def consecutive_failures(
     key: str = "user_id",
     failure: Column | None = None,
     bucket=DEFAULT_BUCKET,
+    then: Column | None = None,
 ) -> DataFrame:
     """One row per pair of adjacent rows of a key that are both failures close in time.
 
-    Any row that is not a failure breaks the chain; pairs overlap, so three quick
+    ``failure`` says what counts as a failure. With ``then`` the second row must meet that
+    condition instead, so any two-step rule can be stated, such as a success right after a failure.
+
+    Any other row in between breaks the chain; pairs overlap, so three quick
     failures give two rows. ``inclusive=True`` accepts a gap of exactly ``within`` (the
     state-based rule); ``inclusive=False`` needs a gap strictly under it (the pattern rule).
     """
@@ -97,7 +101,8 @@ def consecutive_failures(
     scanned = _with_previous(logins, key, fail, within_us, bucket)
     gap = micros("ts") - micros(F.col("__prev.ts"))
     close = gap <= F.lit(within_us) if inclusive else gap < F.lit(within_us)
-    pairs = scanned.where(fail & F.coalesce(F.col("__prev.f"), F.lit(False)) & close)
+    second = fail if then is None else then
+    pairs = scanned.where(second & F.coalesce(F.col("__prev.f"), F.lit(False)) & close)
     return pairs.select(
         key,
         F.col("__prev.seq").alias("first_seq"),

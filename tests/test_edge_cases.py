@@ -336,3 +336,14 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_two_step_rule_with_its_own_second_condition(spark):
+    from clickflow.operators.sequences import consecutive_failures
+
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    steps = [("fail", 0), ("success", 1), ("success", 2), ("fail", 10), ("success", 13), (None, 14), ("fail", 15), ("fail", 16), ("success", 17)]
+    rows = [(seq, 1, outcome, start + dt.timedelta(seconds=s)) for seq, (outcome, s) in enumerate(steps)]
+    logins = spark.createDataFrame(rows, "seq long, user_id long, outcome string, ts timestamp")
+    found = consecutive_failures(logins, then=F.col("outcome") == "success").collect()
+    assert sorted((r.first_seq, r.second_seq) for r in found) == [(0, 1), (7, 8)]
