@@ -48,8 +48,8 @@ def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and give every token its place in a training sequence."""
-    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Tokenise the texts and give every token its place in a training sequence; the token ids are in the result."""
+    return pack_documents(docs, os.environ["TOKENIZER_DIR"], keep_ids=True)
 
 
 STAGES = [

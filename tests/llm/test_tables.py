@@ -94,3 +94,4 @@ def test_pipeline_keeps_columns_until_it_packs(spark):
     packed = corpus_pipeline.run(spark, folder)
     per_sequence = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
     assert max(r.n for r in per_sequence) <= 2048
+    assert packed.where("ids is null or length(ids) != 4 * length or crc32(ids) != ids_crc32").count() == 0
