@@ -35,10 +35,10 @@ _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+#: URL escapes stand for bytes; a percent sign that was escaped again and again is decoded at once. Secrets are
+#: plain ASCII, so it does not matter that the bytes of other characters stay apart.
+_ESCAPE = re.compile(r"%(?:25)*[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_WORD = re.compile(r"\S+")
 #: Unpacked data is scanned in pieces of this size, each with the end of the piece before.
 PIECE_BYTES, OVERLAP_BYTES = 8 << 20, 64 << 10
 
@@ -73,25 +73,19 @@ def _characters(data: bytes) -> tuple[str, np.ndarray] | None:
     return text, np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
 
 
-def _escapes(layer: Layer, word: re.Match) -> Iterator[Layer]:
-    """The word with its URL or Unicode escapes decoded."""
-    for pattern in (_PERCENT, _UNICODE):
-        parts, starts, ends, at = [], [], [], word.start()
-        for m in pattern.finditer(layer.text, word.start(), word.end()):
-            if pattern is _PERCENT:
-                data = bytes.fromhex(m[0].replace("%", ""))
-                text, first = _characters(data) or (data.decode("latin-1"), np.arange(len(data)))
-                low = m.start() + 3 * first
-            else:
-                text, low = chr(int(m[0][2:], 16)), np.array([m.start()])
-            high = np.append(low[1:], m.end())
-            parts += [layer.text[at : m.start()], text]
-            starts += [layer.start[at : m.start()], layer.start[low]]
-            ends += [layer.end[at : m.start()], layer.end[high - 1]]
-            at = m.end()
-        if parts:
-            rest = slice(at, word.end())
-            yield Layer("".join([*parts, layer.text[rest]]), np.concatenate([*starts, layer.start[rest]]), np.concatenate([*ends, layer.end[rest]]))
+def _unescaped(layer: Layer) -> Layer:
+    """The whole layer with its URL and Unicode escapes decoded, each to one character."""
+
+    def character(m: re.Match) -> str:
+        return chr(int(m[0][-2:] if m[0][1] != "u" else m[0][2:], 16))
+
+    first, after = np.array([m.span() for m in _ESCAPE.finditer(layer.text)]).T
+    change = np.zeros(len(layer.text) + 1, np.int8)
+    change[first + 1], change[after] = 1, -1
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    end = layer.end.copy()
+    end[first] = layer.end[after - 1]
+    return Layer(_ESCAPE.sub(character, layer.text), layer.start[kept], end[kept])
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
@@ -148,7 +142,7 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     while work:
         layer = work.pop()
         here = text if layer is None else layer.text
-        escaped = ("%" in here and _PERCENT.search(here)) or ("\\" in here and _UNICODE.search(here))
+        escaped = ("%" in here or "\\" in here) and _ESCAPE.search(here)
         runs = list(_BASE64.finditer(here))
         if layer is None:
             if not escaped and not runs:
@@ -159,7 +153,7 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
             found.update((int(layer.start[a]), kind, int(layer.end[b - 1])) for a, kind, b in plain_secrets(here))
         inner = [x for run in runs for x in _base64_layers(layer, run)]
         if escaped:
-            inner += [x for word in _WORD.finditer(here) if "%" in word[0] or "\\" in word[0] for x in _escapes(layer, word)]
+            inner.append(_unescaped(layer))
         for x in inner:
             state = (x.text, int(x.start[0]), int(x.end[-1]))
             if state not in seen:

@@ -158,6 +158,18 @@ def test_secrets_in_plain_and_nested(spark):
     assert clean[1] == "é [removed] z" and clean[6] is None and clean[5] == ""
 
 
+def secret_parts(text):
+    """What the secrets of a text cover, without a session."""
+    return [text[a:b] for a, _, b in secret_scan.find_secrets(text)[1]]
+
+
+def test_secrets_with_blanks_between_escapes():
+    # All credentials below are made up for this test.
+    assert secret_parts(r"{\u0022password\u0022: \u0022hunter2hunter2\u0022}") == [r"password\u0022: \u0022hunter2hunter2"]
+    assert secret_parts("é password%3A hunter2hunter2 z") == ["password%3A hunter2hunter2"]
+    assert secret_parts(r"a%20b token%25253D \x61bcdefgh") == [r"token%25253D \x61bcdefgh"]
+
+
 def test_token_ids_equal_the_tokenizer_file():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     exact, own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), ByteTokenizer(folder)
