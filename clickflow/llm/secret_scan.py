@@ -62,17 +62,6 @@ def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _characters(data: bytes) -> tuple[str, np.ndarray] | None:
-    """Decoded text and the first byte of each character, or None if the bytes are no text."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if not text or sum(c.isprintable() or c in "\t\r\n" for c in text[:256]) < len(text[:256]):
-        return None
-    return text, np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-
-
 def _unescaped(layer: Layer) -> Layer:
     """The whole layer with its URL and Unicode escapes decoded, each to one character."""
 
@@ -114,20 +103,15 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
 
 
 def _base64_layers(layer: Layer, run: re.Match) -> Iterator[Layer]:
-    """What a base64 run decodes to: text, or the text within compressed data."""
+    """What a base64 run decodes to, whatever its bytes are, and the text within compressed data."""
     body = run[0].rstrip("=").replace("-", "+").replace("_", "/")
     body = body[: len(body) - (len(body) % 4 == 1)]
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
         return
-    if decoded := _characters(data):
-        text, first = decoded
-        last = np.append(first[1:], len(data))
-        low = run.start() + first * 4 // 3
-        high = np.minimum(run.start() + (last * 4 + 2) // 3, run.end())
-        yield Layer(text, layer.start[low], layer.end[high - 1])
-        return
+    byte = np.arange(len(data))
+    yield Layer(data.decode("latin-1"), layer.start[run.start() + byte * 4 // 3], layer.end[run.start() + (byte * 8 + 7) // 6])
     for piece in _unpacked(data):
         text = piece.decode(errors="replace")
         whole = np.ones(len(text), np.int64)

@@ -170,6 +170,14 @@ def test_secrets_with_blanks_between_escapes():
     assert secret_parts(r"a%20b token%25253D \x61bcdefgh") == [r"token%25253D \x61bcdefgh"]
 
 
+def test_secrets_among_bytes_that_are_no_text():
+    # All credentials below are made up for this test.
+    secret = b"password=hunter2hunter2"
+    for before in (b"", b"\xef\xbb\xbf", b"\x1b[31m ", b"\0\0 ", b"caf\xe9 ", "\u00a0".encode(), b"x" * 300 + b"\0", b"x "):
+        (part,) = secret_parts(f"é {base64.b64encode(before + secret + b' ' + before).decode()} z")
+        assert len(part) in (31, 32), before
+
+
 def test_token_ids_equal_the_tokenizer_file():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     exact, own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), ByteTokenizer(folder)
