@@ -10,7 +10,6 @@ mapped back to the characters of the original text that encode it.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -38,9 +37,18 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: URL escapes stand for bytes; a percent sign that was escaped again and again is decoded at once. Secrets are
 #: plain ASCII, so it does not matter that the bytes of other characters stay apart.
 _ESCAPE = re.compile(r"%(?:25)*[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE_END = re.compile(r"[\x20\t]*(?:\r\n?|\n|(?:\\r)?\\n)[\x20\t]*")
+#: A run goes on over line ends, also over those written as an escape.
+_BASE64 = re.compile(
+    r"(?<![B])(?:[B]{16,}+|[B]++(?=E[B]))(?:E[B]++)*+={0,2}".replace("B", "A-Za-z0-9+/_-").replace("E", f"(?:{_LINE_END.pattern})")
+)
+_SHORTEST_BASE64 = 16
+#: How gzip, zlib, bzip2 and xz data begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
 #: Unpacked data is scanned in pieces of this size, each with the end of the piece before.
 PIECE_BYTES, OVERLAP_BYTES = 8 << 20, 64 << 10
+#: Packed data is read in steps of this size; damage costs no more than the step it is in.
+_STEP_BYTES = 256
 
 
 class Layer(NamedTuple):
@@ -77,51 +85,59 @@ def _unescaped(layer: Layer) -> Layer:
     return Layer(_ESCAPE.sub(character, layer.text), layer.start[kept], end[kept])
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
-    """Contents of gzip, zlib, bzip2 or xz data in pieces; nothing for other data."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        reader = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return
-    last = b""
+def _unpacked(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """Contents of the packed data that begins at ``start``, in pieces, each with the end of what was read for it."""
+    kind = data[start : start + 1]
+    reader = bz2.BZ2Decompressor() if kind == b"B" else lzma.LZMADecompressor() if kind == b"\xfd" else zlib.decompressobj(47)
+    piece, end = bytearray(), start
     try:
-        while True:
-            piece = reader.decompress(data, PIECE_BYTES)
-            data = getattr(reader, "unconsumed_tail", b"")
-            if not piece:
-                return
-            yield last + piece
-            last = piece[-OVERLAP_BYTES:]
-            if reader.eof:
-                return
+        while end < len(data) and not reader.eof:
+            step = data[end : end + _STEP_BYTES]
+            end += len(step)
+            more = True
+            while more:
+                new = reader.decompress(step, PIECE_BYTES)
+                step = getattr(reader, "unconsumed_tail", b"")
+                piece += new
+                more = not reader.eof and (step or len(new) == PIECE_BYTES)
+                if len(piece) >= PIECE_BYTES:
+                    yield bytes(piece), end
+                    del piece[:-OVERLAP_BYTES]
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return  # not compressed data after all, or damaged from here on
+        pass  # not packed data after all, or damaged from here on
+    if piece:
+        yield bytes(piece), end - len(reader.unused_data)
 
 
 def _base64_layers(layer: Layer, run: re.Match) -> Iterator[Layer]:
-    """What a base64 run decodes to, whatever its bytes are, and the text within compressed data."""
-    body = run[0].rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[: len(body) - (len(body) % 4 == 1)]
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
+    """What a base64 run decodes to, whatever its bytes are, and the text within packed data.
+
+    Encoded data may begin anywhere in the run, as behind a path or a word on the line before. Four characters
+    make three bytes, so decoding from each of the first four characters meets every beginning."""
+    inside = np.ones(len(run[0]), bool)
+    for gap in _LINE_END.finditer(run[0]):
+        inside[gap.start() : gap.end()] = False
+    place = run.start() + np.flatnonzero(inside)
+    letters = _LINE_END.sub("", run[0]).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(letters) < _SHORTEST_BASE64:
         return
-    byte = np.arange(len(data))
-    yield Layer(data.decode("latin-1"), layer.start[run.start() + byte * 4 // 3], layer.end[run.start() + (byte * 8 + 7) // 6])
-    for piece in _unpacked(data):
-        text = piece.decode(errors="replace")
-        whole = np.ones(len(text), np.int64)
-        yield Layer(text, whole * layer.start[run.start()], whole * layer.end[run.end() - 1])
+    for skipped in range(4):
+        body = letters[skipped : len(letters) - ((len(letters) - skipped) % 4 == 1)]
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        byte = np.arange(len(data))
+        start, end = layer.start[place[skipped + byte * 4 // 3]], layer.end[place[skipped + (byte * 8 + 7) // 6]]
+        yield Layer(data.decode("latin-1"), start, end)
+        for packed in _PACKED.finditer(data):
+            last = max((x for _, x in _unpacked(data, packed.start())), default=0)
+            high = layer.end[run.end() - 1] if last == len(data) else end[last - 1]
+            for piece, _ in _unpacked(data, packed.start()):
+                yield Layer(piece.decode("latin-1"), np.broadcast_to(start[packed.start()], len(piece)), np.broadcast_to(high, len(piece)))
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Secrets written in plain, and all secrets, as start, number of the kind, and end."""
     base = plain_secrets(text)
-    found, seen = set(base), {(text, 0, len(text))}
+    found, seen, decoded = set(base), {(text, 0, len(text))}, set()
     work: list[Layer | None] = [None]
     while work:
         layer = work.pop()
@@ -135,7 +151,12 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
             layer = Layer(text, place, place + 1)
         else:
             found.update((int(layer.start[a]), kind, int(layer.end[b - 1])) for a, kind, b in plain_secrets(here))
-        inner = [x for run in runs for x in _base64_layers(layer, run)]
+        inner = []
+        for run in runs:  # those without escapes come again in the layer without escapes
+            state = (run[0], int(layer.start[run.start()]), int(layer.end[run.end() - 1]))
+            if state not in decoded:
+                decoded.add(state)
+                inner += _base64_layers(layer, run)
         if escaped:
             inner.append(_unescaped(layer))
         for x in inner:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import os
 import random
 import re
@@ -20,6 +22,7 @@ from clickflow.llm import decontamination, language, near_duplicates, packing, q
 from clickflow.llm.tokens import ByteTokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, score double"
+_LETTERS = re.compile(r"(?<!\\)[A-Za-z0-9+/]")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -178,6 +181,34 @@ def test_secrets_among_bytes_that_are_no_text():
         assert len(part) in (31, 32), before
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    ", r"\n"])
+@pytest.mark.parametrize("width", [10, 64, 76])
+def test_secrets_in_wrapped_base64(line_end, width):
+    # All credentials below are made up for this test.
+    filler = " ".join(invented(3, 200)).encode()
+    secret = b" password=hunter2hunter2 "
+
+    def wrapped(data):
+        encoded = base64.b64encode(data).decode()
+        return line_end.join(encoded[k : k + width] for k in range(0, len(encoded), width))
+
+    for before in range(40, 60):
+        (part,) = secret_parts(f"see below{line_end}{wrapped(filler[:before] + secret + filler)}{line_end}and more")
+        assert len(_LETTERS.findall(part)) in (31, 32)
+    for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress):
+        encoded = wrapped(pack(filler + secret))
+        assert secret_parts(f"see below{line_end}{encoded}{line_end}and more") == [encoded]
+
+
+def test_secrets_in_base64_behind_other_letters():
+    # All credentials below are made up for this test.
+    encoded = base64.b64encode(b"password=hunter2hunter2!").decode()
+    packed = base64.b64encode(gzip.compress(b"password=hunter2hunter2!")).decode()
+    for before in ("https://example.com/", "https://example.com/a/", "key-", "id_", "abc", ""):
+        assert [len(x) for x in secret_parts(before + encoded)] == [31]
+        assert secret_parts(before + packed) == [packed]
+
+
 def test_token_ids_equal_the_tokenizer_file():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     exact, own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), ByteTokenizer(folder)
