@@ -23,10 +23,12 @@ UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 5_000
 #: Most frequent words, and letter groups of each length, that the model keeps of each language.
 KEPT_PER_LANGUAGE = 20_000
-#: Languages that the model tells apart: the most frequent ones.
-MAX_LANGUAGES = 200
+#: The same for all languages together: with more than ten languages, each has an equal share.
+KEPT_IN_ALL = 200_000
 LONGEST_GROUP = 5
-_REMEMBERED_WORDS = 300_000
+#: Words whose frequencies are remembered while scoring, and the most numbers that they may take.
+_REMEMBERED_WORDS, _REMEMBERED_NUMBERS = 300_000, 6_000_000
+_WORDS_AT_ONCE = 10_000
 
 
 def letters_of(chunk: str) -> str:
@@ -40,18 +42,40 @@ def letter_groups(word: str, size: int) -> list[str]:
     return [marked[k : k + size] for k in range(len(marked) - size + 1)]
 
 
+class UnitTable(NamedTuple):
+    """Log frequencies of units; only those of the languages that know a unit are stored."""
+
+    #: log frequency, in each language, of a unit that the language does not know
+    unknown: np.ndarray
+    #: number of each unit; those from ``first[number]`` to ``first[number + 1]`` are its entries
+    numbers: dict[str, int]
+    first: np.ndarray
+    languages: np.ndarray
+    #: how much the log frequency lies above ``unknown``
+    above: np.ndarray
+
+    def mean(self, numbers: list[int]) -> np.ndarray:
+        """Mean log frequency of some units in each language."""
+        total = np.zeros(len(self.unknown))
+        for k in numbers:
+            entries = slice(self.first[k], self.first[k + 1])
+            total[self.languages[entries]] += self.above[entries]
+        return self.unknown + total / len(numbers)
+
+
 class LanguageModel(NamedTuple):
     languages: list[str]
-    #: by length of the group, 0 for whole words: log frequency in each language
-    tables: dict[int, dict[str, np.ndarray]]
+    #: by length of the group, 0 for whole words
+    tables: dict[int, UnitTable]
 
     def word(self, word: str) -> np.ndarray:
         """Log frequency of a word in each language, or the mean of its longest known letter groups."""
-        if (known := self.tables[0].get(word)) is not None:
-            return known
+        if (known := self.tables[0].numbers.get(word)) is not None:
+            return self.tables[0].mean([known])
         for size in range(LONGEST_GROUP, 0, -1):
-            if found := [x for g in letter_groups(word, size) if (x := self.tables[size].get(g)) is not None]:
-                return np.mean(found, axis=0)
+            numbers = self.tables[size].numbers
+            if found := [x for g in letter_groups(word, size) if (x := numbers.get(g)) is not None]:
+                return self.tables[size].mean(found)
         return np.zeros(len(self.languages))
 
 
@@ -88,14 +112,16 @@ def held_out(doc_id):
 def train_language_model(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, kept: int = KEPT_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of documents that are not held out; null languages and texts are left out.
 
-    About ``rows_per_language`` documents of each language are used, all of them where there are fewer,
-    and ``kept`` units of each kind; this bounds the model, which travels with every scoring task."""
+    Every language is learned. About ``rows_per_language`` documents of each are used, all of them where there are
+    fewer, and ``kept`` units of each kind, or an equal share of ``KEPT_IN_ALL`` if that is less; this bounds the
+    model, which travels with every scoring task."""
     known = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null").where(~held_out(F.col("doc_id")))
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = [(r[0], r[1]) for r in known.groupBy("lang").count().collect()]
+    kept = min(kept, max(1, KEPT_IN_ALL // max(1, len(sizes))))
     # Texts stay where they are: the few counts go to them.
-    rows = F.create_map(*(F.lit(x) for r in sizes for x in r)) if sizes else F.create_map().cast("map<string,bigint>")
+    rows = F.broadcast(docs.sparkSession.createDataFrame(sizes, "lang string, rows long"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.where(chance * F.try_element_at(rows, F.col("lang")) < rows_per_language).select("text", "lang")
+    sample = known.join(rows, "lang").where(chance * F.col("rows") < rows_per_language).select("text", "lang")
     units = sample.mapInArrow(_count, "lang string, size int, unit string, n long").groupBy("lang", "size", "unit").agg(F.sum("n").alias("n"))
     kind = Window.partitionBy("lang", "size")
     top = (
@@ -106,15 +132,21 @@ def train_language_model(docs: DataFrame, rows_per_language: int = ROWS_PER_LANG
         .toPandas()
     )
     languages = sorted(top["lang"].unique())
-    tables: dict[int, dict[str, np.ndarray]] = {size: {} for size in range(LONGEST_GROUP + 1)}
-    totals = {size: np.ones(len(languages)) for size in tables}
-    place = {lang: k for k, lang in enumerate(languages)}
-    for lang, size, unit, n, total in zip(*(top[c] for c in ("lang", "size", "unit", "n", "total"))):
-        totals[size][place[lang]] = total
-        tables[size].setdefault(unit, np.full(len(languages), 0.5))[place[lang]] = n
-    for size, table in tables.items():
-        for unit, n in table.items():
-            table[unit] = np.log(n / totals[size])
+    top["place"] = np.searchsorted(np.array(languages, object), top["lang"].to_numpy(object))
+    tables = {}
+    for size in range(LONGEST_GROUP + 1):
+        part = top[top["size"] == size].sort_values(["unit", "place"])
+        totals = np.ones(len(languages))
+        totals[part["place"]] = part["total"]
+        units, first = np.unique(part["unit"].to_numpy(object), return_index=True)
+        # A unit that a language does not know counts as half a unit.
+        tables[size] = UnitTable(
+            np.log(0.5 / totals),
+            {unit: k for k, unit in enumerate(units)},
+            np.append(first, len(part)),
+            part["place"].to_numpy(np.int32),
+            np.log(part["n"].to_numpy(float) / 0.5),
+        )
     return LanguageModel(languages, tables)
 
 
@@ -147,10 +179,11 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordRows(model)
+        remembered = min(_REMEMBERED_WORDS, _REMEMBERED_NUMBERS // max(1, len(model.languages)))
         for batch in batches:
             languages, scores = [], []
             for text in batch.column("text"):
-                if len(words) > _REMEMBERED_WORDS:
+                if len(words) > remembered:
                     words = _WordRows(model)
                 chunks = (text.as_py() or "").split()
                 rows = np.fromiter(map(words.__getitem__, chunks), np.int64, len(chunks))
@@ -159,7 +192,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     languages.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                total = words.rows[rows].sum(axis=0)
+                total = sum(words.rows[rows[k : k + _WORDS_AT_ONCE]].sum(axis=0) for k in range(0, len(rows), _WORDS_AT_ONCE))
                 best = int(np.argmax(total))
                 languages.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))

@@ -277,6 +277,20 @@ def test_language_of_held_out_documents(spark):
     assert odd[1] == odd[2] == "und" and odd[3] in model.languages
 
 
+def test_every_language_is_learned(spark):
+    # The languages are made up for this test: each has its own words.
+    def text(lang, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("abcdefghij", k=2)) + "".join(chr(97 + int(c)) for c in f"{lang:03}") for _ in range(20))
+
+    rows = [(8 * lang + k, text(lang, 8 * lang + k), f"l{lang:03}") for lang in range(230) for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs)
+    assert len(model.languages) == 230
+    found = language.predict_language(docs, model).collect()
+    assert np.mean([r["row"]["lang"] == r.lang_pred for r in found]) > 0.97
+
+
 def test_quality_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
