@@ -46,6 +46,7 @@ class AdditiveModel:
     def fit(self, features: np.ndarray, labels: np.ndarray) -> AdditiveModel:
         """With no rows or one class only, every score is the (smoothed) share of label 1."""
         width = features.shape[1]
+        self.learned_rows = len(labels)
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         self.base = float(np.log(share / (1 - share)))
         steps = np.linspace(0, 1, BINS + 1)[1:-1]

@@ -105,8 +105,12 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents of ``docs`` that a model learned from ``labelled`` and ``labels`` accepts, with all columns."""
+    """Documents of ``docs`` that a model learned from ``labelled`` and ``labels`` accepts, with all columns.
+
+    Without any label to learn from, nothing speaks against a document, and all are kept."""
     model = train_quality_model(labelled, labels)
+    if not model.learned_rows:
+        return docs
     return score_quality(docs, model).where(F.col("score") >= ACCEPTED).select("row.*")
 
 

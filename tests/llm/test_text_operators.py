@@ -302,6 +302,14 @@ def test_quality_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+def test_all_documents_are_kept_without_labels_to_learn_from(spark):
+    docs = table(spark, [(i, f"text {i}") for i in range(20)])
+    held_out = docs.where(quality.held_out(quality.F.col("doc_id"))).selectExpr("doc_id", "1 as quality")
+    assert held_out.count() > 0
+    for labels in (held_out.limit(0), held_out, docs.selectExpr("doc_id", "cast(null as int) as quality")):
+        assert quality.keep_good_documents(docs, docs, labels).count() == 20
+
+
 def test_digest_of_equal_text_keys():
     assert near_duplicates._text_key(b"a", 1) == hashlib.md5(b"a").digest()
     assert near_duplicates._text_key(None, 1) != near_duplicates._text_key(None, 2)
