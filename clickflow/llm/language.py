@@ -29,6 +29,7 @@ LONGEST_GROUP = 5
 #: Words whose frequencies are remembered while scoring, and the most numbers that they may take.
 _REMEMBERED_WORDS, _REMEMBERED_NUMBERS = 300_000, 6_000_000
 _WORDS_AT_ONCE = 10_000
+_FEW_LANGUAGES = 10
 
 
 def letters_of(chunk: str) -> str:
@@ -53,9 +54,13 @@ class UnitTable(NamedTuple):
     languages: np.ndarray
     #: how much the log frequency lies above ``unknown``
     above: np.ndarray
+    #: with few languages, also the log frequency of every unit in each, which is faster to look up
+    dense: np.ndarray | None = None
 
     def mean(self, numbers: list[int]) -> np.ndarray:
         """Mean log frequency of some units in each language."""
+        if self.dense is not None:
+            return self.dense[numbers[0]] if len(numbers) == 1 else self.dense[numbers].sum(axis=0) / len(numbers)
         total = np.zeros(len(self.unknown))
         for k in numbers:
             entries = slice(self.first[k], self.first[k + 1])
@@ -147,6 +152,11 @@ def train_language_model(docs: DataFrame, rows_per_language: int = ROWS_PER_LANG
             part["place"].to_numpy(np.int32),
             np.log(part["n"].to_numpy(float) / 0.5),
         )
+        if len(languages) <= _FEW_LANGUAGES:
+            table = tables[size]
+            dense = np.tile(table.unknown, (len(units), 1))
+            dense[np.repeat(np.arange(len(units)), np.diff(table.first)), table.languages] += table.above
+            tables[size] = table._replace(dense=dense)
     return LanguageModel(languages, tables)
 
 
