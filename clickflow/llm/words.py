@@ -33,7 +33,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_CODES = mix(np.arange(1, 257, dtype=np.uint64))[WORD_BYTES] * (WORD_BYTES > 0)
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -69,10 +69,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def scan_words(texts: pa.Array) -> Words:
-    """Find and hash every word of every text."""
+def scan_words(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> Words:
+    """Find and hash every word of every text; ``word_bytes`` gives what each byte counts as, 0 for separators."""
     data, offsets = utf8(texts)
-    inside = WORD_BYTES[data] > 0
+    inside = word_bytes[data] > 0
     start, end = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
@@ -83,7 +83,7 @@ def scan_words(texts: pa.Array) -> Words:
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts, ends, data, offsets)
     up, down = _powers(len(data))
-    hashes = np.add.reduceat(_CODES[data] * up[: len(data)], starts) * down[starts]
+    hashes = np.add.reduceat((_CODES[word_bytes] * (word_bytes > 0))[data] * up[: len(data)], starts) * down[starts]
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
