@@ -1,31 +1,34 @@
 """Pack tokenised documents into sequences of fixed length with almost no padding.
 
-Documents longer than a sequence are cut; what remains of each is placed whole. Only the number
-of pieces of each length matters for the plan, so the planner sees a table with at most one row per
-length, whatever the size of the corpus. It fills one sequence at a time by minimum bin slack: the longest
+Documents longer than a sequence are cut; what remains of each is placed whole. Every task packs its own documents, a
+window of a few thousand sequences at a time, so no token is shuffled or held for longer. Only the
+number of pieces of each length matters for the plan of a window. It fills one sequence at a time by minimum bin slack: the longest
 piece goes in first, then a subset-sum search over a bitset of reachable totals finds the lengths that come closest
-to the capacity. That combination is repeated for as many sequences as the counts allow. Spark
-then numbers the pieces of each length and looks up their places.
+to the capacity. That combination is repeated for as many sequences as the counts allow.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.lineage import checkpointed
-from clickflow.llm.numbering import BLOCK_ROWS, number_rows
 from clickflow.llm.tokens import ByteTokenizer
 from clickflow.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+#: Tokens that a task packs together, unless one document has more.
+WINDOW_TOKENS = 1 << 22
 
 
 def _splits(count: int) -> Iterator[int]:
@@ -82,67 +85,90 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return places
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise ``text`` and cut it: ``doc_id, start, length, ids_crc32, doc_tokens`` and ``ids`` (little-endian, 4 bytes each)."""
+class Piece(NamedTuple):
+    """Consecutive tokens of one document."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(tokenizer_dir)
-        end = np.uint32(END_ID).tobytes()
-        size = 4 * sequence_tokens
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
-                ids = [tokenizer.ids(text.as_py() or "") + end for text in part.column("text")]
-                at = [(doc, k) for doc, x in enumerate(ids) for k in range(0, len(x), size)]
-                pieces = [ids[doc][k : k + size] for doc, k in at]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id").take(pa.array([doc for doc, _ in at])),
-                        pa.array([k // 4 for _, k in at], pa.int64()),
-                        pa.array([len(x) // 4 for x in pieces], pa.int64()),
-                        pa.array([zlib.crc32(x) for x in pieces], pa.int64()),
-                        pa.array([len(ids[doc]) // 4 for doc, _ in at], pa.int64()),
-                        pa.array(pieces, pa.binary()),
-                    ],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
-                )
+    doc_id: object
+    start: int
+    ids: np.ndarray
+    doc_tokens: int
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
-    )
+
+def fill_sequences(pieces: list[Piece], sequence_tokens: int) -> Iterator[tuple[Piece, int, int]]:
+    """Every piece with the number of its sequence and its offset there."""
+    of_length = defaultdict(list)
+    for piece in pieces:
+        of_length[len(piece.ids)].append(piece)
+    counts = {length: len(own) for length, own in of_length.items()}
+    for length, low, high, sequence, per_sequence, offset in plan_sequences(counts, sequence_tokens):
+        for k, piece in enumerate(of_length[length][low:high]):
+            yield piece, sequence + k // per_sequence, offset + k % per_sequence * length
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_dir: str, sequence_tokens: int = SEQUENCE_TOKENS, keep_ids: bool = False
+    docs: DataFrame,
+    tokenizer_dir: str,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    keep_ids: bool = False,
+    window_tokens: int = WINDOW_TOKENS,
 ) -> DataFrame:
     """Place every token of every document (``doc_id``, ``text``) in one sequence.
 
     Returns one row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``,
-    and with ``keep_ids`` the token ids of the piece. A null or empty text is the end token alone.
-    ``sequence_tokens`` bounds the plan, which is broadcast."""
-    pieces = token_pieces(docs, tokenizer_dir, sequence_tokens)
-    pieces = checkpointed(pieces if keep_ids else pieces.drop("ids"))  # texts are tokenised once
-    spark = docs.sparkSession
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
-    places = spark.createDataFrame(
-        plan_sequences(counts, sequence_tokens),
-        "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, first_offset long",
-    )
-    blocks = max(counts.values(), default=0) // BLOCK_ROWS + 1
-    block = F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks))
-    order = ["doc_id", "start", "ids_crc32", "doc_tokens"]
-    ranked = number_rows(pieces, "length", block, order, "rank")
-    placed = ranked.join(
-        F.broadcast(places.withColumnRenamed("length", "of_length")),
-        (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank")),
-    )
-    nth = F.col("rank") - F.col("from_rank")
-    return placed.select(
-        *pieces.columns,
-        (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
-    )
+    and with ``keep_ids`` the token ids of the piece (little-endian, 4 bytes each). A null or empty text is the end token alone.
+    Sequences hold documents of one task, of about ``window_tokens`` tokens that follow each other; the last sequences of a
+    window take what is left. Write the result before you use it twice: sequences follow the order in which ``docs`` are read."""
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids]
+
+    def rows(placed: list[tuple[Piece, int, int]], first: int, kind: pa.DataType) -> pa.RecordBatch:
+        pieces, sequences, offsets = zip(*placed)
+        columns = [
+            pa.array([x.doc_id for x in pieces], kind),
+            *(
+                pa.array(values, pa.int64())
+                for values in (
+                    [x.start for x in pieces],
+                    [len(x.ids) for x in pieces],
+                    [zlib.crc32(x.ids) for x in pieces],
+                    [x.doc_tokens for x in pieces],
+                    [first + k for k in sequences],
+                    offsets,
+                )
+            ),
+        ]
+        if keep_ids:
+            columns.append(pa.array([x.ids.tobytes() for x in pieces], pa.binary()))
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = ByteTokenizer(tokenizer_dir)
+        first = TaskContext.get().partitionId() << 40  # no task fills that many sequences
+        window, held, kind = [], 0, None
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            nonlocal first
+            placed = fill_sequences(window, sequence_tokens)
+            last = 0
+            while part := list(islice(placed, 1000)):
+                last = max(last, *(k for _, k, _ in part))
+                yield rows(part, first, kind)
+            first += last + 1
+
+        for batch in batches:
+            kind = batch.column("doc_id").type
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(END_ID))
+                window += [Piece(doc, k, ids[k : k + sequence_tokens], len(ids)) for k in range(0, len(ids), sequence_tokens)]
+                held += len(ids)
+                if held >= window_tokens:
+                    yield from packed()
+                    window, held = [], 0
+        if window:
+            yield from packed()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    kinds = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    return docs.select("doc_id", "text").mapInArrow(pack, kinds + ", ids binary" * keep_ids)
 
 
 def padded_sequences(packed: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

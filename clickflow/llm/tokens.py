@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level vocabularies of this family split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,7 +26,8 @@ class ByteTokenizer:
     Special tokens of the file count as such where they occur in a text; none are added."""
 
     def __init__(self, folder: str):
-        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        self.path = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.path, encoding="utf-8") as file:
             described = json.load(file)
         letters = byte_letters()
         special = {token["content"]: token["id"] for token in described["added_tokens"]}
@@ -33,6 +35,9 @@ class ByteTokenizer:
         ranks = {bytes(map(letters.__getitem__, k)): v for k, v in described["model"]["vocab"].items() if k not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def ids(self, text: str) -> bytes:
-        """Token ids as little-endian 4-byte numbers."""
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids as 4-byte numbers."""
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # about a million blanks in a row are too much for the fast way
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, np.uint32)
