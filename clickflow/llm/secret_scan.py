@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -47,6 +48,10 @@ _SHORTEST_BASE64 = 16
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
 #: Unpacked data is scanned in pieces of this size, each with the end of the piece before.
 PIECE_BYTES, OVERLAP_BYTES = 8 << 20, 64 << 10
+#: A base64 run that is still open there is repeated from its beginning, unless it is longer than this.
+RUN_BYTES = 16 << 20
+#: Where a run ends for certain: another character, or blanks within a line.
+_BREAK = re.compile(rb"[^A-Za-z0-9+/_=\-\r\n\t\x20\\]|[^\r\n\t\x20n][\t\x20]+[^\r\n\t\x20\\]")
 #: Packed data is read in steps of this size; damage costs no more than the step it is in.
 _STEP_BYTES = 256
 
@@ -58,6 +63,23 @@ class Layer(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
+    def state(self) -> tuple[bytes, int, int]:
+        """Tells whether a layer was seen before, without keeping its text."""
+        return _digest(self.text), int(self.start[0]), int(self.end[-1])
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _same_place(layer: Layer) -> bool:
+    """Whether all characters come from one packed run; its place is then stored once."""
+    return layer.start.strides == (0,)
+
+
+def _placed(text: str, start: int, end: int) -> Layer:
+    return Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+
 
 def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     """Start, number of the kind, and end of every secret that is written in plain."""
@@ -76,6 +98,8 @@ def _unescaped(layer: Layer) -> Layer:
     def character(m: re.Match) -> str:
         return chr(int(m[0][-2:] if m[0][1] != "u" else m[0][2:], 16))
 
+    if _same_place(layer):
+        return _placed(_ESCAPE.sub(character, layer.text), layer.start[0], layer.end[0])
     first, after = np.array([m.span() for m in _ESCAPE.finditer(layer.text)]).T
     change = np.zeros(len(layer.text) + 1, np.int8)
     change[first + 1], change[after] = 1, -1
@@ -85,11 +109,21 @@ def _unescaped(layer: Layer) -> Layer:
     return Layer(_ESCAPE.sub(character, layer.text), layer.start[kept], end[kept])
 
 
+def _open_run(piece: bytearray) -> int:
+    """Where the last part of a piece begins that the next piece needs as well."""
+    window = OVERLAP_BYTES
+    while window < min(len(piece), RUN_BYTES):
+        if _BREAK.search(piece, len(piece) - window):
+            return len(piece) - window
+        window *= 2
+    return len(piece) - window if window <= RUN_BYTES and window <= len(piece) else max(0, len(piece) - OVERLAP_BYTES)
+
+
 def _unpacked(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
     """Contents of the packed data that begins at ``start``, in pieces, each with the end of what was read for it."""
     kind = data[start : start + 1]
     reader = bz2.BZ2Decompressor() if kind == b"B" else lzma.LZMADecompressor() if kind == b"\xfd" else zlib.decompressobj(47)
-    piece, end = bytearray(), start
+    piece, end, fresh = bytearray(), start, 0
     try:
         while end < len(data) and not reader.eof:
             step = data[end : end + _STEP_BYTES]
@@ -99,10 +133,12 @@ def _unpacked(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
                 new = reader.decompress(step, PIECE_BYTES)
                 step = getattr(reader, "unconsumed_tail", b"")
                 piece += new
+                fresh += len(new)
                 more = not reader.eof and (step or len(new) == PIECE_BYTES)
-                if len(piece) >= PIECE_BYTES:
+                if fresh >= PIECE_BYTES:
                     yield bytes(piece), end
-                    del piece[:-OVERLAP_BYTES]
+                    del piece[: _open_run(piece)]
+                    fresh = 0
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         pass  # not packed data after all, or damaged from here on
     if piece:
@@ -114,56 +150,62 @@ def _base64_layers(layer: Layer, run: re.Match) -> Iterator[Layer]:
 
     Encoded data may begin anywhere in the run, as behind a path or a word on the line before. Four characters
     make three bytes, so decoding from each of the first four characters meets every beginning."""
-    inside = np.ones(len(run[0]), bool)
-    for gap in _LINE_END.finditer(run[0]):
-        inside[gap.start() : gap.end()] = False
-    place = run.start() + np.flatnonzero(inside)
     letters = _LINE_END.sub("", run[0]).rstrip("=").replace("-", "+").replace("_", "/")
     if len(letters) < _SHORTEST_BASE64:
         return
+    together = _same_place(layer)
+    if not together:
+        inside = np.ones(len(run[0]), bool)
+        for gap in _LINE_END.finditer(run[0]):
+            inside[gap.start() : gap.end()] = False
+        place = run.start() + np.flatnonzero(inside)
     for skipped in range(4):
         body = letters[skipped : len(letters) - ((len(letters) - skipped) % 4 == 1)]
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        byte = np.arange(len(data))
-        start, end = layer.start[place[skipped + byte * 4 // 3]], layer.end[place[skipped + (byte * 8 + 7) // 6]]
-        yield Layer(data.decode("latin-1"), start, end)
+        if together:
+            decoded = _placed(data.decode("latin-1"), layer.start[0], layer.end[0])
+        else:
+            byte = np.arange(len(data))
+            start, end = layer.start[place[skipped + byte * 4 // 3]], layer.end[place[skipped + (byte * 8 + 7) // 6]]
+            decoded = Layer(data.decode("latin-1"), start, end)
+        yield decoded
         for packed in _PACKED.finditer(data):
             last = max((x for _, x in _unpacked(data, packed.start())), default=0)
-            high = layer.end[run.end() - 1] if last == len(data) else end[last - 1]
+            high = layer.end[run.end() - 1] if last == len(data) else decoded.end[last - 1]
             for piece, _ in _unpacked(data, packed.start()):
-                yield Layer(piece.decode("latin-1"), np.broadcast_to(start[packed.start()], len(piece)), np.broadcast_to(high, len(piece)))
+                yield _placed(piece.decode("latin-1"), decoded.start[packed.start()], high)
+
+
+def _inner_layers(layer: Layer, decoded: set) -> Iterator[Layer]:
+    """What is encoded within a layer, one layer at a time; runs in ``decoded`` were unwrapped before."""
+    for run in _BASE64.finditer(layer.text):  # those without escapes come again in the layer without escapes
+        state = (_digest(run[0]), int(layer.start[run.start()]), int(layer.end[run.end() - 1]))
+        if state not in decoded:
+            decoded.add(state)
+            yield from _base64_layers(layer, run)
+    if ("%" in layer.text or "\\" in layer.text) and _ESCAPE.search(layer.text):
+        yield _unescaped(layer)
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Secrets written in plain, and all secrets, as start, number of the kind, and end."""
+    """Secrets written in plain, and all secrets, as start, number of the kind, and end.
+
+    The worklist holds the layers on the way to the current one, and no others."""
     base = plain_secrets(text)
-    found, seen, decoded = set(base), {(text, 0, len(text))}, set()
-    work: list[Layer | None] = [None]
+    found, decoded = set(base), set()
+    if not _BASE64.search(text) and not _ESCAPE.search(text):
+        return base, base
+    place = np.arange(len(text), dtype=np.int32)
+    whole = Layer(text, place, place + 1)
+    seen, work = {whole.state()}, [_inner_layers(whole, decoded)]
     while work:
-        layer = work.pop()
-        here = text if layer is None else layer.text
-        escaped = ("%" in here or "\\" in here) and _ESCAPE.search(here)
-        runs = list(_BASE64.finditer(here))
+        layer = next(work[-1], None)
         if layer is None:
-            if not escaped and not runs:
-                break
-            place = np.arange(len(text))
-            layer = Layer(text, place, place + 1)
-        else:
-            found.update((int(layer.start[a]), kind, int(layer.end[b - 1])) for a, kind, b in plain_secrets(here))
-        inner = []
-        for run in runs:  # those without escapes come again in the layer without escapes
-            state = (run[0], int(layer.start[run.start()]), int(layer.end[run.end() - 1]))
-            if state not in decoded:
-                decoded.add(state)
-                inner += _base64_layers(layer, run)
-        if escaped:
-            inner.append(_unescaped(layer))
-        for x in inner:
-            state = (x.text, int(x.start[0]), int(x.end[-1]))
-            if state not in seen:
-                seen.add(state)
-                work.append(x)
+            work.pop()
+        elif layer.text and (state := layer.state()) not in seen:
+            seen.add(state)
+            found.update((int(layer.start[a]), kind, int(layer.end[b - 1])) for a, kind, b in plain_secrets(layer.text))
+            work.append(_inner_layers(layer, decoded))
     return base, sorted(found)
 
 

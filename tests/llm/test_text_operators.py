@@ -10,6 +10,7 @@ import lzma
 import os
 import random
 import re
+import tracemalloc
 import urllib.parse
 import zlib
 from collections import Counter
@@ -209,19 +210,45 @@ def test_secrets_in_base64_behind_other_letters():
         assert secret_parts(before + packed) == [packed]
 
 
+def test_secrets_across_pieces_of_unpacked_data(monkeypatch):
+    # All credentials below are made up for this test.
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 20_000)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 500)
+    rng = random.Random(6)
+    filler = " ".join(invented(6, 15_000)).encode()
+    inner = base64.b64encode(gzip.compress(rng.randbytes(5000) + b" password=hunter2hunter2 "))
+    for before in range(12_000, 22_000, 1700):
+        text = base64.b64encode(gzip.compress(filler[:before] + b" " + inner + b" " + filler)).decode()
+        assert secret_parts(text) == [text], before
+
+
+def test_memory_for_text_that_unpacks_to_much_more():
+    # The credential is made up for this test.
+    text = base64.b64encode(gzip.compress(b"ab cd " * 15_000_000 + b"password=hunter2hunter2")).decode()
+    tracemalloc.start()
+    try:
+        assert secret_parts(text) == [text]
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20  # of 90 MB when unpacked
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_ids_equal_the_tokenizer_file():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
     exact, own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), ByteTokenizer(folder)
     parts = [" ", "  ", "\n", "\t", "Bé", "12", "'s", "'re", "'", "!!", "<|endoftext|>", "日本", "\u00a0", "x", "\x00"]
     for _ in range(2000):
         text = "".join(rng.choices(parts, k=rng.randrange(9)))
-        assert own.ids(text) == np.array(exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert own.ids(text).tolist() == exact.encode(text, add_special_tokens=False).ids
+    blanks = " " * 1_000_000 + "x"
+    assert own.ids(blanks).tolist() == exact.encode(blanks, add_special_tokens=False).ids
 
 
 def test_packing_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [" ".join(invented(k, k * 7 % 300)) for k in range(60)] + ["", None, "same", "same", " ".join(invented(9, 5000))]
-    rows = packing.pack_documents(table(spark, enumerate(texts)), folder, 256, keep_ids=True).collect()
+    docs = table(spark, enumerate(texts)).coalesce(1)
+    rows = packing.pack_documents(docs, folder, 256, keep_ids=True).collect()
     sequences, pieces = {}, {}
     for r in rows:
         assert zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
@@ -232,13 +259,29 @@ def test_packing_round_trip(spark):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
     tokenizer = ByteTokenizer(folder)
     for i, text in enumerate(texts):
-        assert b"".join(x for _, x in sorted(pieces[i])) == tokenizer.ids(text or "") + np.uint32(1).tobytes()
+        assert b"".join(x for _, x in sorted(pieces[i])) == np.append(tokenizer.ids(text or ""), np.uint32(1)).tobytes()
     assert len(sequences) == -(-sum(r.length for r in rows) // 256)
     packed = packing.pack_documents(table(spark, enumerate(texts)), folder, 256, keep_ids=True)
     for r in packing.padded_sequences(packed, 256).collect():
         assert len(r.ids) == 4 * (r.n_tokens if r.n_tokens & (r.n_tokens - 1) == 0 else 256)
 
 
+def test_packing_in_small_windows(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = table(spark, enumerate(" ".join(invented(k, k * 7 % 300)) for k in range(300)))
+    whole = packing.pack_documents(docs, folder, 256)
+    rows = packing.pack_documents(docs.repartition(3), folder, 256, window_tokens=5000)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    assert sorted(rows.select(columns).collect()) == sorted(whole.select(columns).collect())
+    places = {}
+    for r in rows.collect():
+        places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for own in places.values():
+        assert [a for a, _ in sorted(own)] == [sum(n for _, n in sorted(own)[:k]) for k in range(len(own))]
+        assert sum(n for _, n in own) <= 256
+    assert len(places) < 1.1 * sum(n for own in places.values() for _, n in own) / 256
+
+
 def test_closest_fill_equals_trying_everything():
     rng = random.Random(4)
     for _ in range(200):
