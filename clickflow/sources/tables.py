@@ -40,6 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "keyed_values": _schema(("seq", _LONG), ("side", _STR), ("key", _STR), ("value", _LONG), ("ts", _TS)),
     # raw comma-separated lines of six feeds
     "feed_lines": _schema(("line_id", _LONG), ("feed", _STR), ("line", _STR)),
+    # records of a message-queue topic; seq is the order in which they were received, ts when the topic stored them
+    "topic_records": _schema(("seq", _LONG), ("partition", _LONG), ("offset", _LONG), ("ts", _TS), ("value", T.BinaryType())),
 }
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.sources.feeds import FEEDS, parse_feed
+
 # Arrival numbers combine the partition (high bits) and the offset within it.
 PARTITION_SHIFT = 40
 
@@ -45,3 +47,24 @@ def decode_feed_records(records: DataFrame, default_feed: str | None = None) ->
         feed = F.coalesce(feed, F.lit(default_feed))
     line_id = F.shiftleft(F.col("partition").cast("long"), PARTITION_SHIFT) + F.col("offset").cast("long")
     return records.select(line_id.alias("line_id"), feed.alias("feed"), F.col("value").cast("string").alias("line"))
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """One row per ``partition`` and ``offset``, the one received first (smallest ``seq``)."""
+    rest = [name for name in records.columns if name not in ("partition", "offset")]
+    first = F.min_by(F.struct(*rest), "seq").alias("r")
+    return records.groupBy("partition", "offset").agg(first).select("partition", "offset", "r.*").select(*records.columns)
+
+
+def ingest_records(records: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Split topic records whose ``value`` is a line of ``feed`` into typed rows and records to set aside.
+
+    Typed rows carry ``seq`` and the feed's columns; the others ``partition, offset, value`` and a ``reason``, which is
+    ``not_text`` for a value that is missing or not UTF-8."""
+    columns = [name for name, _ in FEEDS[feed][1]]
+    lines = records.select("seq", "partition", "offset", "value", F.try_validate_utf8(F.col("value").cast("string")).alias("line"))
+    parsed = parse_feed(lines, feed).withColumn("reason", F.when(F.col("line").isNull(), "not_text").otherwise(F.col("reason")))
+    return (
+        parsed.where(F.col("reason").isNull()).select("seq", *columns),
+        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
+    )

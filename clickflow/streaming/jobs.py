@@ -23,20 +23,22 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, floor_div, from_micros, is_view, micros
 from clickflow.operators.lateness import DROPPED, classify_lateness
-from clickflow.operators.windows import range_counts, top_n
+from clickflow.operators.windows import top_n
 from clickflow.plans.marketing import drop_behaviors
 from clickflow.plans.web import page_requests
 from clickflow.sources.access_log import usable_requests
 from clickflow.sources.feeds import FEEDS, feed_reasons, ingest_feed
 from clickflow.sources.tables import read_stream_table
+from clickflow.sources.topic import first_deliveries, ingest_records
 from clickflow.streaming.micro import (
     Frontier,
     VersionedState,
     batch_max_us,
     frame_batch,
-    last_version,
+    last_batch,
     path_exists,
     read_output,
+    read_state,
     run_available,
     write_batch_output,
     write_end_output,
@@ -49,7 +51,11 @@ def _max(a: int | None, b: int | None) -> int | None:
 
 
 class _ClosingWindows:
-    """Sliding-window counts that are emitted once per window when the frontier passes it."""
+    """Sliding-window counts that are emitted once per window, when the frontier has passed it.
+
+    Two queries work one after the other. The first reads rows in arrival order, works out in which windows each still
+    counts, and appends these ranges of windows, added up per key, to a small table. The second sums
+    them per window in Spark's state store. Its watermark is never ahead of the frontier, so it drops nothing."""
 
     def __init__(
         self,
@@ -61,52 +67,52 @@ class _ClosingWindows:
         slide,
         keep: Callable[[DataFrame], DataFrame],
         shape: Callable[[DataFrame], DataFrame],
+        prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
     ):
-        self.spark, self.work = spark, work_dir.rstrip("/")
-        self.keys, self.keep, self.shape = keys, keep, shape
+        self.spark, self.work, self.keys = spark, work_dir.rstrip("/"), keys
+        self.keep, self.shape, self.prepare = keep, shape, prepare
         self.size_us, self.slide_us = duration_micros(size), duration_micros(slide)
-        schema = "__end long" + (f", {key_schema}" if key_schema else "") + ", cnt long"
-        self.pending = VersionedState(spark, f"{self.work}/state/pending", schema)
+        self.key_schema = f"{key_schema}, " if key_schema else ""
         self.frontier = Frontier(spark, f"{self.work}/state/frontier")
-        self.output = f"{self.work}/output"
-
-    def _open(self, pending: DataFrame, frontier_us: int | None) -> DataFrame:
-        if frontier_us is None:
-            return pending
-        return pending.where(F.col("__end") * F.lit(self.slide_us) > F.lit(frontier_us))
+        self.ranges, self.output = f"{self.work}/ranges", f"{self.work}/output"
+        self.windows_checkpoint = f"{self.work}/windows_checkpoint"
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def _add_ranges(self, batch: DataFrame, batch_id: int) -> None:
         previous = self.frontier.before(batch_id)
-        framed = frame_batch(batch, previous)
-        kept = self.keep(framed)
+        rows = self.prepare(batch, batch_id)
         pane = floor_div(micros("ts"), self.slide_us)
         first_open = floor_div(F.col("frontier_us"), self.slide_us) + 1
-        lo = F.when(F.col("frontier_us").isNull(), pane + 1).otherwise(F.greatest(pane + 1, first_open))
-        hi = pane + F.lit(self.size_us // self.slide_us)
-        contrib = range_counts(kept, self.keys, lo, hi, point_col="__end")
-        carried = self._open(self.pending.before(batch_id), previous)
-        merged = carried.unionByName(contrib).groupBy("__end", *self.keys).agg(F.sum("cnt").alias("cnt"))
-        self.pending.write(merged, batch_id)
-        current = _max(previous, batch_max_us(batch))
-        written = self.spark.read.schema(self.pending.schema).parquet(f"{self.pending.path}/v={batch_id}")
-        if current is not None:
-            closed = written.where(F.col("__end") * F.lit(self.slide_us) <= F.lit(current))
+        first = F.when(F.col("frontier_us").isNull(), pane + 1).otherwise(F.greatest(pane + 1, first_open))
+        last = pane + F.lit(self.size_us // self.slide_us)
+        ranges = self.keep(frame_batch(rows, previous)).select(*self.keys, first.alias("__first"), last.alias("__last"))
+        counted = ranges.where("__first <= __last").groupBy(*ranges.columns).agg(F.count(F.lit(1)).alias("n"))
+        write_batch_output(counted, self.ranges, batch_id)
+        self.frontier.write(_max(previous, batch_max_us(rows)), batch_id)
+
+    def _count_windows(self, name: str) -> None:
+        ranges = self.spark.readStream.schema(f"{self.key_schema}__first long, __last long, n long, batch_id long").parquet(self.ranges)
+        ends = F.transform(F.sequence("__first", "__last"), lambda end: from_micros(end * F.lit(self.slide_us)))
+        # The latest row lies in windows that end up to ``size`` after it.
+        windows = ranges.select(*self.keys, "n", F.explode(ends).alias("window_end")).withWatermark("window_end", f"{self.size_us} microseconds")
+        counts = windows.groupBy("window_end", *self.keys).agg(F.sum("n").alias("cnt"))
+
+        def emit(closed: DataFrame, batch_id: int) -> None:
             write_batch_output(self.shape(closed), self.output, batch_id)
-        self.frontier.write(current, batch_id)
+
+        run_available(counts, emit, self.windows_checkpoint, f"{name}_windows")
 
     def run(self, stream: DataFrame, name: str, finish: bool = False) -> DataFrame:
-        run_available(stream, self.handle, f"{self.work}/checkpoint", name)
-        last = last_version(self.spark, self.frontier.state.path)
+        run_available(stream, self._add_ranges, f"{self.work}/checkpoint", name)
+        last = None
+        if path_exists(self.spark, self.ranges):
+            self._count_windows(name)
+            last = last_batch(self.spark, self.windows_checkpoint)
         if finish and last is not None:
-            remaining = self._open(self.pending.latest(), self.frontier.before(last + 1))
-            write_end_output(self.shape(remaining), self.output, last)
-        empty = self.shape(self.spark.createDataFrame([], self.pending.schema))
-        schema = ", ".join(f"{name} {kind}" for name, kind in empty.dtypes)
-        return read_output(self.spark, self.output, schema, last)
-
-
-def _end_ts(slide_us: int):
-    return from_micros(F.col("__end") * F.lit(slide_us))
+            held = read_state(self.spark, self.windows_checkpoint)
+            count = held.schema["value"].dataType.names[0]
+            write_end_output(self.shape(held.select("key.*", F.col(f"value.{count}").alias("cnt"))), self.output, last)
+        empty = self.shape(self.spark.createDataFrame([], f"{self.key_schema}window_end timestamp, cnt long"))
+        return read_output(self.spark, self.output, ", ".join(f"{column} {kind}" for column, kind in empty.dtypes), last)
 
 
 def page_view_traffic_stream(
@@ -116,10 +122,7 @@ def page_view_traffic_stream(
     size_us = duration_micros("10 minutes")
 
     def shape(closed: DataFrame) -> DataFrame:
-        return closed.select(
-            from_micros((F.col("__end") - 1) * F.lit(size_us)).alias("window_start"), _end_ts(size_us).alias("window_end"),
-            "cnt",
-        )
+        return closed.select(from_micros(micros("window_end") - F.lit(size_us)).alias("window_start"), "window_end", "cnt")
 
     job = _ClosingWindows(
         spark, work_dir, [], "", "10 minutes", "10 minutes", lambda df: df.where(is_view("behavior")), shape
@@ -131,27 +134,52 @@ def hot_items_stream(
     spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = False
 ) -> DataFrame:
     """Top ``n`` items per hour sliding 5 minutes; each window ranked once, when it closes."""
-    slide_us = duration_micros("5 minutes")
+    job = _hot_items(spark, work_dir, n)
+    return job.run(read_stream_table(spark, source, "behavior_log", files_per_batch), "hot_items_stream", finish)
+
 
+def _hot_items(spark: SparkSession, work_dir: str, n: int, **more) -> _ClosingWindows:
     def shape(closed: DataFrame) -> DataFrame:
-        ranked = top_n(closed, ["__end"], "item_id", n)
-        return ranked.select(_end_ts(slide_us).alias("window_end"), F.col("rank").cast("int").alias("rank"), "item_id", "cnt")
+        ranked = top_n(closed, ["window_end"], "item_id", n)
+        return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "cnt")
 
-    job = _ClosingWindows(
-        spark, work_dir, ["item_id"], "item_id long", "1 hour", "5 minutes",
-        lambda df: df.where(is_view("behavior")), shape,
+    return _ClosingWindows(
+        spark, work_dir, ["item_id"], "item_id long", "1 hour", "5 minutes", lambda df: df.where(is_view("behavior")), shape, **more
     )
-    return job.run(read_stream_table(spark, source, "behavior_log", files_per_batch), "hot_items_stream", finish)
+
+
+def hot_items_from_topic(
+    spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, n: int = 5, finish: bool = False
+) -> DataFrame:
+    """Top ``n`` items per hour sliding 5 minutes, from the records of a message-queue topic.
+
+    A topic may deliver records again, also in a later micro-batch. Offsets rise within a partition, so a
+    record at or before the highest offset taken from its partition is a repeat and left out. Records that hold no valid behaviour
+    line are set aside in ``<work>/quarantine`` with their partition and offset. Records that arrive while the job is stopped
+    are taken by the next run."""
+    work = work_dir.rstrip("/")
+    taken = VersionedState(spark, f"{work}/state/offsets", "partition long, taken long")
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        known = taken.before(batch_id)
+        fresh = first_deliveries(batch.join(F.broadcast(known), "partition", "left").where("taken is null or offset > taken"))
+        highest = known.unionByName(batch.groupBy("partition").agg(F.max("offset").alias("taken")))
+        taken.write(highest.groupBy("partition").agg(F.max("taken").alias("taken")).coalesce(1), batch_id)
+        good, bad = ingest_records(fresh, "behavior")
+        write_batch_output(bad, f"{work}/quarantine", batch_id)
+        return good
+
+    job = _hot_items(spark, work, n, prepare=prepare)
+    return job.run(read_stream_table(spark, source, "topic_records", files_per_batch), "hot_items_from_topic", finish)
 
 
 def marketing_by_channel_stream(
     spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
     """Actions per channel and behaviour, 1 hour sliding 5 s, uninstalls excluded; closed windows only."""
-    slide_us = duration_micros("5 seconds")
 
     def shape(closed: DataFrame) -> DataFrame:
-        return closed.select(_end_ts(slide_us).alias("window_end"), "channel", "behavior", "cnt")
+        return closed.select("window_end", "channel", "behavior", "cnt")
 
     job = _ClosingWindows(
         spark, work_dir, ["channel", "behavior"], "channel string, behavior string", "1 hour", "5 seconds",

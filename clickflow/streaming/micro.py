@@ -138,13 +138,30 @@ def read_output(spark: SparkSession, path: str, schema: str | None = None, last_
     """
     reader = spark.read
     if schema:
+        if not path_exists(spark, path) and not path_exists(spark, f"{path}_at_end"):
+            return spark.createDataFrame([], schema)  # no micro-batch has run yet
         reader = reader.schema(schema + ", batch_id long")
-    rows = reader.parquet(path)
+    rows = reader.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema + ", batch_id long")
     if last_batch is not None and path_exists(spark, f"{path}_at_end"):
         rows = rows.unionByName(reader.parquet(f"{path}_at_end").where(F.col("batch_id") == last_batch))
     return rows.drop("batch_id")
 
 
+def last_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The newest micro-batch that a query with state in Spark's state store has completed."""
+    hpath, fs = _fs(spark, f"{checkpoint}/commits")
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def read_state(spark: SparkSession, checkpoint: str, variable: str | None = None) -> DataFrame:
+    """What a query holds in Spark's state store after its newest micro-batch."""
+    reader = spark.read.format("statestore")
+    return (reader.option("stateVarName", variable) if variable else reader).load(checkpoint)
+
+
 def run_available(
     stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str
 ) -> None:

@@ -30,23 +30,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import duration_micros, from_micros, micros
+from clickflow.functions.expressions import duration_micros, equals_exactly, from_micros, micros
 from clickflow.operators.lateness import DROPPED, classify_lateness
-from clickflow.operators.matching import dedupe_pays, dedupe_receipts
 from clickflow.operators.sequences import (
     consecutive_failures,
-    failure_bursts,
-    followed_by,
+    order_events,
     order_status,
     pair_values,
     screen_clicks,
-    segment_starts,
 )
 from clickflow.operators.windows import range_counts, top_n, window_end_range
 from clickflow.plans.ads import click_fraud_blacklist
 from clickflow.plans.web import page_requests
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.tables import read_stream_table
+from clickflow.streaming import rules
+from clickflow.streaming.keyed import run_rule
 from clickflow.streaming.micro import (
     Frontier,
     VersionedState,
@@ -258,9 +257,6 @@ def login_fail_alerts_stream(
                                  inclusive=True, within="2 seconds", max_delay=max_delay, finish=finish, late_rows=late_rows)
 
 
-_BURST_SCHEMA = "user_id long, first_ts timestamp, last_ts timestamp, n_failures long"
-
-
 def login_burst_alerts_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -270,50 +266,24 @@ def login_burst_alerts_stream(
     min_count: int = 2,
     max_delay="1 hour",
     finish: bool = False,
-    late_rows: str = "fail",
 ) -> DataFrame:
-    """One alert per uncancelled burst, emitted once its deadline is behind the horizon.
-
-    Nothing is dropped. A burst is final when every row up to its deadline has arrived.
-    Each user's rows are kept from the last segment start before ``horizon - within``, so
-    the next batch rebuilds open bursts from the beginning of their segment.
-    """
-    run = _Run(spark, work_dir)
-    within_us = duration_micros(within)
-    delay_us = duration_micros(max_delay)
-    context = run.state("context", _LOGIN_COLUMNS)
-
-    def deadline_us():
-        return micros("first_ts") + F.lit(within_us)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
-        rows = run.on_time(batch.select("seq", "user_id", "ip", "outcome", "ts"), batch_id, settled, late_rows)
-        current = _max(previous, batch_max_us(batch))
-        horizon = _horizon(settled, current, delay_us)
-        every = context.before(batch_id).unionByName(rows).persist()
-        bursts = failure_bursts(every, within, min_count)
-        write_batch_output(bursts.where(_between(deadline_us(), settled, horizon)), run.out(), batch_id)
-        if horizon is None:
-            kept = every
-        else:
-            starts = segment_starts(every, within).where(micros("ts") <= F.lit(horizon - within_us))
-            keep_from = starts.groupBy("user_id").agg(F.max("ts").alias("__from"))
-            kept = every.join(keep_from, "user_id", "left").where(
-                F.col("__from").isNull() | (F.col("ts") >= F.col("__from"))
-            ).drop("__from")
-        context.write(kept, batch_id)
-        every.unpersist()
-        run.frontier.write(current, batch_id, horizon)
-
-    run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint,
-                  "login_burst_alerts_stream")
-    last = run.last_version()
-    if finish and last is not None:
-        bursts = failure_bursts(context.latest(), within, min_count)
-        settled = run.frontier.settled_before(last + 1)
-        write_end_output(bursts.where(_between(deadline_us(), settled, None)), run.out(), last)
-    return read_output(spark, run.out(), _BURST_SCHEMA, run.last_version())
+    """One alert per uncancelled burst, from a timer that fires when nothing can join or cancel it any more.
+
+    Rows may come up to ``max_delay`` late; later ones are in ``<work>/late_rows``."""
+    logins = read_stream_table(spark, source, "login_log", files_per_batch)
+    fail = equals_exactly("outcome", "fail").alias("fail")
+    return run_rule(
+        logins.select("ts", micros("ts").alias("t"), "seq", fail, "user_id"),
+        "user_id",
+        rules.burst_rule(duration_micros(within), min_count),
+        rules.BURST_ROWS,
+        rules.BURST_RESULTS,
+        work_dir,
+        "login_burst_alerts_stream",
+        lambda found: found.select("user_id", from_micros("first_us").alias("first_ts"), from_micros("last_us").alias("last_ts"), "n_failures"),
+        max_delay,
+        finish=finish,
+    )
 
 
 # --- orders ---------------------------------------------------------------------------
@@ -335,42 +305,39 @@ def order_timeout_stream(
 ) -> DataFrame:
     """Creates matched to the first later pay; events behind the frontier are discarded.
 
-    A create is final once its first later pay is seen, or once the frontier passes its
-    deadline (later events cannot be earlier than the frontier). Pays at the frontier's
-    own time are kept, since a create with the same time sorts before them.
-    Output rows are routed by ``status`` (paid, timeout).
-    """
-    run = _Run(spark, work_dir)
-    within_us = duration_micros(within)
-    held = run.state("held", _ORDER_COLUMNS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = run.frontier.before(batch_id)
-        framed = frame_batch(batch.select("seq", "order_id", "event_type", "tx_id", "ts"), previous)
-        kept = framed.where(F.col("frontier_us").isNull() | (micros("ts") >= F.col("frontier_us"))).drop("frontier_us")
-        current = _max(previous, batch_max_us(batch))
-        events = held.before(batch_id).unionByName(kept)
-        matched = followed_by(events, within, include_next=True)
-        decided = (
-            (F.col("status") == "paid")
-            | F.col("next_pay_ts").isNotNull()
-            | (micros("create_ts") + F.lit(within_us) <= F.lit(current))
-        )
-        final = matched.where(decided).select(*_MATCH_COLUMNS)
-        write_batch_output(final, run.out(), batch_id, route="status")
-        open_creates = matched.where(~decided).select(F.col("create_seq").alias("seq"))
-        carry_creates = events.join(open_creates, "seq", "left_semi")
-        carry_pays = events.where((F.col("event_type") == "pay") & (micros("ts") >= F.lit(current)))
-        held.write(carry_creates.unionByName(carry_pays), batch_id)
-        run.frontier.write(current, batch_id)
-
-    run_available(read_stream_table(spark, source, "order_log", files_per_batch), handle, run.checkpoint,
-                  "order_timeout_stream")
-    last = run.last_version()
-    if finish and last is not None:
-        rest = followed_by(held.latest(), within).select(*_MATCH_COLUMNS)
-        write_end_output(rest, run.out(), last, route="status")
-    return read_output(spark, run.out(), _MATCH_SCHEMA, run.last_version()).select(*_MATCH_COLUMNS)
+    Events that are not late are kept in ``<work>/events``. A second query waits on them: a create is paid as soon as its
+    pay is there, or timed out by a timer. Output rows are routed by ``status`` (paid, timeout)."""
+    work = work_dir.rstrip("/")
+    frontier = Frontier(spark, f"{work}/state/frontier")
+
+    def keep_on_time(batch: DataFrame, batch_id: int) -> None:
+        previous = frontier.before(batch_id)
+        framed = frame_batch(batch, previous)
+        on_time = framed.where(F.col("frontier_us").isNull() | (micros("ts") >= F.col("frontier_us")))
+        write_batch_output(order_events(on_time).drop("frontier_us"), f"{work}/events", batch_id)
+        frontier.write(_max(previous, batch_max_us(batch)), batch_id)
+
+    orders = read_stream_table(spark, source, "order_log", files_per_batch)
+    run_available(orders, keep_on_time, f"{work}/events_checkpoint", "order_timeout_stream_events")
+    if not path_exists(spark, f"{work}/events"):
+        return spark.createDataFrame([], _MATCH_SCHEMA)
+    events = spark.readStream.schema(_ORDER_COLUMNS + ", __kind int, batch_id long").parquet(f"{work}/events")
+    return run_rule(
+        events.select("ts", micros("ts").alias("t"), F.col("__kind").alias("kind"), "seq", "tx_id", "order_id"),
+        "order_id",
+        rules.payment_rule(duration_micros(within)),
+        rules.ORDER_ROWS,
+        rules.ORDER_RESULTS,
+        work,
+        "order_timeout_stream",
+        lambda found: found.select(
+            "order_id", "create_seq", from_micros("create_us").alias("create_ts"), "pay_seq", from_micros("pay_us").alias("pay_ts"), "tx_id", "status"
+        ),
+        "0 seconds",
+        at_once=True,
+        route="status",
+        finish=finish,
+    ).select(*_MATCH_COLUMNS)
 
 
 _MONITOR_SCHEMA = "order_id long, seq long, create_ts timestamp, pay_ts timestamp, tx_id string, status string"
@@ -428,15 +395,7 @@ def order_monitor_stream(
 
 # --- payments against receipts ---------------------------------------------------------
 
-_RECON_SCHEMA = (
-    "tx_id string, order_id long, pay_channel string, pay_ts timestamp, receipt_ts timestamp, status string"
-)
-_PAY_ROWS = "tx_id string, order_id long, ts timestamp, seq long"
-_RECEIPT_ROWS = "tx_id string, pay_channel string, ts timestamp"
-
-
 def reconcile_streams(
-    spark: SparkSession,
     pays: DataFrame,
     receipts: DataFrame,
     work_dir: str,
@@ -444,112 +403,37 @@ def reconcile_streams(
     before="3 seconds",
     after="5 seconds",
     max_delay="3 hours",
+    remember="30 days",
     finish: bool = False,
-    late_rows: str = "fail",
 ) -> DataFrame:
     """Reconcile a stream of pays ``(tx_id, order_id, ts, seq)`` with a stream of receipts
-    ``(tx_id, pay_channel, ts)``; nothing is dropped and every row is emitted once.
-
-    Below the horizon ``min(pay frontier, receipt frontier) - max_delay`` every row has
-    arrived, so a side's earliest row there is final. A pair is decided when both earliest
-    rows are final; a lone pay once the horizon is ``after`` past it, a lone receipt once it
-    is ``before`` past it (a partner arriving later would be out of bounds anyway). Decided
-    transaction sides are remembered for good, so later copies are ignored. Until both sides
-    have rows nothing is decided.
-    Outputs go to ``<work>/output`` routed by ``route`` (matched or unmatched).
-    """
-    run = _Run(spark, work_dir)
-    before_us, after_us = duration_micros(before), duration_micros(after)
-    delay_us = duration_micros(max_delay)
-    held_pays = run.state("pays", _PAY_ROWS)
-    held_receipts = run.state("receipts", _RECEIPT_ROWS)
-    decided = run.state("decided", "tx_id string, side string, ts timestamp")
-    pay_front = Frontier(spark, f"{run.work}/state/pay_frontier")
-    receipt_front = Frontier(spark, f"{run.work}/state/receipt_frontier")
-
-    def decide(pay_rows: DataFrame, receipt_rows: DataFrame, marks: DataFrame, cut, final: bool = False):
-        p = dedupe_pays(pay_rows.join(marks.where(F.col("side") == "pay"), "tx_id", "left_anti").select(
-            "tx_id", "order_id", F.col("ts").alias("pay_ts"), "seq"))
-        r = dedupe_receipts(receipt_rows.join(marks.where(F.col("side") == "receipt"), "tx_id", "left_anti"))
-        j = p.withColumn("__p", F.lit(True)).join(r.withColumn("__r", F.lit(True)), "tx_id", "full_outer")
-        has_p, has_r = F.coalesce(F.col("__p"), F.lit(False)), F.coalesce(F.col("__r"), F.lit(False))
-        gap = micros("receipt_ts") - micros("pay_ts")
-        inside = has_p & has_r & (gap >= F.lit(-before_us)) & (gap <= F.lit(after_us))
-        if final:
-            pf, rf = has_p, has_r
-            lone_p, lone_r = F.lit(True), F.lit(True)
-        elif cut is None:
-            pf = rf = lone_p = lone_r = F.lit(False)
-        else:
-            pf = has_p & (micros("pay_ts") < F.lit(cut))
-            rf = has_r & (micros("receipt_ts") < F.lit(cut))
-            lone_p = micros("pay_ts") + F.lit(after_us) < F.lit(cut)
-            lone_r = micros("receipt_ts") + F.lit(before_us) < F.lit(cut)
-        matched = pf & rf & inside
-        missing_receipt = pf & ((rf & ~inside) | (~rf & lone_p))
-        missing_payment = rf & ((pf & ~inside) | (~pf & lone_r))
-
-        def row(order_id, channel, pay_ts, receipt_ts, status):
-            return F.struct(order_id.cast("long").alias("order_id"), channel.cast("string").alias("pay_channel"),
-                            pay_ts.cast("timestamp").alias("pay_ts"), receipt_ts.cast("timestamp").alias("receipt_ts"),
-                            F.lit(status).alias("status"))
-
-        null = F.lit(None)
-        out = F.array(
-            F.when(matched, row(F.col("order_id"), F.col("pay_channel"), F.col("pay_ts"), F.col("receipt_ts"), "matched")),
-            F.when(missing_receipt, row(F.col("order_id"), null, F.col("pay_ts"), null, "missing_receipt")),
-            F.when(missing_payment, row(null, F.col("pay_channel"), null, F.col("receipt_ts"), "missing_payment")),
-        )
-        j = j.persist()
-        emitted = j.select("tx_id", F.explode(F.filter(out, lambda x: x.isNotNull())).alias("o")).select(
-            "tx_id", "o.*"
-        )
-        marks_new = j.select(
-            "tx_id",
-            F.explode(F.filter(F.array(
-                F.when(matched | missing_receipt, F.struct(F.lit("pay").alias("side"), F.col("pay_ts").alias("ts"))),
-                F.when(matched | missing_payment,
-                       F.struct(F.lit("receipt").alias("side"), F.col("receipt_ts").alias("ts"))),
-            ), lambda x: x.isNotNull())).alias("m"),
-        ).select("tx_id", "m.side", "m.ts")
-        return emitted, marks_new, j
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_p, prev_r = pay_front.before(batch_id), receipt_front.before(batch_id)
-        settled = run.frontier.settled_before(batch_id)
-        batch = run.on_time(batch, batch_id, settled, late_rows).persist()
-        new_pays = batch.where(F.col("__side") == "pay").select("tx_id", "order_id", "ts", "seq")
-        new_receipts = batch.where(F.col("__side") == "receipt").select("tx_id", "pay_channel", "ts")
-        cur_p, cur_r = _max(prev_p, batch_max_us(new_pays)), _max(prev_r, batch_max_us(new_receipts))
-        cut = _horizon(settled, None if cur_p is None or cur_r is None else min(cur_p, cur_r), delay_us)
-        marks = decided.before(batch_id)
-        pay_rows = held_pays.before(batch_id).unionByName(new_pays)
-        receipt_rows = held_receipts.before(batch_id).unionByName(new_receipts)
-        emitted, marks_new, j = decide(pay_rows, receipt_rows, marks, cut)
-        routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
-        write_batch_output(routed, run.out(), batch_id, route="route")
-        decided.write(marks.unionByName(marks_new), batch_id)
-        fresh_marks = spark.read.schema(decided.schema).parquet(f"{decided.path}/v={batch_id}")
-        held_pays.write(pay_rows.join(fresh_marks.where(F.col("side") == "pay"), "tx_id", "left_anti"), batch_id)
-        held_receipts.write(
-            receipt_rows.join(fresh_marks.where(F.col("side") == "receipt"), "tx_id", "left_anti"), batch_id
-        )
-        pay_front.write(cur_p, batch_id)
-        receipt_front.write(cur_r, batch_id)
-        run.frontier.write(_max(cur_p, cur_r), batch_id, cut)
-        j.unpersist()
-        batch.unpersist()
-
-    tagged = pays.select("tx_id", "order_id", "ts", "seq", F.lit("pay").alias("__side")).unionByName(
-        receipts.select("tx_id", "pay_channel", "ts", F.lit("receipt").alias("__side")), allowMissingColumns=True
+    ``(tx_id, pay_channel, ts)``; every row is emitted once.
+
+    Rows of either side may come up to ``max_delay`` behind the latest of that side, and the slower side sets the
+    pace; later ones are in ``<work>/late_rows``. Repeated deliveries are recognised for ``remember``. Outputs go to
+    ``<work>/output`` routed by ``route`` (matched or unmatched)."""
+    delay = f"{duration_micros(max_delay)} microseconds"
+    sides = pays.select("tx_id", "order_id", "ts", "seq", F.lit("pay").alias("side")).withWatermark("ts", delay).unionByName(
+        receipts.select("tx_id", "pay_channel", "ts", F.lit("receipt").alias("side")).withWatermark("ts", delay), allowMissingColumns=True
     )
-    run_available(tagged, handle, run.checkpoint, name)
-    last = run.last_version()
-    if finish and last is not None:
-        emitted, _, _ = decide(held_pays.latest(), held_receipts.latest(), decided.latest(), None, final=True)
-        routed = emitted.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
-        write_end_output(routed, run.out(), last, route="route")
-    return read_output(spark, run.out(), _RECON_SCHEMA + ", route string", run.last_version()).drop("route")
+
+    def shape(found: DataFrame) -> DataFrame:
+        route = F.when(F.col("status") == "matched", "matched").otherwise("unmatched")
+        times = (from_micros("pay_us").alias("pay_ts"), from_micros("receipt_us").alias("receipt_ts"))
+        return found.select("tx_id", "order_id", "pay_channel", *times, "status", route.alias("route"))
+
+    return run_rule(
+        sides.select("*", micros("ts").alias("t"), F.col("pay_channel").isNull().alias("no_channel"), F.lit(False).alias("decided")),
+        "tx_id",
+        rules.reconcile_rule(duration_micros(before), duration_micros(after), duration_micros(remember)),
+        rules.SIDE_ROWS,
+        rules.SIDE_RESULTS,
+        work_dir,
+        name,
+        shape,
+        route="route",
+        finish=finish,
+    ).drop("route")
 
 
 def receipt_reconcile_stream(
@@ -560,14 +444,12 @@ def receipt_reconcile_stream(
     files_per_batch: int = 1,
     max_delay="3 hours",
     finish: bool = False,
-    late_rows: str = "fail",
 ) -> DataFrame:
     """All pay events (with a transaction id) against receipts, as both streams arrive."""
     orders = read_stream_table(spark, order_source, "order_log", files_per_batch)
     pays = orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull())
     receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
-    return reconcile_streams(spark, pays, receipts, work_dir, "receipt_reconcile_stream", max_delay=max_delay,
-                             finish=finish, late_rows=late_rows)
+    return reconcile_streams(pays, receipts, work_dir, "receipt_reconcile_stream", max_delay=max_delay, finish=finish)
 
 
 def order_settlement_stream(
@@ -579,7 +461,6 @@ def order_settlement_stream(
     within="15 minutes",
     max_delay="3 hours",
     finish: bool = False,
-    late_rows: str = "fail",
 ) -> dict[str, DataFrame]:
     """Two stages: creates matched to pays (late order events discarded), then the pays of
     paid creates reconciled with receipts.
@@ -599,8 +480,7 @@ def order_settlement_stream(
         .select("tx_id", "order_id", F.col("pay_ts").alias("ts"), F.col("pay_seq").alias("seq"))
     )
     receipts = read_stream_table(spark, receipt_source, "receipt_log", files_per_batch)
-    settled = reconcile_streams(spark, paid, receipts, f"{work}/settlement", "order_settlement_stream",
-                                max_delay=max_delay, finish=finish, late_rows=late_rows)
+    settled = reconcile_streams(paid, receipts, f"{work}/settlement", "order_settlement_stream", max_delay=max_delay, finish=finish)
     return {"settlement": settled, "timeouts": timeouts}
 
 
