@@ -5,13 +5,16 @@ Parquet event tables in ``--tables`` and writes its result tables below ``--out`
 ``python -m clickflow stream NAME --source DIR --work DIR`` runs one streaming job over
 the Parquet files in ``--source`` (add ``--receipts DIR`` for the jobs that also read
 receipts) until the files at hand are processed; a later run resumes from there. Add ``--finish``
-once the source has ended, to publish what is still open. ``list`` prints the job names.
+once the source has ended, to publish what is still open, or ``--follow`` to take new files as they arrive until the process
+gets an interrupt or a termination signal. ``list`` prints the job names.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import signal
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,7 @@ def _stream_jobs():
 
     single = {
         "hot_items_stream": jobs.hot_items_stream,
+        "hot_items_from_topic": jobs.hot_items_from_topic,
         "page_view_traffic_stream": jobs.page_view_traffic_stream,
         "marketing_by_channel_stream": jobs.marketing_by_channel_stream,
         "late_access_rows_stream": jobs.late_access_rows_stream,
@@ -55,10 +59,13 @@ def main(argv=None) -> None:
     stream.add_argument("--work", required=True)
     stream.add_argument("--receipts")
     stream.add_argument("--files-per-batch", type=int, default=1)
-    stream.add_argument("--finish", action="store_true")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--finish", action="store_true")
+    ending.add_argument("--follow", action="store_true")
     args = parser.parse_args(argv)
 
     from clickflow.plans.jobs import JOBS, run_job
+    from clickflow.streaming.micro import run_until_stopped
 
     single, paired = _stream_jobs()
     if args.command == "list":
@@ -74,12 +81,20 @@ def main(argv=None) -> None:
     job = paired.get(args.name) or single[args.name]
     # jobs that hold no pending rows have nothing to flush and take no ``finish``
     extra = {"finish": args.finish} if "finish" in inspect.signature(job).parameters else {}
-    if args.name in paired:
-        if not args.receipts:
-            parser.error(f"{args.name} needs --receipts")
-        job(spark, args.source, args.receipts, args.work, args.files_per_batch, **extra)
-    else:
-        job(spark, args.source, args.work, args.files_per_batch, **extra)
+    if args.name in paired and not args.receipts:
+        parser.error(f"{args.name} needs --receipts")
+    sources = [args.source, args.receipts] if args.name in paired else [args.source]
+
+    def once():
+        return job(spark, *sources, args.work, args.files_per_batch, **extra)
+
+    if not args.follow:
+        once()
+        return
+    stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    run_until_stopped(once, stop)
 
 
 if __name__ == "__main__":

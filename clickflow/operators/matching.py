@@ -37,13 +37,11 @@ def dedupe_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(pays: DataFrame, receipts: DataFrame, before="3 seconds", after="5 seconds") -> DataFrame:
-    """Full outer interval join of pays and receipts on ``tx_id``.
+def join_sides(pays: DataFrame, receipts: DataFrame, before="3 seconds", after="5 seconds") -> DataFrame:
+    """One row per ``tx_id`` with both times, ``has_pay``, ``has_receipt`` and whether they are ``matched``.
 
-    A pair is ``matched`` when ``pay_ts - before <= receipt_ts <= pay_ts + after``; with
-    ``before=None, after=None`` the key alone decides. Otherwise the pay gives a
-    ``missing_receipt`` row and the receipt a ``missing_payment`` row, so an out-of-bounds
-    pair gives both. Both inputs must hold one row per ``tx_id``.
+    A pair is matched when ``pay_ts - before <= receipt_ts <= pay_ts + after``; with
+    ``before=None, after=None`` the key alone decides. Both inputs must hold one row per ``tx_id``.
     """
     p = pays.select("tx_id", "order_id", "pay_ts", F.lit(True).alias("__has_p"))
     r = receipts.select("tx_id", "pay_channel", "receipt_ts", F.lit(True).alias("__has_r"))
@@ -55,7 +53,20 @@ def reconcile(pays: DataFrame, receipts: DataFrame, before="3 seconds", after="5
     else:
         gap = micros("receipt_ts") - micros("pay_ts")
         in_bounds = (gap >= -F.lit(duration_micros(before))) & (gap <= F.lit(duration_micros(after)))
-    ok = has_p & has_r & in_bounds
+    return joined.select(
+        "tx_id", "order_id", "pay_channel", "pay_ts", "receipt_ts",
+        has_p.alias("has_pay"), has_r.alias("has_receipt"), (has_p & has_r & in_bounds).alias("matched"),
+    )
+
+
+def reconcile(pays: DataFrame, receipts: DataFrame, before="3 seconds", after="5 seconds") -> DataFrame:
+    """Pays against receipts by ``join_sides``, with a row for each ``matched`` pair.
+
+    Otherwise the pay gives a ``missing_receipt`` row and the receipt a ``missing_payment`` row, so an out-of-bounds
+    pair gives both.
+    """
+    joined = join_sides(pays, receipts, before, after)
+    has_p, has_r, ok = F.col("has_pay"), F.col("has_receipt"), F.col("matched")
 
     def row(order_id, channel, pay_ts, receipt_ts, status):
         return F.struct(

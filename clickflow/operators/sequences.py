@@ -223,7 +223,9 @@ def _burst_parts(within_us: int) -> Column:
         ended = F.struct(
             acc["open"].alias("open"), acc["last"].alias("last"), acc["n"].alias("n"), cancelled.alias("cancelled")
         )
-        return F.when(acc["open"].isNull(), acc["done"]).otherwise(F.concat(acc["done"], F.array(ended)))
+        # A burst that also ends here when cancelled leaves no trace. The others last ``within`` each, so they are few.
+        forgotten = acc["open"].isNull() | (cancelled & ~acc["open"].eqNullSafe(F.col("__open")))
+        return F.when(forgotten, acc["done"]).otherwise(F.concat(acc["done"], F.array(ended)))
 
     def step(acc: Column, x: Column) -> Column:
         in_time = F.coalesce(x["t"] <= acc["open"]["t"] + F.lit(within_us), F.lit(False))

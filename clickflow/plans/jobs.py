@@ -64,10 +64,12 @@ def run_ad_click_screening(spark: SparkSession, tables_dir: str, out_dir: str) -
 
 
 def run_order_settlement(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    settled, timeouts = orders.order_settlement(
-        read_table(spark, tables_dir, "order_log"), read_table(spark, tables_dir, "receipt_log")
-    )
-    write_results(timeouts, f"{out_dir}/timeouts")
+    """Match orders to payments once, then write what follows from the matches, each to its own place."""
+    write_routed(orders.order_pay_matches_query(spark, tables_dir), f"{out_dir}/matches")
+    matches = spark.read.parquet(f"{out_dir}/matches")
+    write_results(orders.timed_out(matches), f"{out_dir}/timeouts")
+    write_results(orders.payments_without_id(matches), f"{out_dir}/payments_without_id")
+    settled = orders.settle_matches(matches, read_table(spark, tables_dir, "receipt_log"))
     routed = settled.withColumn("route", F.when(F.col("status") == "matched", "matched").otherwise("unmatched"))
     write_routed(routed, f"{out_dir}/settlement", by="route")
 

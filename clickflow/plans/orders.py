@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, micros, window_start
-from clickflow.operators.matching import dedupe_pays, dedupe_receipts, reconcile
+from clickflow.operators.matching import dedupe_pays, dedupe_receipts, join_sides, reconcile
 from clickflow.operators.sequences import followed_by, order_status
 from clickflow.sources.tables import read_table
 
@@ -49,34 +49,44 @@ def payment_reconciliation_by_key(orders: DataFrame, receipts: DataFrame) -> Dat
 
 def missing_receipts(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Pays with no receipt in bounds; ``receipt_ts`` of an out-of-bounds receipt if any."""
-    rec = payment_reconciliation(orders, receipts)
-    left = rec.where(F.col("status") == "missing_receipt").select("tx_id", "order_id", "pay_ts")
-    other = rec.where(F.col("status") == "missing_payment").select("tx_id", "receipt_ts")
-    return left.join(other, "tx_id", "left")
+    sides = join_sides(all_pays(orders), dedupe_receipts(receipts))
+    return sides.where(F.col("has_pay") & ~F.col("matched")).select("tx_id", "order_id", "pay_ts", "receipt_ts")
 
 
 def missing_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Receipts with no pay in bounds; ``pay_ts`` of an out-of-bounds pay if any."""
-    rec = payment_reconciliation(orders, receipts)
-    right = rec.where(F.col("status") == "missing_payment").select("tx_id", "pay_channel", "receipt_ts")
-    other = rec.where(F.col("status") == "missing_receipt").select("tx_id", "pay_ts")
-    return right.join(other, "tx_id", "left")
+    sides = join_sides(all_pays(orders), dedupe_receipts(receipts))
+    return sides.where(F.col("has_receipt") & ~F.col("matched")).select("tx_id", "pay_channel", "receipt_ts", "pay_ts")
 
 
 def order_settlement(orders: DataFrame, receipts: DataFrame, within=TIMEOUT) -> tuple[DataFrame, DataFrame]:
-    """Reconcile the payments of orders paid in time; returns ``(settlement, timeouts)``.
+    """Reconcile the payments of orders paid in time; returns ``(settlement, timeouts)``."""
+    matches = order_pay_matches(orders, within)
+    return settle_matches(matches, receipts), timed_out(matches)
+
+
+def settle_matches(matches: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Reconcile the payments in ``matches``.
 
     Creates matched to the same pay share it, so repeated payments are removed (one per
     ``tx_id``) before the reconciliation; a pay without a transaction id cannot be
-    reconciled and is left out, as in ``payment_reconciliation``.
+    reconciled, see ``payments_without_id``.
     """
-    matches = order_pay_matches(orders, within)
     paid = matches.where((F.col("status") == "paid") & F.col("tx_id").isNotNull()).select(
         "tx_id", "order_id", "pay_ts", F.col("pay_seq").alias("seq")
     )
-    settled = reconcile(dedupe_pays(paid), dedupe_receipts(receipts))
-    timeouts = matches.where(F.col("status") == "timeout").select("order_id", "create_seq", "create_ts")
-    return settled, timeouts
+    return reconcile(dedupe_pays(paid), dedupe_receipts(receipts))
+
+
+def timed_out(matches: DataFrame) -> DataFrame:
+    """Creates that were not paid in time."""
+    return matches.where(F.col("status") == "timeout").select("order_id", "create_seq", "create_ts")
+
+
+def payments_without_id(matches: DataFrame) -> DataFrame:
+    """Timely payments that name no transaction, once each, for someone to look into."""
+    unnamed = matches.where((F.col("status") == "paid") & F.col("tx_id").isNull())
+    return unnamed.select("order_id", "pay_seq", "pay_ts").distinct()
 
 
 def settlement_channel_summary(settlement: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ Their rules are stated in arrival order (the frontier ``M`` of a row is the larg
 time among rows that arrived before it), so results do not depend on where the stream
 is cut into batches. Two things make that work and keep it exactly-once:
 
-* **Versioned state.** What a batch leaves behind (the frontier, open window counts) is
-  written as ``<state>/<name>/v=<batch_id>``. A batch reads the newest version below its
+* **State.** Waiting rows, window counts and timers lie in Spark's state store wherever a job's rule allows (see
+  ``clickflow.streaming.keyed``). What must be known in arrival order, such as the frontier, and the recent rows of some
+  jobs are written as ``<state>/<name>/v=<batch_id>``. A batch reads the newest version below its
   own id, so replaying a batch after a failure recomputes the same state and overwrites
   the same version. Versions that no replay can need are deleted by the run that wrote them.
 * **Idempotent sinks.** Outputs are written to ``<output>/batch_id=<id>`` with dynamic
@@ -18,12 +19,13 @@ names; nothing uses machine-local storage.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import micros
+from clickflow.functions.expressions import duration_micros, micros
 from clickflow.operators.lateness import with_frontier
 
 
@@ -106,6 +108,27 @@ def batch_max_us(batch: DataFrame, ts: str = "ts") -> int | None:
     return batch.agg(F.max(micros(ts)).alias("m")).collect()[0].m
 
 
+def split_late(
+    stream: DataFrame, work: str, delay, name: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append rows to ``<work>/events``, and those more than ``delay`` behind the latest row before them to ``<work>/late_rows``.
+
+    The rule holds for each row in arrival order. A query that reads ``events`` with a watermark of the same delay
+    never drops one, so every row is in one of the two tables."""
+    frontier = Frontier(stream.sparkSession, f"{work}/state/frontier")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        previous = frontier.before(batch_id)
+        framed = frame_batch(batch, previous)
+        late = F.coalesce(micros("ts") < F.col("frontier_us") - F.lit(duration_micros(delay)), F.lit(False))
+        write_batch_output(keep(framed.where(~late).drop("frontier_us")), f"{work}/events", batch_id)
+        write_batch_output(framed.where(late).drop("frontier_us"), f"{work}/late_rows", batch_id)
+        latest = [us for us in (previous, batch_max_us(batch)) if us is not None]
+        frontier.write(max(latest, default=None), batch_id)
+
+    run_available(stream, split, f"{work}/events_checkpoint", f"{name}_events")
+
+
 def write_batch_output(df: DataFrame, path: str, batch_id: int, route: str | None = None) -> None:
     """Replace this batch's rows of an output table (exactly once under replay).
 
@@ -162,12 +185,25 @@ def read_state(spark: SparkSession, checkpoint: str, variable: str | None = None
     return (reader.option("stateVarName", variable) if variable else reader).load(checkpoint)
 
 
+def run_until_stopped(job: Callable[[], DataFrame], stop: threading.Event, pause_seconds: float = 5.0) -> DataFrame:
+    """Run a streaming job again and again, so that it takes rows as they arrive, until ``stop`` is set.
+
+    The run at hand is finished first. The next start goes on from the job's checkpoint and repeats nothing."""
+    while True:
+        stopping = stop.is_set()
+        result = job()
+        if stopping:
+            return result
+        stop.wait(pause_seconds)
+
+
 def run_available(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "append"
 ) -> None:
     """Process everything the source holds now, batch by batch, then stop."""
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

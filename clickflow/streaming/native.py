@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros
+from clickflow.sources.tables import read_stream_table
+from clickflow.streaming.micro import path_exists, split_late
 
 
 def with_event_time(df: DataFrame, ts: str = "ts", delay="1 second") -> DataFrame:
@@ -83,16 +85,17 @@ def login_events_by_window_stream(
 ) -> DataFrame:
     """Sign-in events released per closed tumbling window, on Spark's watermark.
 
-    Rows later than ``delay`` behind the largest time of earlier micro-batches are dropped
-    by Spark; windows still open when the source is exhausted stay in state until later
+    Rows more than ``delay`` behind the latest row before them are not released but kept in ``<work>/late_rows``;
+    windows still open when the source is exhausted stay in state until later
     rows move the watermark past them.
     """
-    from clickflow.sources.tables import read_stream_table
-
     work = work_dir.rstrip("/")
     logins = read_stream_table(spark, source, "login_log", files_per_batch).select("seq", "user_id", "outcome", "ts")
-    released = release_by_window(logins, "ts", size, delay)
-    append_to_parquet(released, f"{work}/output", f"{work}/checkpoint", "login_events_by_window_stream")
-    return spark.read.schema(
-        "seq long, user_id long, outcome string, ts timestamp, window_end timestamp"
-    ).parquet(f"{work}/output")
+    split_late(logins, work, delay, "login_events_by_window_stream")
+    columns = "seq long, user_id long, outcome string, ts timestamp"
+    if path_exists(spark, f"{work}/events"):
+        events = spark.readStream.schema(f"{columns}, batch_id long").parquet(f"{work}/events").drop("batch_id")
+        append_to_parquet(release_by_window(events, "ts", size, delay), f"{work}/output", f"{work}/checkpoint", "login_events_by_window_stream")
+    if not path_exists(spark, f"{work}/output"):
+        return spark.createDataFrame([], f"{columns}, window_end timestamp")
+    return spark.read.schema(f"{columns}, window_end timestamp").parquet(f"{work}/output")

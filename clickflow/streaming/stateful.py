@@ -27,10 +27,10 @@ resume later from the checkpoint, ``True`` when the source has ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import duration_micros, equals_exactly, from_micros, micros
+from clickflow.functions.expressions import duration_micros, equals_exactly, floor_div, from_micros, micros
 from clickflow.operators.lateness import DROPPED, classify_lateness
 from clickflow.operators.sequences import (
     consecutive_failures,
@@ -39,12 +39,13 @@ from clickflow.operators.sequences import (
     pair_values,
     screen_clicks,
 )
-from clickflow.operators.windows import range_counts, top_n, window_end_range
+from clickflow.operators.windows import top_n, window_end_range
 from clickflow.plans.ads import click_fraud_blacklist
 from clickflow.plans.web import page_requests
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.tables import read_stream_table
 from clickflow.streaming import rules
+from clickflow.streaming.current import CurrentTable
 from clickflow.streaming.keyed import run_rule
 from clickflow.streaming.micro import (
     Frontier,
@@ -55,6 +56,7 @@ from clickflow.streaming.micro import (
     path_exists,
     read_output,
     run_available,
+    split_late,
     write_batch_output,
     write_end_output,
 )
@@ -305,20 +307,11 @@ def order_timeout_stream(
 ) -> DataFrame:
     """Creates matched to the first later pay; events behind the frontier are discarded.
 
-    Events that are not late are kept in ``<work>/events``. A second query waits on them: a create is paid as soon as its
+    Events that are not late are kept in ``<work>/events``, others in ``<work>/late_rows``. A second query waits on them: a create is paid as soon as its
     pay is there, or timed out by a timer. Output rows are routed by ``status`` (paid, timeout)."""
     work = work_dir.rstrip("/")
-    frontier = Frontier(spark, f"{work}/state/frontier")
-
-    def keep_on_time(batch: DataFrame, batch_id: int) -> None:
-        previous = frontier.before(batch_id)
-        framed = frame_batch(batch, previous)
-        on_time = framed.where(F.col("frontier_us").isNull() | (micros("ts") >= F.col("frontier_us")))
-        write_batch_output(order_events(on_time).drop("frontier_us"), f"{work}/events", batch_id)
-        frontier.write(_max(previous, batch_max_us(batch)), batch_id)
-
     orders = read_stream_table(spark, source, "order_log", files_per_batch)
-    run_available(orders, keep_on_time, f"{work}/events_checkpoint", "order_timeout_stream_events")
+    split_late(orders, work, "0 seconds", "order_timeout_stream", order_events)
     if not path_exists(spark, f"{work}/events"):
         return spark.createDataFrame([], _MATCH_SCHEMA)
     events = spark.readStream.schema(_ORDER_COLUMNS + ", __kind int, batch_id long").parquet(f"{work}/events")
@@ -487,6 +480,14 @@ def order_settlement_stream(
 # --- hot pages with revisions ----------------------------------------------------------
 
 
+_RANKED_PAGES = "window_end timestamp, rank int, url string, cnt long"
+
+
+def hot_pages_table(spark: SparkSession, path: str) -> CurrentTable:
+    """The current ranking of every window, in parts of one hour."""
+    return CurrentTable(spark, path, ["window_end"], floor_div(micros("window_end"), duration_micros("1 hour")), _RANKED_PAGES)
+
+
 def hot_pages_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -500,61 +501,53 @@ def hot_pages_stream(
 ) -> DataFrame:
     """Top pages per sliding window, revised as allowed late lines change counts.
 
-    Each batch upserts the ranks of the windows it touched: ``<work>/revisions`` holds
+    ``<work>/pages`` always holds the latest ranks of every window and may be opened by others. ``<work>/revisions`` holds
     every provisional ranking (one partition per batch), ``<work>/quarantine`` the unusable
-    lines and ``<work>/late`` the lines too late for all their windows. Window counts are
-    kept only while a window can still change. Returns the current ranking: for each
-    window, the ranks of its latest revision.
-    """
+    lines and ``<work>/late`` the lines too late for all their windows. Spark's state store keeps the
+    counts of windows that can still change."""
     run = _Run(spark, work_dir)
     size_us, slide_us = duration_micros(size), duration_micros(slide)
-    close_us = duration_micros(delay) + duration_micros(lateness)
-    counts = run.state("counts", "__end long, url string, cnt long")
+    open_us = size_us + duration_micros(delay) + duration_micros(lateness)
+    ranges, table = run.out("ranges"), hot_pages_table(spark, run.out("pages"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def add_ranges(batch: DataFrame, batch_id: int) -> None:
         previous = run.frontier.before(batch_id)
         good, bad = ingest_access_log(batch.select("seq", "line"))
         good = good.persist()
         write_batch_output(bad, run.out("quarantine"), batch_id)
-        classes = classify_lateness(frame_batch(good, previous), size, slide, delay, lateness)
-        pages = page_requests(classes)
+        pages = page_requests(classify_lateness(frame_batch(good, previous), size, slide, delay, lateness))
         write_batch_output(pages.where(F.col("status") == DROPPED).select("seq", "ts", "url"), run.out("late"), batch_id)
         _, last_end = window_end_range(micros("ts"), size_us, slide_us)
-        contrib = range_counts(pages, ["url"], F.col("first_open_end"), last_end, point_col="__end")
-        carried = counts.before(batch_id)
-        if previous is not None:
-            carried = carried.where(F.col("__end") * F.lit(slide_us) + F.lit(close_us) > F.lit(previous))
-        merged = carried.unionByName(contrib).groupBy("__end", "url").agg(F.sum("cnt").alias("cnt"))
-        current = _max(previous, batch_max_us(good))
-        counts.write(merged, batch_id)
-        stored = spark.read.schema(counts.schema).parquet(f"{counts.path}/v={batch_id}")
-        touched = contrib.select("__end").distinct()
-        ranked = top_n(stored.join(touched, "__end", "left_semi"), ["__end"], "url", n)
-        write_batch_output(
-            ranked.select(from_micros(F.col("__end") * F.lit(slide_us)).alias("window_end"),
-                          F.col("rank").cast("int").alias("rank"), "url", "cnt"),
-            run.out("revisions"),
-            batch_id,
-        )
-        run.frontier.write(current, batch_id)
+        open_ends = pages.select("url", F.col("first_open_end").alias("__first"), last_end.alias("__last")).where("__first <= __last")
+        write_batch_output(open_ends.groupBy("url", "__first", "__last").agg(F.count(F.lit(1)).alias("n")), ranges, batch_id)
+        run.frontier.write(_max(previous, batch_max_us(good)), batch_id)
         good.unpersist()
 
-    run_available(read_stream_table(spark, source, "access_log", files_per_batch), handle, run.checkpoint,
-                  "hot_pages_stream")
-    return current_ranking(spark, run.out("revisions"))
-
-
-def current_ranking(spark: SparkSession, revisions: str) -> DataFrame:
-    """The latest revision of every window in a revisions table."""
-    log = spark.read.schema("window_end timestamp, rank int, url string, cnt long, batch_id long").parquet(revisions)
-    latest = Window.partitionBy("window_end")
-    newest = log.withColumn("__newest", F.max("batch_id").over(latest))
-    return newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")
+    def rank(changed: DataFrame, batch_id: int) -> None:
+        """Counts only rise, so the new top pages are among the old ones and those that changed."""
+        changed = changed.persist()
+        known = table.read().join(changed.select("window_end").distinct(), "window_end", "left_semi").drop("rank")
+        counts = changed.unionByName(known).groupBy("window_end", "url").agg(F.max("cnt").alias("cnt"))
+        ranked = top_n(counts, ["window_end"], "url", n).select("window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt")
+        write_batch_output(ranked, run.out("revisions"), batch_id)
+        changed.unpersist()
+        if path_exists(spark, run.out("revisions")):
+            revised = hot_pages_revisions(spark, run.out("revisions")).where(F.col("revision") == batch_id)
+            table.replace(revised.drop("revision"), batch_id)
+
+    run_available(read_stream_table(spark, source, "access_log", files_per_batch), add_ranges, run.checkpoint, "hot_pages_stream")
+    if path_exists(spark, ranges):
+        open_ends = spark.readStream.schema("url string, __first long, __last long, n long, batch_id long").parquet(ranges)
+        ends = F.transform(F.sequence("__first", "__last"), lambda end: from_micros(end * F.lit(slide_us)))
+        windows = open_ends.select("url", "n", F.explode(ends).alias("window_end")).withWatermark("window_end", f"{open_us} microseconds")
+        counts = windows.groupBy("window_end", "url").agg(F.sum("n").alias("cnt"))
+        run_available(counts, rank, f"{run.work}/windows_checkpoint", "hot_pages_stream_windows", "update")
+    return table.read()
 
 
 def hot_pages_revisions(spark: SparkSession, revisions: str) -> DataFrame:
     """Every provisional ranking, with the batch that emitted it as ``revision``."""
-    log = spark.read.schema("window_end timestamp, rank int, url string, cnt long, batch_id long").parquet(revisions)
+    log = spark.read.schema(f"{_RANKED_PAGES}, batch_id long").parquet(revisions)
     return log.withColumnRenamed("batch_id", "revision")
 
 
@@ -638,15 +631,24 @@ def click_screening_stream(
         write_end_output(province_windows(rest, windows.latest(), done_until), run.out("province_counts"), last)
     labels = read_output(spark, run.out("labels"), _LABEL_SCHEMA, last).select(*label_columns)
     blacklist = _blacklist_stream(spark, run.out("labels"), run.work, files_per_batch)
-    if finish:
-        blacklist = click_fraud_blacklist(labels)
+    if finish and last is not None:
+        # Pairs with clicks that only the end settles; if the stream goes on, their totals are replaced again.
+        blacklist.replace(click_fraud_blacklist(labels), -1 - last)
     province = read_output(spark, run.out("province_counts"), "window_end timestamp, province string, cnt long", last)
-    return {"labels": labels, "blacklist": blacklist, "province_counts": province}
+    return {"labels": labels, "blacklist": blacklist.read(), "province_counts": province}
 
 
-def _blacklist_stream(spark: SparkSession, labels_path: str, work: str, files_per_batch: int) -> DataFrame:
-    """Upsert per-pair totals of the label table; returns the current blacklist."""
-    out = f"{work}/blacklist"
+def blacklist_table(spark: SparkSession, path: str, parts: int = 64) -> CurrentTable:
+    """Totals of every user and ad with a flagged click."""
+    schema = "user_id long, ad_id long, n_clicks long, n_flagged long, first_flag_ts timestamp, last_flag_ts timestamp"
+    return CurrentTable(spark, path, ["user_id", "ad_id"], F.pmod(F.xxhash64("user_id", "ad_id"), F.lit(parts)), schema)
+
+
+def _blacklist_stream(spark: SparkSession, labels_path: str, work: str, files_per_batch: int) -> CurrentTable:
+    """Upsert per-pair totals of the label table in ``<work>/blacklist``, which others may open."""
+    table = blacklist_table(spark, f"{work}/blacklist")
+    if not path_exists(spark, labels_path):  # no label is final yet
+        return table
     labels = spark.readStream.schema(_LABEL_SCHEMA + ", batch_id long").option(
         "maxFilesPerTrigger", str(max(1, files_per_batch))
     ).parquet(labels_path)
@@ -657,32 +659,19 @@ def _blacklist_stream(spark: SparkSession, labels_path: str, work: str, files_pe
         F.min(F.when(flagged, F.col("ts"))).alias("first_flag_ts"),
         F.max(F.when(flagged, F.col("ts"))).alias("last_flag_ts"),
     )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        write_batch_output(changed.where(F.col("n_flagged") > 0), out, batch_id)
-
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{work}/blacklist_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    run_available(
+        totals, lambda changed, batch_id: table.replace(changed.where("n_flagged > 0"), batch_id), f"{work}/blacklist_checkpoint",
+        "click_fraud_blacklist", "update",
     )
-    query.awaitTermination()
-    schema = "user_id long, ad_id long, n_clicks long, n_flagged long, first_flag_ts timestamp, last_flag_ts timestamp"
-    if not path_exists(spark, out):  # no label is final yet
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema + ", batch_id long").parquet(out)
-    newest = log.withColumn("__newest", F.max("batch_id").over(Window.partitionBy("user_id", "ad_id")))
-    return newest.where(F.col("batch_id") == F.col("__newest")).drop("batch_id", "__newest")
+    return table
 
 
 __all__ = [
     "LateRowError",
     "click_screening_stream",
-    "current_ranking",
     "hot_pages_revisions",
     "hot_pages_stream",
+    "hot_pages_table",
     "login_burst_alerts_stream",
     "login_fail_alerts_stream",
     "login_pattern_alerts_stream",

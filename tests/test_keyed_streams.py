@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.plans import logins, orders
+from clickflow.operators.sequences import failure_bursts, screen_clicks
+from clickflow.plans import ads, logins, orders, web
+from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.tables import SCHEMAS
-from clickflow.streaming import jobs, keyed, rules, stateful
+from clickflow.streaming import jobs, keyed, native, rules, stateful
+from clickflow.streaming.micro import run_until_stopped
 
 from conftest import assert_same_rows, spark_rows
 
@@ -61,6 +65,70 @@ def test_rows_behind_the_watermark_are_set_aside(spark, tmp_path):
     assert [r.seq for r in keyed.late_rows(spark, work, rules.BURST_ROWS).collect()] == [3]
 
 
+def test_every_sign_in_is_released_or_late(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    rows = sign_ins(7, 200)
+    for part in (rows[:120], rows[120:], [(1000, 0, None, None, at(90_000))]):  # the last row closes all windows
+        add(spark, part, "login_log", source)
+        found = native.login_events_by_window_stream(spark, source, work, delay="5 seconds")
+    late, latest = set(), None
+    for seq, *_, ts in rows:
+        if latest and ts < latest - dt.timedelta(seconds=5):
+            late.add(seq)
+        latest = max(ts, latest or ts)
+    assert late and {r.seq for r in spark.read.parquet(f"{work}/late_rows").collect()} == late
+    released = [r.seq for r in found.where("seq < 1000").collect()]
+    assert sorted(released) == [row[0] for row in rows if row[0] not in late]
+
+
+def test_a_job_takes_rows_while_it_runs_and_repeats_none_after_a_stop(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    rows = sign_ins(3, 150)
+    expected = spark_rows(logins.login_burst_alerts(spark.createDataFrame(rows, SCHEMAS["login_log"])))
+    parts = [rows[:40], rows[40:80], rows[80:]]
+    add(spark, parts.pop(0), "login_log", source)
+    for last_part in (1, 0):  # two starts; each is stopped when all its rows are there
+        stop = threading.Event()
+
+        def job():
+            found = stateful.login_burst_alerts_stream(spark, source, work, max_delay="30 seconds", finish=stop.is_set())
+            if len(parts) > last_part:
+                add(spark, parts.pop(0), "login_log", source)
+            else:
+                stop.set()
+            return found
+
+        found = run_until_stopped(job, stop, 0.1)
+    assert_same_rows(spark_rows(found), expected)
+
+
+def test_others_can_open_the_current_tables(spark, tmp_path):
+    start = int(ORIGIN.timestamp())
+    lines = [(seq, f"192.0.2.1 - - {dt.datetime.fromtimestamp(start + t, dt.timezone.utc):%d/%m/%Y:%H:%M:%S} +0000 GET /{url}") for seq, (t, url) in enumerate([(0, "a"), (3, "b"), (4, "b"), (20, "a"), (2, "a"), (5000, "c"), (5001, "c")])]
+    source, work = str(tmp_path / "pages"), str(tmp_path / "pages_work")
+    kept = None
+    for part in (lines[:3], lines[3:5], lines[5:]):
+        add(spark, part, "access_log", source)
+        stateful.hot_pages_stream(spark, source, work)
+        table = spark.read.parquet(f"{work}/pages")
+        assert table.count() == table.select("window_end", "rank").distinct().count()
+        if part == lines[5:]:  # windows without new lines stay as they are
+            assert {p.name for p in (tmp_path / "pages_work" / "pages").glob("part=*/*.parquet")} > kept
+        kept = {p.name for p in (tmp_path / "pages_work" / "pages").glob("part=*/*.parquet")}
+    good, _ = ingest_access_log(spark.createDataFrame(lines, SCHEMAS["access_log"]))
+    assert_same_rows(spark_rows(table.select("window_end", "rank", "url", "cnt")), spark_rows(web.hot_pages(good)))
+
+    clicks = [(seq, user, 5, "north", "city", at(seq // 8 + 20 * (seq // 40))) for seq in range(160) for user in (seq % 2,)]
+    source, work = str(tmp_path / "clicks"), str(tmp_path / "clicks_work")
+    for part in (clicks[:70], clicks[70:]):
+        add(spark, part, "ad_click_log", source)
+        stateful.click_screening_stream(spark, source, work, max_delay="10 seconds", finish=True)
+    table = spark.read.parquet(f"{work}/blacklist").drop("part")
+    expected = ads.click_fraud_blacklist(screen_clicks(spark.createDataFrame(clicks, SCHEMAS["ad_click_log"])))
+    assert_same_rows(spark_rows(table), spark_rows(expected.select(table.columns)))
+    assert table.count() == 2
+
+
 @pytest.mark.parametrize("cuts", [[200], [50, 120, 390]])
 def test_order_timeouts_fire_from_timers(spark, tmp_path, cuts):
     rng, t, rows = random.Random(2), 0, []
@@ -133,3 +201,13 @@ def test_window_streams_equal_a_loop(spark, tmp_path):
         add(spark, rows[low : low + 250 if low == 0 else None], "behavior_log", source)
         found = jobs.page_view_traffic_stream(spark, source, work, finish=low > 0)
     assert {r.window_start: r.cnt for r in found.select(F.col("window_start").cast("timestamp_ntz"), "cnt").collect()} == dict(expected)
+
+
+def test_bursts_of_a_very_busy_user(spark):
+    rng = random.Random(8)
+    events = [(ORIGIN_US + k * 6000, k, rng.random() < 0.999, 1) for k in range(100_000)]  # ten minutes
+    table = spark.createDataFrame([(user, seq, "fail" if fail else "success", t) for t, seq, fail, user in events], "user_id long, seq long, outcome string, t long")
+    found = failure_bursts(table.withColumn("ts", F.timestamp_micros("t"))).select("user_id", F.unix_micros("first_ts"), F.unix_micros("last_ts"), "n_failures")
+    expected, _, _ = rules.burst_rule(2_000_000, 2)(events, 1 << 62)
+    assert len(expected) > 100
+    assert sorted(map(tuple, found.collect())) == expected
