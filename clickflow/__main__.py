@@ -28,6 +28,7 @@ def _stream_jobs():
         "page_view_traffic_stream": jobs.page_view_traffic_stream,
         "marketing_by_channel_stream": jobs.marketing_by_channel_stream,
         "late_access_rows_stream": jobs.late_access_rows_stream,
+        "access_files_stream": jobs.access_files_stream,
         "feed_ingest_stream": jobs.feed_ingest_stream,
         "paired_totals_stream": stateful.paired_totals_stream,
         "login_pattern_alerts_stream": stateful.login_pattern_alerts_stream,

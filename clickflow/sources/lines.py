@@ -19,20 +19,30 @@ from pyspark.sql import functions as F
 FILE_SHIFT = 40
 
 
-def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """``(line_id, line)`` for every line of the text files at ``path``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, line)`` for every line of the text files at ``path``."""
+    return number_lines(_raw_lines(spark, path))
 
-    With ``streaming=True`` the result is a stream of ``(file, block, __mono, line)``; a
-    micro-batch handler numbers its lines with ``number_lines``.
-    """
-    reader = spark.readStream if streaming else spark.read
-    raw = reader.text(path).select(
+
+def _raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.text(paths).select(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("__mono"),
         F.col("value").alias("line"),
     )
-    return raw if streaming else number_lines(raw)
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream with the ``path`` of each file that turns up in ``folder``; their contents are not read."""
+    listed = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    return listed.option("maxFilesPerTrigger", str(files_per_batch)).load(folder).select("path")
+
+
+def read_arrived(files: DataFrame) -> DataFrame:
+    """``(file_no, line_no, line)`` of the files in a micro-batch of ``arriving_files``, which is as long as that stream allows."""
+    paths = [row.path for row in files.collect()]
+    return place_lines(_raw_lines(files.sparkSession, paths))
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -49,6 +59,19 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.select(line_id.alias("line_id"), "line")
 
 
+def place_lines(raw: DataFrame, number: str = r"(\d+)\D*$") -> DataFrame:
+    """Turn ``(file, block, __mono, line)`` rows into ``(file_no, line_no, line)``; lines count from 1 in each file.
+
+    ``file_no`` is the number in the file's name that ``number`` finds. Places depend on the files alone, so they are the same
+    whenever and in whatever company a file is read."""
+    splits = raw.groupBy("file", "block").agg(F.min("__mono").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
+    line_no = F.col("__before") + F.col("__mono") - F.col("__first") + 1
+    file_no = F.regexp_extract("file", number, 1).cast("int")
+    return raw.join(splits, ["file", "block"]).select(file_no.alias("file_no"), line_no.alias("line_no"), "line")
+
+
 def read_feed_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """``(line_id, feed, line)`` rows of one feed's text files, ready for ingestion."""
     return read_lines(spark, path).withColumn("feed", F.lit(feed)).select("line_id", "feed", "line")

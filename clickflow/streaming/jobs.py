@@ -26,8 +26,9 @@ from clickflow.operators.lateness import DROPPED, classify_lateness
 from clickflow.operators.windows import top_n
 from clickflow.plans.marketing import drop_behaviors
 from clickflow.plans.web import page_requests
-from clickflow.sources.access_log import usable_requests
+from clickflow.sources.access_log import ingest_access_log, usable_requests
 from clickflow.sources.feeds import FEEDS, feed_reasons, ingest_feed
+from clickflow.sources.lines import arriving_files, read_arrived
 from clickflow.sources.tables import read_stream_table
 from clickflow.sources.topic import first_deliveries, ingest_records
 from clickflow.streaming.micro import (
@@ -209,6 +210,23 @@ def late_access_rows_stream(spark: SparkSession, source: str | DataFrame, work_d
     return read_output(spark, output, "seq long, ts timestamp, url string")
 
 
+def access_files_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Requests from web-server logs that turn up as text files in ``source``, each with its place: ``file_no, line_no``.
+
+    Files carry their number in their name. Unusable lines go to ``<work>/quarantine`` with their place."""
+    work = work_dir.rstrip("/")
+    place = (F.col("seq.file_no").alias("file_no"), F.col("seq.line_no").alias("line_no"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good, bad = ingest_access_log(read_arrived(batch).select(F.struct("file_no", "line_no").alias("seq"), "line"))
+        write_batch_output(good.select(*place, "ip", "ts", "tz_offset", "method", "url"), f"{work}/output", batch_id)
+        write_batch_output(bad.select(*place, "line", "reason"), f"{work}/quarantine", batch_id)
+
+    run_available(arriving_files(spark, source, files_per_batch), handle, f"{work}/checkpoint", "access_files_stream")
+    columns = "file_no int, line_no long, ip string, ts timestamp, tz_offset string, method string, url string"
+    return read_output(spark, f"{work}/output", columns)
+
+
 def feed_ingest_stream(spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Route arriving feed lines to six typed tables and one quarantine; returns counts."""
     work = work_dir.rstrip("/")

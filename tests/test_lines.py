@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickflow.sources.feeds import ingest_feed
 from clickflow.sources.lines import read_feed_files, read_lines
+from clickflow.streaming.jobs import access_files_stream
 
 
 def test_line_ids_follow_file_order(spark):
@@ -41,3 +42,25 @@ def test_rows_round_trip_through_raw_lines(spark):
     assert back == sorted(r[1:] for r in rows)
     ids = [r.seq for r in good.orderBy("seq").collect()]
     assert ids == sorted(set(ids))
+
+
+def test_places_are_the_same_however_files_are_split_and_batched(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    places = {}
+    for number in (1, 2, 10):
+        lines = [f"192.0.2.{number} - - 06/04/2026:12:00:{k % 60:02} +0000 GET /{number}/{k}" if k % 7 else "" for k in range(300)]
+        (source / f"access-{number}.log").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        places |= {(number, k + 1): f"/{number}/{k}" for k in range(300) if k % 7}
+        if number == 2:
+            access_files_stream(spark, str(source), str(tmp_path / "work"))
+    found = access_files_stream(spark, str(source), str(tmp_path / "work"))
+    assert {(r.file_no, r.line_no): r.url for r in found.collect()} == places
+    bad = spark.read.parquet(str(tmp_path / "work" / "quarantine")).select("file_no", "line_no").collect()
+    assert sorted(map(tuple, bad)) == [(number, k + 1) for number in (1, 2, 10) for k in range(0, 300, 7)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # several splits a file
+    try:
+        assert found.count() == access_files_stream(spark, str(source), str(tmp_path / "again"), 3).join(found, ["file_no", "line_no", "url"]).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
