@@ -79,7 +79,7 @@ def _order(row: tuple) -> tuple:
 
 
 @contextmanager
-def _timer_store(spark: SparkSession):
+def timer_store(spark: SparkSession):
     """Timers need the RocksDB state store; other queries of the session keep theirs."""
     before = spark.conf.get(_STORE)
     spark.conf.set(_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -125,7 +125,7 @@ def run_rule(
         finally:
             batch.unpersist()
 
-    with _timer_store(spark):
+    with timer_store(spark):
         run_available(decided, emit, checkpoint, name)
         last = last_batch(spark, checkpoint)
         if finish and last is not None:

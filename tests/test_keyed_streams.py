@@ -14,7 +14,7 @@ from clickflow.operators.sequences import failure_bursts, screen_clicks
 from clickflow.plans import ads, logins, orders, web
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.tables import SCHEMAS
-from clickflow.streaming import jobs, keyed, native, rules, stateful
+from clickflow.streaming import jobs, keyed, live, native, rules, stateful
 from clickflow.streaming.micro import run_until_stopped
 
 from conftest import assert_same_rows, spark_rows
@@ -211,3 +211,18 @@ def test_bursts_of_a_very_busy_user(spark):
     expected, _, _ = rules.burst_rule(2_000_000, 2)(events, 1 << 62)
     assert len(expected) > 100
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_lone_value_expires_while_the_sources_are_silent(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    rows = [(1, "left", "a", 1, at(0)), (2, "right", "a", 2, at(900)), (3, "left", "b", 5, at(1)), (4, "left", "b", 6, at(1)), (5, "right", "c", 7, at(2))]
+    add(spark, rows, "keyed_values", source)
+
+    def told(n):
+        return lambda results: results.count() >= n
+
+    first = live.paired_totals_live(spark, source, work, told(2), timeout="1 hour")
+    assert sorted((r.key, r.first_seq, r.second_seq, r.value_sum, r.status) for r in first.collect()) == [("a", 1, 2, 3, "matched"), ("b", 3, None, 5, "replaced")]
+    add(spark, [(6, "right", "d", 8, at(3))], "keyed_values", source)
+    second = live.paired_totals_live(spark, source, work, told(3), timeout="2 seconds")  # nothing else arrives
+    assert [(r.key, r.value_sum) for r in second.where("status = 'expired'").collect()] == [("d", 8)]
