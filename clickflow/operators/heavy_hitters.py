@@ -1,19 +1,8 @@
-"""Approximate top-k per sliding window with bounded memory (Misra-Gries summaries).
+"""Approximate top-k per sliding window with bounded memory, on Spark's mergeable frequent-item sketches.
 
 Exact rankings keep one counter per (window, key), which grows with the number of
-distinct keys. Here every stage keeps at most ``capacity`` counters per pane or window:
-
-1. Each input partition folds its rows into one Misra-Gries summary per pane (a
-   tumbling slice of ``slide``) with ``mapInPandas``; Arrow batches are counted with
-   pandas and the summary is cut back to ``capacity`` counters after every batch.
-2. Summaries of a pane from all partitions are added up and cut back (one shuffle of at
-   most ``capacity`` rows per pane and partition).
-3. Each pane summary is added to the ``size / slide`` windows that contain the pane and
-   cut back once more per window.
-
-Misra-Gries summaries are mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012):
-every reported count ``c'`` satisfies ``c - N / (capacity + 1) <= c' <= c`` for a window
-of ``N`` rows. With ``capacity = ceil(1 / epsilon)`` the error is under ``epsilon * N``.
+distinct keys. Here each pane (a tumbling slice of ``slide``) gets one sketch with a bounded number of counters. The
+sketches can be stored and merged in any order: a window's sketch is that of its panes together.
 """
 
 from __future__ import annotations
@@ -22,90 +11,40 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickflow.functions.expressions import duration_micros, floor_div, from_micros, micros
 
+#: A sketch with ``m`` counters is off by at most this number over ``m``, as a share of its rows.
+_ERROR_COUNTERS = 3.5
 
-def _partition_summaries(key: str, key_type: T.DataType, capacity: int):
-    schema = T.StructType(
-        [T.StructField("pane", T.LongType()), T.StructField(key, key_type), T.StructField("cnt", T.LongType())]
-    )
-
-    # Defined here, not at module level, so the task closure carries it and the workers
-    # need nothing beyond pandas.
-    def _cut(counts, capacity):
-        """Misra-Gries reduction: keep the ``capacity`` largest, less the next largest count."""
-        if len(counts) <= capacity:
-            return counts
-        top = counts.sort_index().sort_values(ascending=False, kind="stable")
-        threshold = top.iloc[capacity]
-        return (top.iloc[:capacity] - threshold).clip(lower=0)
-
-    def summarize(batches):
-        import pandas as pd
 
-        summaries = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            grouped = batch.groupby(["pane", key], dropna=False).size()
-            for pane, counts in grouped.groupby(level=0):
-                counts = counts.droplevel(0).astype("int64")
-                merged = counts if pane not in summaries else summaries[pane].add(counts, fill_value=0)
-                summaries[pane] = _cut(merged, capacity)
-        for pane, counts in summaries.items():
-            yield pd.DataFrame({"pane": pane, key: counts.index, "cnt": counts.values.astype("int64")})
+def pane_sketches(df: DataFrame, key: str, ts: str, slide, epsilon: float = 0.001) -> DataFrame:
+    """``pane, sketch``: the most frequent keys of every slice of time, in a form that can be stored and merged later."""
+    counters = F.lit(math.ceil(_ERROR_COUNTERS / epsilon))
+    pane = floor_div(micros(ts), duration_micros(slide)).alias("pane")
+    return df.groupBy(pane).agg(F.call_function("approx_top_k_accumulate", F.col(key), counters).alias("sketch"))
 
-    return summarize, schema
 
-
-def _cut_per_group(df: DataFrame, group: list[str], key: str, capacity: int) -> DataFrame:
-    """Add up counters per group and key, then apply the Misra-Gries reduction per group.
-
-    Keys whose counter drops to zero stay (up to ``capacity`` per group) as candidates, so a
-    window with at least ``k`` distinct keys always reports ``k`` of them.
-    """
-    summed = df.groupBy(*group, key).agg(F.sum("cnt").alias("cnt"))
-    order = Window.partitionBy(*group).orderBy(F.col("cnt").desc(), F.col(key))
-    ranked = summed.withColumn("__r", F.row_number().over(order))
-    threshold = ranked.where(F.col("__r") == capacity + 1).select(*group, F.col("cnt").alias("__t"))
-    joined = ranked.where(F.col("__r") <= capacity).join(threshold, group, "left")
-    less = F.greatest(F.col("cnt") - F.coalesce(F.col("__t"), F.lit(0)), F.lit(0)).cast("long")
-    return joined.select(*group, key, less.alias("cnt"))
+def top_k_of_sketches(sketches: DataFrame, key: str, size, slide, k: int) -> DataFrame:
+    """Top ``k`` keys of every sliding window from the sketches of its panes: ``window_end, rank, key, cnt``."""
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    if size_us % slide_us:
+        raise ValueError("the slide must divide the window size")
+    ends = F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(size_us // slide_us))).alias("__end")
+    merged = sketches.select(ends, "sketch").groupBy("__end").agg(F.call_function("approx_top_k_combine", "sketch").alias("sketch"))
+    found = merged.select("__end", F.explode(F.call_function("approx_top_k_estimate", "sketch", F.lit(k))).alias("f"))
+    order = Window.partitionBy("__end").orderBy(F.desc("f.count"), "f.item")
+    return found.select(
+        from_micros(F.col("__end") * F.lit(slide_us)).alias("window_end"),
+        F.row_number().over(order).cast("int").alias("rank"),
+        F.col("f.item").alias(key),
+        F.col("f.count").alias("cnt"),
+    )
 
 
-def approx_top_k(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    size,
-    slide,
-    k: int,
-    epsilon: float = 0.001,
-) -> DataFrame:
+def approx_top_k(df: DataFrame, key: str, ts: str, size, slide, k: int, epsilon: float = 0.001) -> DataFrame:
     """Approximate top ``k`` keys per sliding window: ``window_end, rank, key, cnt``.
 
-    Counts are lower bounds within ``epsilon * N`` of the truth (``N`` rows in the window);
-    ranks follow reported counts, ties to the smaller key.
+    Counts are within ``epsilon * N`` of the truth (``N`` rows in the window); ranks follow reported counts, ties to the smaller key.
     """
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
-    if size_us % slide_us:
-        raise ValueError("the slide must divide the window size")
-    capacity = max(k, math.ceil(1 / epsilon))
-    key_type = df.schema[key].dataType
-    rows = df.select(floor_div(micros(ts), slide_us).alias("pane"), key)
-    summarize, schema = _partition_summaries(key, key_type, capacity)
-    local = rows.mapInPandas(summarize, schema)
-    panes = _cut_per_group(local, ["pane"], key, capacity)
-    per_window = size_us // slide_us
-    ends = panes.select(
-        F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + F.lit(per_window))).alias("__end"), key, "cnt"
-    )
-    windows = _cut_per_group(ends, ["__end"], key, capacity)
-    order = Window.partitionBy("__end").orderBy(F.col("cnt").desc(), F.col(key))
-    ranked = windows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(
-        from_micros(F.col("__end") * F.lit(slide_us)).alias("window_end"), F.col("rank").cast("int").alias("rank"),
-        key, "cnt",
-    )
+    return top_k_of_sketches(pane_sketches(df, key, ts, slide, epsilon), key, size, slide, k)
