@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import utc_day
+from clickflow.functions.expressions import duration_micros, floor_div, from_micros, micros, utc_day
 from clickflow.operators.heavy_hitters import approx_top_k
 from clickflow.operators.windows import sliding_count, top_n, tumbling_count
 from clickflow.sources.tables import read_table
@@ -124,6 +124,32 @@ def hot_items_by_category_query(spark: SparkSession, tables_dir: str) -> DataFra
     return hot_items_by_category(read_table(spark, tables_dir, "behavior_log"))
 
 
+def traffic_alarms(behavior: DataFrame, size="10 minutes", tolerance: float = 3.0) -> DataFrame:
+    """Views per window against the mean of the same time on the two days before: ``drop``, ``spike`` or ``normal``.
+
+    A difference of up to ``tolerance`` standard deviations of a Poisson count is normal. Windows without views are judged too, if any were
+    expected. Judging begins two days after the first view."""
+    size_us = duration_micros(size)
+    day = duration_micros("1 day") // size_us
+    counts = only_views(behavior).groupBy(floor_div(micros("ts"), size_us).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    uses = F.array(
+        F.struct(F.col("at").alias("window"), F.col("n").alias("cnt"), none.alias("before")),
+        *(F.struct((F.col("at") + k * day).alias("window"), none.alias("cnt"), F.col("n").alias("before")) for k in (1, 2)),
+    )
+    first, last = counts.agg(F.min("at")).scalar(), counts.agg(F.max("at")).scalar()
+    judged = counts.select(F.inline(uses)).groupBy("window").agg(F.sum("cnt").alias("cnt"), (F.sum("before") / 2).alias("expected"))
+    off = F.col("cnt") - F.col("expected")
+    status = F.when(off * off <= tolerance**2 * F.col("expected"), "normal").when(off < 0, "drop").otherwise("spike")
+    return judged.where((F.col("window") >= first + 2 * day) & (F.col("window") <= last)).select(
+        from_micros(F.col("window") * F.lit(size_us)).alias("window_start"), "cnt", "expected", status.alias("status")
+    )
+
+
+def traffic_alarms_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic_alarms(read_table(spark, tables_dir, "behavior_log"))
+
+
 def page_view_traffic_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_view_traffic(read_table(spark, tables_dir, "behavior_log"))
 
@@ -228,3 +254,17 @@ SELECT day, category_id, viewers, buyers,
        CASE WHEN viewers > 0 THEN CAST(buyers AS DOUBLE) / viewers END AS conversion
 FROM c
 """
+
+TRAFFIC_ALARMS_SQL = """
+WITH counts AS (
+  SELECT floor(epoch_us(ts) / 600000000)::BIGINT AS w, count(*) AS n FROM behavior_log WHERE behavior = 'pv' GROUP BY w
+), windows AS (
+  SELECT unnest(range((SELECT min(w) + 288 FROM counts), (SELECT max(w) + 1 FROM counts))) AS w
+), judged AS (
+  SELECT w, coalesce(a.n, 0) AS cnt, (coalesce(b.n, 0) + coalesce(c.n, 0)) / 2 AS expected
+  FROM windows LEFT JOIN counts a USING (w) LEFT JOIN counts b ON b.w = windows.w - 144 LEFT JOIN counts c ON c.w = windows.w - 288
+)
+SELECT make_timestamptz(w * 600000000) AS window_start, cnt, expected,
+  CASE WHEN (cnt - expected) * (cnt - expected) <= 9 * expected THEN 'normal' WHEN cnt < expected THEN 'drop' ELSE 'spike' END AS status
+FROM judged WHERE cnt > 0 OR expected > 0
+"""

@@ -94,6 +94,10 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "next_viewed_items": _simple(visitors.next_viewed_items_query),
     "cart_abandonment": _simple(visitors.cart_abandonment_query),
     "unique_visitors": _simple(visitors.unique_visitors_query),
+    "landing_pages": _simple(visitors.landing_pages_query),
+    "visitor_retention": _simple(visitors.visitor_retention_query),
+    "traffic_alarms": _simple(behavior.traffic_alarms_query),
+    "attacking_addresses": _simple(logins.attacking_addresses_query),
     "approx_hot_pages": _simple(web.approx_hot_pages_query),
     "hot_pages": run_hot_pages,
     "url_view_counts": _simple(web.url_view_counts_query),

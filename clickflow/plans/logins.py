@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import duration_micros, equals_exactly, floor_div, from_micros, micros
+from clickflow.functions.expressions import duration_micros, equals_exactly, floor_div, from_micros, micros, utc_day
 from clickflow.operators.scan import BUCKET, RECENT, with_recent
 from clickflow.operators.sequences import consecutive_failures, failure_bursts
 from clickflow.sources.tables import read_table
@@ -66,6 +66,25 @@ def login_events_by_window(logins: DataFrame, size="5 seconds") -> DataFrame:
     return logins.select("seq", "user_id", "outcome", "ts", end.alias("window_end"))
 
 
+def attacking_addresses(logins: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` addresses per day whose failed sign-ins hit the most accounts, and how many of these they then got into."""
+    fail, at = equals_exactly("outcome", "fail"), F.struct("ts", "seq")
+    known = logins.where(F.col("ip").isNotNull() & F.col("outcome").isin("fail", "success"))
+    accounts = known.groupBy(utc_day("ts").alias("day"), "ip", "user_id").agg(
+        F.count(F.when(fail, 1)).alias("n"), F.min(F.when(fail, at)).alias("failed"), F.max(F.when(~fail, at)).alias("entered")
+    )
+    addresses = accounts.where("n > 0").groupBy("day", "ip").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_failures"), F.count(F.when(F.col("entered") > F.col("failed"), 1)).alias("n_entered")
+    )
+    order = Window.partitionBy("day").orderBy(F.desc("n_users"), F.desc("n_failures"), "ip")
+    ranked = addresses.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("day", "rank", "ip", "n_users", "n_failures", "n_entered")
+
+
+def attacking_addresses_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attacking_addresses(read_table(spark, tables_dir, "login_log"))
+
+
 def login_fail_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_fail_alerts(read_table(spark, tables_dir, "login_log"))
 
@@ -155,3 +174,17 @@ WITH RECURSIVE o AS (
 SELECT user_id, make_timestamptz(first_us) AS first_ts, make_timestamptz(last_us) AS last_ts, CAST(n AS BIGINT) AS n_failures
 FROM closed WHERE n >= 2
 """
+
+ATTACKING_ADDRESSES_SQL = """
+WITH accounts AS (
+  SELECT CAST(ts AS DATE) AS day, ip, user_id, count(*) FILTER (outcome = 'fail') AS n,
+         min((epoch_us(ts), seq)) FILTER (outcome = 'fail') AS failed, max((epoch_us(ts), seq)) FILTER (outcome = 'success') AS entered
+  FROM login_log WHERE ip IS NOT NULL AND outcome IN ('fail', 'success') GROUP BY ALL
+), addresses AS (
+  SELECT day, ip, count(*) AS n_users, CAST(sum(n) AS BIGINT) AS n_failures, count(*) FILTER (entered > failed) AS n_entered
+  FROM accounts WHERE n > 0 GROUP BY day, ip
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_users DESC, n_failures DESC, ip) AS rank FROM addresses
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, ip, n_users, n_failures, n_entered FROM ranked WHERE rank <= 10
+"""

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import duration_micros, floor_div, from_micros, micros
+from clickflow.functions.expressions import duration_micros, floor_div, from_micros, micros, utc_day
 from clickflow.operators.scan import BUCKET, RECENT, Running, keyed_scan, with_recent
 from clickflow.operators.windows import top_n
 from clickflow.plans.behavior import only_views
+from clickflow.plans.web import INGEST_ACCESS_LOG_SQL, page_requests
+from clickflow.sources.access_log import usable_requests
 from clickflow.sources.tables import read_table
 
 
-def user_sessions(behavior: DataFrame, idle="30 minutes", bucket="6 hours") -> DataFrame:
-    """One row per visit of a user; a visit ends when more than ``idle`` passes without activity."""
+def _with_visit(rows: DataFrame, key: str, idle, first: Column, bucket="6 hours") -> DataFrame:
+    """Add ``__visit``, the value of ``first`` in the row that begins each visit; it must rise with ``ts``.
+
+    A visit of a ``key`` ends when more than ``idle`` passes without a row."""
     idle_us = duration_micros(idle)
-    recent = with_recent(behavior.select("seq", "user_id", "item_id", "behavior", "ts"), idle, bucket)
-    previous = F.lag(micros("ts")).over(Window.partitionBy("user_id", BUCKET).orderBy("ts", "seq"))
+    recent = with_recent(rows, idle, bucket)
+    previous = F.lag(micros("ts")).over(Window.partitionBy(key, BUCKET).orderBy("ts", "seq"))
     starts = previous.isNull() | (micros("ts") - previous > F.lit(idle_us))
-    rows = recent.withColumn("__starts", starts).where(~F.col(RECENT)).drop(BUCKET, RECENT)
-    visits = keyed_scan(
-        rows,
-        ["user_id"],
+    return keyed_scan(
+        recent.withColumn("__starts", starts).where(~F.col(RECENT)).drop(BUCKET, RECENT),
+        [key],
         order=[F.col("ts"), F.col("seq")],
         bucket=floor_div(micros("ts"), duration_micros(bucket)),
-        running=[Running("session_start", "max", F.when(F.col("__starts"), F.col("ts")))],
+        running=[Running("__visit", "max", F.when(F.col("__starts"), first))],
     )
-    return visits.groupBy("user_id", "session_start").agg(
+
+
+def user_sessions(behavior: DataFrame, idle="30 minutes", bucket="6 hours") -> DataFrame:
+    """One row per visit of a user; a visit ends when more than ``idle`` passes without activity."""
+    rows = behavior.select("seq", "user_id", "item_id", "behavior", "ts")
+    visits = _with_visit(rows, "user_id", idle, F.col("ts"), bucket)
+    return visits.groupBy("user_id", F.col("__visit").alias("session_start")).agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("item_id").alias("n_items"),
@@ -35,6 +44,26 @@ def user_sessions(behavior: DataFrame, idle="30 minutes", bucket="6 hours") -> D
     )
 
 
+def landing_pages(requests: DataFrame, idle="30 minutes") -> DataFrame:
+    """Where visits to the website begin: visits per day and first page, how many end there, and their mean length.
+
+    A visitor is an address. Only page requests count; a visit ends when more than ``idle`` passes without one."""
+    pages = page_requests(requests).select("seq", "ip", "url", "ts")
+    visits = _with_visit(pages, "ip", idle, F.struct("ts", "seq", "url")).groupBy("ip", "__visit").agg(F.count(F.lit(1)).alias("n"))
+    return visits.groupBy(utc_day(F.col("__visit.ts")).alias("day"), F.col("__visit.url").alias("url")).agg(
+        F.count(F.lit(1)).alias("n_visits"), F.count(F.when(F.col("n") == 1, 1)).alias("n_bounces"), F.avg("n").alias("avg_requests")
+    )
+
+
+def visitor_retention(behavior: DataFrame) -> DataFrame:
+    """Of the visitors first seen on ``cohort_day``, how many view items again ``days_later``."""
+    days = only_views(behavior).select("user_id", utc_day("ts").alias("day")).distinct()
+    days = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = days.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(F.count(F.lit(1)).alias("n_visitors"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("n_visitors"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("share", F.col("n_visitors") / cohort)
+
+
 def next_viewed_items(behavior: DataFrame, n: int = 3, within="30 minutes", bucket="6 hours") -> DataFrame:
     """The ``n`` items that users most often view right after each item, at most ``within`` later."""
     views = with_recent(only_views(behavior).select("seq", "user_id", "item_id", "ts"), within, bucket)
@@ -95,6 +124,14 @@ def unique_visitors(behavior: DataFrame, size="1 hour") -> DataFrame:
     )
 
 
+def landing_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_pages(usable_requests(read_table(spark, tables_dir, "access_log")))
+
+
+def visitor_retention_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitor_retention(read_table(spark, tables_dir, "behavior_log"))
+
+
 def user_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_sessions(read_table(spark, tables_dir, "behavior_log"))
 
@@ -165,3 +202,24 @@ SELECT make_timestamptz((v.w + 1) * 3600000000) AS window_end, count(DISTINCT v.
        count(DISTINCT f.user_id) AS n_new
 FROM views v LEFT JOIN firsts f ON f.user_id = v.user_id AND f.w = v.w GROUP BY v.w
 """
+
+LANDING_PAGES_SQL = f"""
+WITH requests AS ({INGEST_ACCESS_LOG_SQL}), pages AS (
+  SELECT *, ts - lag(ts) OVER w > INTERVAL 30 MINUTES OR lag(ts) OVER w IS NULL AS starts FROM requests WHERE method = 'GET'
+    AND NOT (suffix(url, '.css') OR suffix(url, '.js') OR suffix(url, '.png') OR suffix(url, '.ico'))
+  WINDOW w AS (PARTITION BY ip ORDER BY ts, seq)
+), numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY ip ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS visit FROM pages
+), visits AS (
+  SELECT CAST(min(ts) AS DATE) AS day, arg_min(url, (epoch_us(ts), seq)) AS url, count(*) AS n FROM numbered GROUP BY ip, visit
+)
+SELECT day, url, count(*) AS n_visits, count(*) FILTER (n = 1) AS n_bounces, avg(n) AS avg_requests FROM visits GROUP BY day, url
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM behavior_log WHERE behavior = 'pv'),
+cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY user_id),
+sizes AS (SELECT cohort_day, count(*) AS size FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS n_visitors, count(*) / any_value(size) AS share
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day
+"""
