@@ -135,16 +135,29 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _listed(index: Index, queries: bool):
-    """Add to each vector the lists it belongs to, or those that it visits as a query."""
+def with_enough_members(index: Index, points: np.ndarray, near: np.ndarray, sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """Let points also visit the next lists in order of distance, until those hold ``wanted`` vectors or none is left."""
+    short = np.flatnonzero(near @ sizes < wanted)
+    if len(short):
+        order = np.argsort(np.where(near[short], -1, _distances(points[short], index.centroids)), axis=1)
+        held = np.cumsum(sizes[order], axis=1)
+        further = held - sizes[order] < wanted
+        near = near.copy()
+        near[short[:, None], order] |= further
+    return near
+
+
+def _listed(index: Index, sizes: np.ndarray | None = None, wanted: int = 0):
+    """Add to each vector the lists it belongs to, or, given the ``sizes`` of the lists, those that it visits as a query."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
                 vectors = _matrix(part.column("vector"))
-                if queries:
-                    near = lists_within(index, as_queries(vectors, index.length), index.ratio)[1]
+                if sizes is not None:
+                    points = as_queries(vectors, index.length)
+                    near = with_enough_members(index, points, lists_within(index, points, index.ratio)[1], sizes, wanted)
                 else:
                     near = _own_lists(index, same_length(vectors, index.length))
                 found = pa.array([np.flatnonzero(row).tolist() for row in near], pa.list_(pa.int32()))
@@ -160,14 +173,18 @@ def _best(neighbours: int):
         if queries.num_rows and members.num_rows:
             members = members.sort_by("vec_id")
             vectors, names = _matrix(members.column("vector")), members.column("vec_id").to_numpy()
-            k = min(neighbours + 1, len(names))  # the query itself may be among them
+            fresh = np.r_[True, (names[1:] != names[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)]
+            vectors, names = vectors[fresh], names[fresh]  # repeated rows count once
+            others = len(names) - len(np.unique(names))  # further vectors under the same id
+            k = min(neighbours + 1 + others, len(names))  # the query itself may be among them
             for own, query in zip(queries.column("vec_id").to_pylist(), _matrix(queries.column("vector"))):
                 rough = vectors @ query
                 least = np.partition(rough, len(rough) - k)[len(rough) - k]
                 close = np.flatnonzero(rough >= least - 1e-9 * (1 + abs(least)))
                 close = close[names[close] != own]
                 exact = (vectors[close] * query).sum(axis=1)
-                first = np.argsort(-exact, kind="stable")[:neighbours]  # members are in order of their id
+                first = np.argsort(-exact, kind="stable")  # members are in order of their id
+                first = first[np.sort(np.unique(names[close][first], return_index=True)[1])[:neighbours]]
                 ids.append(names[close][first].tolist())
                 scores.append(exact[first].tolist())
         found = [[{"order": -s, "vec_id": i} for s, i in zip(*x)] for x in zip(scores, ids)]
@@ -182,7 +199,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
 
     Both tables have ``vec_id`` (long) and ``embedding``; queries are rows of ``vectors`` too and never find themselves.
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller ``vec_id``. Vectors that are null or
-    zero or hold null or non-finite components take no part, nor do those of another size than most."""
+    zero or hold null or non-finite components take no part, nor do those of another size than most. Rows that repeat count once, and an
+    id with several vectors with its nearest."""
 
     def clean(table: DataFrame) -> DataFrame:
         return table.where("vec_id is not null").where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").alias("vector"))
@@ -202,8 +220,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     index = train_index(_matrix(sample.column("vector")), usual["n"], usual["length"])
 
     schema = f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}, lists array<int>"
-    members = rows.mapInArrow(_listed(index, False), schema).select("vec_id", "vector", F.explode("lists").alias("list"))
-    visits = asked.mapInArrow(_listed(index, True), schema).select("vec_id", "vector", F.explode("lists").alias("list"))
+    members = rows.mapInArrow(_listed(index), schema).select("vec_id", "vector", F.explode("lists").alias("list"))
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for row in members.groupBy("list").agg(F.count_distinct("vec_id").alias("n")).collect():  # one row per centroid
+        sizes[row["list"]] = row["n"]
+    # A vector is in at most MAX_LISTS lists, so these hold enough different ones.
+    visits = asked.mapInArrow(_listed(index, sizes, (neighbours + 1) * MAX_LISTS), schema).select("vec_id", "vector", F.explode("lists").alias("list"))
 
     # Long lists and much-visited ones are cut into blocks; every block of members meets every block of queries.
     def blocks(table: DataFrame, name: str) -> DataFrame:
@@ -222,9 +244,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
         .applyInArrow(_best(neighbours), "query_id long, found array<struct<order:double,vec_id:long>>")
     )
     # A query gathers a short row from each list that it visits.
-    best = partial.groupBy("query_id").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, neighbours).alias("found")
-    )
+    hits = F.array_sort(F.array_distinct(F.flatten(F.collect_list("found"))))
+    ids = F.transform("hits", lambda hit: hit["vec_id"])
+    first = F.filter("hits", lambda hit, k: F.array_position(ids, hit["vec_id"]) == k + 1)
+    once = F.when(F.size(F.array_distinct(ids)) == F.size("hits"), F.col("hits")).otherwise(first)
+    best = partial.groupBy("query_id").agg(hits.alias("hits")).select("query_id", F.slice(once, 1, neighbours).alias("found"))
     return best.select("query_id", F.posexplode("found").alias("rank", "hit")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.order")).alias("score")
     )

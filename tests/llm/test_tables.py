@@ -77,6 +77,21 @@ def test_nearest_vectors_against_brute_force(spark):
     assert posting_lists.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_count_once_and_no_query_comes_short(spark):
+    rng = np.random.default_rng(9)
+    near, far = rng.normal(size=(2500, 8)), rng.normal(size=(6, 8)) * 0.01 + 50  # a small group far from all others
+    vectors = np.concatenate([near, far]).round(3)
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows + [(3, vectors[4].tolist())], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 20 = 0 or vec_id >= 2500")
+    got = {}
+    for r in posting_lists.nearest_vectors(table, asked).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert set(got) == {k for k in range(2506) if k % 20 == 0 or k >= 2500}
+    assert all(len(found) == 20 == len(set(found)) for found in got.values())
+    assert all(set(range(2500, 2506)) - {k} <= set(got[k]) for k in range(2500, 2506))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
