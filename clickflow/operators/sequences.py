@@ -112,19 +112,6 @@ def consecutive_failures(
     )
 
 
-def segment_starts(logins: DataFrame, within="2 seconds", key: str = "user_id", bucket=DEFAULT_BUCKET) -> DataFrame:
-    """Rows after which burst detection restarts: non-failures, and failures that open a segment.
-
-    A failure opens a segment when the row before it is not a failure or is more than
-    ``within`` earlier; bursts never reach back across such a row.
-    """
-    within_us = duration_micros(within)
-    fail = equals_exactly("outcome", "fail")
-    scanned = _with_previous(logins, key, fail, within_us, bucket)
-    follows_failure = F.coalesce(F.col("__prev.f"), F.lit(False))
-    return scanned.where(~fail | ~follows_failure).select(key, "seq", "ts")
-
-
 def failure_bursts(
     logins: DataFrame,
     within="2 seconds",

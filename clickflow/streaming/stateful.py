@@ -1,7 +1,10 @@
 """Streaming jobs that keep per-key state between micro-batches.
 
-Every job here follows one pattern. A micro-batch is combined with the small state the
-previous batch left (pending rows, or recent rows kept as context), the batch form of
+Failure bursts, order timeouts and reconciliation keep their waiting rows in Spark's state store and decide from timers,
+see ``clickflow.streaming.keyed``; hot pages keep their window counts there.
+
+The other jobs look back a fixed time and follow one pattern. A micro-batch is combined with the recent rows that the
+previous batch left, the batch form of
 the rule runs on that union, and only results that no later row can change are
 emitted; the rest is carried forward. Emitted rows are never revised, and when the
 source is exhausted a final flush emits what is left, so the output after the stream
@@ -19,7 +22,7 @@ When a result is final depends on the rule:
   in ``<work>/late_rows``. The horizon is part of the state, so ``max_delay`` may change
   between runs.
 
-State is versioned per batch and outputs are partitioned by batch id (see
+Recent rows are versioned per batch and outputs are partitioned by batch id (see
 ``clickflow.streaming.micro``), so a replayed batch neither loses nor repeats output.
 Jobs that flush take ``finish``: pass ``False`` to stop after the data at hand and
 resume later from the checkpoint, ``True`` when the source has ended.
