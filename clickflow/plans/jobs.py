@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.plans import ads, behavior, feeds, logins, marketing, orders, pairs, visitors, web
+from clickflow.plans import ads, behavior, feeds, logins, marketing, orders, pairs, recommendations, visitors, web
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.feeds import FEEDS, ingest_feed
 from clickflow.sources.sinks import write_results, write_routed
@@ -109,6 +109,8 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "marketing_totals": _simple(marketing.marketing_totals_query),
     "channel_daily_totals": _simple(marketing.channel_daily_totals_query),
     "channel_funnel": _simple(marketing.channel_funnel_query),
+    "install_attribution": _simple(marketing.install_attribution_query),
+    "item_recommendations": _simple(recommendations.item_recommendations_query),
     "ad_click_screening": run_ad_click_screening,
     "click_fraud_blacklist": _simple(ads.click_fraud_blacklist_query),
     "flagged_clicks_by_province": _simple(ads.flagged_clicks_by_province_query),

@@ -6,10 +6,11 @@ NULL channel or behaviour is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.expressions import utc_day
+from clickflow.functions.expressions import duration_micros, micros, utc_day
+from clickflow.operators.scan import BUCKET, RECENT, with_recent
 from clickflow.operators.windows import sliding_count
 from clickflow.sources.tables import read_table
 
@@ -75,6 +76,39 @@ def channel_funnel(actions: DataFrame) -> DataFrame:
     )
 
 
+def install_attribution(actions: DataFrame) -> DataFrame:
+    """Installs credited to the channels whose clicks of the same user came up to 24 hours before, by UTC day.
+
+    ``last_click`` gives an install to its latest click, ``shared_credit`` an equal part to each of its clicks. Installs without
+    a click credit nobody. Rows are shuffled once, by user and day, and each is read in a fixed number of running sums.
+    """
+    day_us = duration_micros("1 day")
+    click, install = F.col("behavior") == "CLICK", F.col("behavior") == "INSTALL"
+    steps = with_recent(actions.where(F.col("behavior").isin("CLICK", "INSTALL")), day_us, day_us).withColumn("__t", micros("ts"))
+    user_day = Window.partitionBy("user_id", BUCKET)
+    before = user_day.orderBy("__t", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    after = user_day.orderBy(F.desc("__t"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    too_old = user_day.orderBy("__t").rangeBetween(Window.unboundedPreceding, -day_us - 1)
+    in_reach = user_day.orderBy("__t").rangeBetween(Window.unboundedPreceding, day_us)
+    touched = (
+        steps.where(click | ~F.col(RECENT))
+        .withColumn("__touches", F.when(install, F.count_if(click).over(before) - F.count_if(click).over(too_old)))
+        .withColumn("__last", F.last(F.when(click, F.struct("channel")), ignorenulls=True).over(before))
+        .withColumn("__part", F.when(F.col("__touches") > 0, 1 / F.col("__touches")))
+    )
+    # All installs here are of one day: a click of that day serves those after it, one of the day before those within reach.
+    served = F.when(F.col(RECENT), F.sum("__part").over(in_reach)).otherwise(F.sum("__part").over(after))
+    credits = touched.select(
+        F.date_from_unix_date(F.col(BUCKET).cast("int")).alias("day"),
+        F.when(install, F.col("__last.channel")).otherwise(F.col("channel")).alias("channel"),
+        F.when(install & (F.col("__touches") > 0), 1).alias("last"),
+        F.when(click, served).alias("shared"),
+    )
+    return credits.where("last is not null or shared is not null").groupBy("day", "channel").agg(
+        F.count("last").alias("last_click"), F.sum("shared").alias("shared_credit")
+    )
+
+
 def marketing_by_channel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketing_by_channel(read_table(spark, tables_dir, "marketing_log"))
 
@@ -87,6 +121,10 @@ def channel_daily_totals_query(spark: SparkSession, tables_dir: str) -> DataFram
     return channel_daily_totals(read_table(spark, tables_dir, "marketing_log"))
 
 
+def install_attribution_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return install_attribution(read_table(spark, tables_dir, "marketing_log"))
+
+
 def channel_funnel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_funnel(read_table(spark, tables_dir, "marketing_log"))
 
@@ -139,3 +177,14 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, channel, count(*) AS n_clicked,
        count(installed) AS n_installed
 FROM n GROUP BY ALL
 """
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH touches AS (
+  SELECT i.seq, CAST(timezone('UTC', i.ts) AS DATE) AS day, c.channel,
+         row_number() OVER (PARTITION BY i.seq ORDER BY c.ts DESC, c.seq DESC) AS back, count(*) OVER (PARTITION BY i.seq) AS n
+  FROM marketing_log i JOIN marketing_log c
+    ON c.user_id = i.user_id AND (c.ts, c.seq) < (i.ts, i.seq) AND epoch_us(i.ts) - epoch_us(c.ts) <= 86400000000
+  WHERE i.behavior = 'INSTALL' AND c.behavior = 'CLICK'
+)
+SELECT day, channel, count(*) FILTER (back = 1) AS last_click, sum(1 / n) AS shared_credit FROM touches GROUP BY ALL
+"""
