@@ -4,7 +4,8 @@ Rows wait in Spark's state store under their key. When the watermark has passed
 a timer hands all waiting rows of the key to the job's rule, which says what is final and which rows it still needs. Only
 keys with new rows or due timers are touched, whatever the length of the stream.
 
-A row behind the watermark comes too late for its key; it goes to ``late_rows``, so every row is either used or there.
+A row behind the watermark comes too late for its key; it goes to ``late_rows``, so every row is either used or there. A job may
+also stop with an error instead (``late="fail"``).
 ``finish=True`` adds what only the end of the source settles: the rule runs over all waiting rows as
 if no others could follow. These results count until another micro-batch arrives, so a stream may go on after all.
 """
@@ -16,6 +17,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
@@ -30,6 +32,10 @@ _END = 1 << 62
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
+class LateRowError(RuntimeError):
+    """A row arrived behind the event time up to which results are published."""
+
+
 class WaitingRows(StatefulProcessor):
     """Applies a rule to the waiting rows of each key, when the watermark allows it or, if ``at_once``, also as rows arrive."""
 
@@ -102,12 +108,15 @@ def run_rule(
     at_once: bool = False,
     route: str | None = None,
     finish: bool = False,
+    late: str = "set_aside",
 ) -> DataFrame:
     """Apply ``rule`` to a stream with the columns ``ts``, ``key`` and those of ``waiting``; returns all results so far.
 
     ``waiting`` and ``results`` are the schemas of the rows that the rule takes and returns. Rows may arrive up to ``max_delay`` behind
     the latest one; without it the stream must have a watermark already. ``shape`` turns results into the rows of ``<work>/output``, one folder for each value of ``route`` if
     that is given."""
+    if late not in ("fail", "set_aside"):
+        raise ValueError(f"late rows can 'fail' a job or be 'set_aside', not {late!r}")
     spark, work = stream.sparkSession, work_dir.rstrip("/")
     row, result = StructType.fromDDL(waiting), StructType.fromDDL(results)
     output, checkpoint = f"{work}/output", f"{work}/checkpoint"
@@ -120,6 +129,11 @@ def run_rule(
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if late == "fail" and (behind := batch.where("late is not null").select("late.*").head(1)):
+                raise LateRowError(
+                    f"{work}: {behind[0].asDict()} is older than the horizon up to which results are published; use "
+                    "late_rows='set_aside' to go on without such rows, and a longer max_delay to have fewer of them"
+                )
             write_batch_output(shape(batch.where("late is null").drop("late")), output, batch_id, route)
             write_batch_output(batch.where("late is not null").select("late.*"), f"{work}/late_rows", batch_id)
         finally:
@@ -135,8 +149,8 @@ def run_rule(
                 found = rule(sorted(waiting, key=_order), _END)[0]
                 return pa.Table.from_pylist([dict(zip(result.names, values)) for values in found], to_arrow_schema(result))
 
-            held = read_state(spark, checkpoint, "rows").select("key", "list_element.*")
-            write_end_output(shape(held.groupBy("key").applyInArrow(settle, result)), output, last, route)
+            held = read_state(spark, checkpoint, "rows").select(F.col("key").alias("__group"), "list_element.*")
+            write_end_output(shape(held.groupBy("__group").applyInArrow(settle, result)), output, last, route)
     kinds = ", ".join(f"`{column}` {kind}" for column, kind in shape(spark.createDataFrame([], result)).dtypes)
     return read_output(spark, output, kinds, last)
 

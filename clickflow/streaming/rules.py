@@ -1,4 +1,4 @@
-"""The waiting rules of the keyed streaming jobs: failure bursts, order timeouts and reconciliation.
+"""The waiting rules of the keyed streaming jobs: failures, orders, pairing and reconciliation.
 
 Each is a small function of the rows of one key in time order; see ``clickflow.streaming.keyed``. Times are in microseconds.
 """
@@ -44,6 +44,69 @@ def burst_rule(within: int, min_count: int) -> Rule:
     return rule
 
 
+FAILURE_RESULTS = "user_id long, first_seq long, second_seq long, first_us long, last_us long"
+
+
+def failure_rule(within: int, inclusive: bool) -> Rule:
+    """Neighbouring failures less than ``within`` apart, or exactly that if ``inclusive``; takes ``BURST_ROWS``."""
+
+    def rule(rows, until):
+        results, before, done = [], None, 0
+        for row in rows:
+            if row[0] >= until:
+                break
+            done += 1
+            if before and before[2] and row[2] and row[0] - before[0] < within + inclusive:
+                results.append((row[3], before[1], row[1], before[0], row[0]))
+            before = row
+        keep, times = rows[done:], [row[0] for row in rows[done : done + 1]]
+        if before and before[2] and before[0] + within >= until:  # the next row may still follow in time
+            keep, times = [before, *keep], [*times, before[0] + within]
+        return results, keep, min(times, default=None)
+
+    return rule
+
+
+VALUE_ROWS = "t long, seq long, side string, value long, key string"
+VALUE_RESULTS = "key string, first_seq long, second_seq long, first_us long, second_us long, value_sum long, status string"
+
+
+def pairing_rule(timeout: int) -> Rule:
+    """At most one value waits: the other side's next one joins it, its own side's replaces it, and after ``timeout`` it expires."""
+
+    def rule(rows, until):
+        results, waiting, done = [], None, 0
+
+        def alone(status):
+            t, seq, _, value, key = waiting
+            results.append((key, seq, None, t, None, value, status))
+
+        for row in rows:
+            t, seq, side, value, key = row
+            if t >= until:
+                break
+            done += 1
+            if waiting and t - waiting[0] > timeout:
+                alone("expired")
+            elif waiting and side != waiting[2]:
+                total = None if value is None or waiting[3] is None else waiting[3] + value
+                results.append((key, waiting[1], seq, waiting[0], t, total, "matched"))
+                waiting = None
+                continue
+            elif waiting:
+                alone("replaced")
+            waiting = row
+        if waiting and waiting[0] + timeout < until:
+            alone("expired")
+            waiting = None
+        keep, times = rows[done:], [row[0] for row in rows[done : done + 1]]
+        if waiting:
+            keep, times = [waiting, *keep], [*times, waiting[0] + timeout]
+        return results, keep, min(times, default=None)
+
+    return rule
+
+
 ORDER_ROWS = "t long, kind int, seq long, tx_id string, order_id long"
 ORDER_RESULTS = "order_id long, create_seq long, create_us long, pay_seq long, pay_us long, tx_id string, status string"
 
@@ -73,6 +136,43 @@ def payment_rule(within: int) -> Rule:
     return rule
 
 
+STATUS_RESULTS = "order_id long, seq long, create_us long, pay_us long, tx_id string, status string"
+
+
+def monitor_rule(timeout: int, late_horizon: int) -> Rule:
+    """The event after a create decides its status; a pay that settles no create has one of its own. Takes ``ORDER_ROWS``."""
+
+    def rule(rows, until):
+        results, create, done = [], None, 0
+
+        def decide(status, pay=None):
+            results.append((create[4], create[2], create[0], pay and pay[0], pay and pay[3], status))
+
+        for row in rows:
+            t, kind, seq, tx_id, order = row
+            if t >= until:
+                break
+            done += 1
+            waited = t - create[0] if create else None
+            if create and kind == 1 and waited <= timeout + late_horizon:
+                decide("paid" if waited <= timeout else "paid_late", row)
+            else:
+                if create:
+                    decide("superseded" if kind == 0 and waited <= timeout else "timeout")
+                if kind == 1:
+                    results.append((order, seq, None, t, tx_id, "pay_without_create"))
+            create = row if kind == 0 else None
+        if create and create[0] + timeout + late_horizon < until:
+            decide("timeout")
+            create = None
+        keep, times = rows[done:], [row[0] for row in rows[done : done + 1]]
+        if create:
+            keep, times = [create, *keep], [*times, create[0] + timeout + late_horizon]
+        return results, keep, min(times, default=None)
+
+    return rule
+
+
 SIDE_ROWS = "t long, side string, seq long, no_channel boolean, pay_channel string, order_id long, tx_id string, decided boolean"
 SIDE_RESULTS = "tx_id string, order_id long, pay_channel string, pay_us long, receipt_us long, status string"
 

@@ -1,29 +1,18 @@
 """Streaming jobs that keep per-key state between micro-batches.
 
-Failure bursts, order timeouts and reconciliation keep their waiting rows in Spark's state store and decide from timers,
+Sign-in failures, orders, pairing and reconciliation keep their waiting rows in Spark's state store and decide from timers,
 see ``clickflow.streaming.keyed``; hot pages keep their window counts there.
 
-The other jobs look back a fixed time and follow one pattern. A micro-batch is combined with the recent rows that the
-previous batch left, the batch form of
-the rule runs on that union, and only results that no later row can change are
-emitted; the rest is carried forward. Emitted rows are never revised, and when the
-source is exhausted a final flush emits what is left, so the output after the stream
-ends equals the batch job's output.
-
-When a result is final depends on the rule:
-
-* Rules with a stated lateness cut (rows older than the frontier minus a delay are
-  discarded, or event time rises with arrival) know exactly which future rows can
-  still matter.
-* Rules that drop nothing wait for an *event-time horizon* ``frontier - max_delay``: all
-  rows older than it are assumed to have arrived. A row that breaks the assumption
-  stops the job with an error instead of publishing a result that would have to be
-  revised. With ``late_rows="set_aside"`` the job goes on without such rows and keeps them
-  in ``<work>/late_rows``. The horizon is part of the state, so ``max_delay`` may change
-  between runs.
-
-Recent rows are versioned per batch and outputs are partitioned by batch id (see
-``clickflow.streaming.micro``), so a replayed batch neither loses nor repeats output.
+Click screening looks back a fixed time. A micro-batch is combined with the recent clicks that the
+previous batch left, the batch form of the rule runs on that union, and only labels that no later click can change are
+emitted; the rest is carried forward.
+
+Jobs that drop nothing wait for an *event-time horizon*, ``max_delay`` behind the latest row: all rows older than it are
+assumed to have arrived. A row that breaks the assumption stops the job with an error instead of publishing a result
+that would have to be revised. With ``late_rows="set_aside"`` the job goes on without such rows and keeps them
+in ``<work>/late_rows``. The horizon never moves back, so ``max_delay`` may change between runs.
+
+Outputs are partitioned by batch id (see ``clickflow.streaming.micro``), so a replayed batch neither loses nor repeats output.
 Jobs that flush take ``finish``: pass ``False`` to stop after the data at hand and
 resume later from the checkpoint, ``True`` when the source has ended.
 """
@@ -35,21 +24,15 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, equals_exactly, floor_div, from_micros, micros
 from clickflow.operators.lateness import DROPPED, classify_lateness
-from clickflow.operators.sequences import (
-    consecutive_failures,
-    order_events,
-    order_status,
-    pair_values,
-    screen_clicks,
-)
+from clickflow.operators.sequences import order_events, screen_clicks
 from clickflow.operators.windows import top_n, window_end_range
 from clickflow.plans.ads import click_fraud_blacklist
 from clickflow.plans.web import page_requests
 from clickflow.sources.access_log import ingest_access_log
-from clickflow.sources.tables import read_stream_table
+from clickflow.sources.tables import SCHEMAS, read_stream_table
 from clickflow.streaming import rules
 from clickflow.streaming.current import CurrentTable
-from clickflow.streaming.keyed import run_rule
+from clickflow.streaming.keyed import LateRowError, run_rule
 from clickflow.streaming.micro import (
     Frontier,
     VersionedState,
@@ -80,10 +63,6 @@ def _between(col_us, lo_us, hi_us):
     return cond
 
 
-class LateRowError(RuntimeError):
-    """A row arrived behind the event-time horizon that results were already final for."""
-
-
 def _horizon(settled_us: int | None, frontier_us: int | None, delay_us: int) -> int | None:
     """Results older than this are final now; it never moves back, also when the delay has grown."""
     return _max(settled_us, None if frontier_us is None else frontier_us - delay_us)
@@ -126,12 +105,6 @@ class _Run:
 
 # --- pairing (arrival stamps rise with arrival order) ---------------------------------
 
-_PAIR_COLUMNS = ["key", "first_seq", "second_seq", "first_ts", "second_ts", "value_sum", "status"]
-_PAIR_OUT_SCHEMA = (
-    "key string, first_seq long, second_seq long, first_ts timestamp, second_ts timestamp, value_sum long, "
-    "status string"
-)
-
 
 def paired_totals_stream(
     spark: SparkSession,
@@ -140,112 +113,57 @@ def paired_totals_stream(
     files_per_batch: int = 1,
     timeout="10 seconds",
     finish: bool = False,
+    max_delay="0 seconds",
 ) -> DataFrame:
     """Pair values per key as they arrive; a leftover is emitted once its fate is known.
 
-    ``ts`` is the arrival stamp and rises with arrival, so a pending value expires for
-    certain once the stream has moved more than ``timeout`` past it.
-    """
-    run = _Run(spark, work_dir)
-    timeout_us = duration_micros(timeout)
-    pending = run.state("pending", "seq long, side string, key string, value long, ts timestamp")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = run.frontier.before(batch_id)
-        rows = pending.before(batch_id).unionByName(batch.select("seq", "side", "key", "value", "ts"))
-        paired = pair_values(rows, timeout, include_next=True)
-        current = _max(previous, batch_max_us(batch))
-        waiting = (
-            (F.col("status") == "expired")
-            & F.col("next_ts").isNull()
-            & (micros("first_ts") + F.lit(timeout_us) >= F.lit(current))
-        )
-        done = paired.where(~waiting)
-        write_batch_output(done.select(*_PAIR_COLUMNS), run.out(), batch_id)
-        left = paired.where(waiting).select(
-            F.col("first_seq").alias("seq"), "side", "key", "value", F.col("first_ts").alias("ts")
-        )
-        pending.write(left, batch_id)
-        run.frontier.write(current, batch_id)
-
-    run_available(read_stream_table(spark, source, "keyed_values", files_per_batch), handle, run.checkpoint,
-                  "paired_totals_stream")
-    last = run.last_version()
-    if finish and last is not None:
-        left = pending.latest().select(
-            "key", F.col("seq").alias("first_seq"), F.lit(None).cast("long").alias("second_seq"),
-            F.col("ts").alias("first_ts"), F.lit(None).cast("timestamp").alias("second_ts"),
-            F.col("value").alias("value_sum"), F.lit("expired").alias("status"),
-        )
-        write_end_output(left, run.out(), last)
-    return read_output(spark, run.out(), _PAIR_OUT_SCHEMA, run.last_version())
-
-
-# --- sign-in failure pairs ------------------------------------------------------------
-
-_LOGIN_COLUMNS = "seq long, user_id long, ip string, outcome string, ts timestamp"
-_ALERT_SCHEMA = "user_id long, first_seq long, second_seq long, first_ts timestamp, last_ts timestamp"
+    ``ts`` is the arrival stamp and rises with arrival. Where it doesn't, ``max_delay`` says how far a row may be behind."""
+    values = read_stream_table(spark, source, "keyed_values", files_per_batch)
+    return run_rule(
+        values.select("ts", micros("ts").alias("t"), "seq", "side", "value", "key"),
+        "key",
+        rules.pairing_rule(duration_micros(timeout)),
+        rules.VALUE_ROWS,
+        rules.VALUE_RESULTS,
+        work_dir,
+        "paired_totals_stream",
+        lambda found: found.select(
+            "key", "first_seq", "second_seq", from_micros("first_us").alias("first_ts"), from_micros("second_us").alias("second_ts"), "value_sum", "status"
+        ),
+        max_delay,
+        finish=finish,
+    )
 
 
-def _failure_pairs_stream(
-    spark: SparkSession,
-    source: str | DataFrame,
-    work_dir: str,
-    files_per_batch: int,
-    name: str,
-    inclusive: bool,
-    within,
-    discard_delay=None,
-    max_delay=None,
-    finish: bool = False,
-    late_rows: str = "fail",
-) -> DataFrame:
-    """Adjacent failure pairs on a stream.
+# --- sign-in failures -----------------------------------------------------------------
 
-    With ``discard_delay`` a row older than ``frontier - discard_delay`` at its arrival is
-    dropped, and later rows can only land at or after ``frontier - discard_delay``. With
-    ``max_delay`` nothing is dropped and results wait for that horizon instead.
-    """
-    run = _Run(spark, work_dir)
-    within_us = duration_micros(within)
-    delay_us = duration_micros(discard_delay if discard_delay is not None else max_delay)
-    context = run.state("context", _LOGIN_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
-        rows = batch.select("seq", "user_id", "ip", "outcome", "ts")
-        if discard_delay is not None:
-            framed = frame_batch(rows, previous)
-            rows = framed.where(
-                F.col("frontier_us").isNull() | (micros("ts") >= F.col("frontier_us") - F.lit(delay_us))
-            ).drop("frontier_us")
-        else:
-            rows = run.on_time(rows, batch_id, settled, late_rows)
-        current = _max(previous, batch_max_us(batch))
-        horizon = _horizon(settled, current, delay_us)
-        every = context.before(batch_id).unionByName(rows)
-        pairs = consecutive_failures(every, within, inclusive=inclusive)
-        final = pairs.where(_between(micros("last_ts"), settled, horizon))
-        write_batch_output(final, run.out(), batch_id)
-        kept = every if horizon is None else every.where(micros("ts") >= F.lit(horizon - within_us))
-        context.write(kept, batch_id)
-        run.frontier.write(current, batch_id, horizon)
-
-    run_available(read_stream_table(spark, source, "login_log", files_per_batch), handle, run.checkpoint, name)
-    last = run.last_version()
-    if finish and last is not None:
-        pairs = consecutive_failures(context.latest(), within, inclusive=inclusive)
-        final = pairs.where(_between(micros("last_ts"), run.frontier.settled_before(last + 1), None))
-        write_end_output(final, run.out(), last)
-    return read_output(spark, run.out(), _ALERT_SCHEMA, run.last_version())
+def _failure_pairs(logins: DataFrame, work_dir: str, name: str, inclusive: bool, max_delay, finish: bool, late: str) -> DataFrame:
+    return run_rule(
+        logins.select("ts", micros("ts").alias("t"), "seq", equals_exactly("outcome", "fail").alias("fail"), "user_id"),
+        "user_id",
+        rules.failure_rule(duration_micros("2 seconds"), inclusive),
+        rules.BURST_ROWS,
+        rules.FAILURE_RESULTS,
+        work_dir,
+        name,
+        lambda found: found.select("user_id", "first_seq", "second_seq", from_micros("first_us").alias("first_ts"), from_micros("last_us").alias("last_ts")),
+        max_delay,
+        finish=finish,
+        late=late,
+    )
 
 
 def login_pattern_alerts_stream(
     spark: SparkSession, source: str | DataFrame, work_dir: str, files_per_batch: int = 1, finish: bool = False
 ) -> DataFrame:
-    """Failure pairs under 2 s apart; rows more than 1 s behind the frontier are discarded."""
-    return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_pattern_alerts_stream",
-                                 inclusive=False, within="2 seconds", discard_delay="1 second", finish=finish)
+    """Failure pairs under 2 s apart; rows more than 1 s behind the latest one before them go to ``<work>/late_rows``."""
+    work = work_dir.rstrip("/")
+    split_late(read_stream_table(spark, source, "login_log", files_per_batch), work, "1 second", "login_pattern_alerts_stream")
+    if not path_exists(spark, f"{work}/events"):
+        return spark.createDataFrame([], "user_id long, first_seq long, second_seq long, first_ts timestamp, last_ts timestamp")
+    events = spark.readStream.schema(SCHEMAS["login_log"]).parquet(f"{work}/events")
+    return _failure_pairs(events, work, "login_pattern_alerts_stream", False, "1 second", finish, "set_aside")
 
 
 def login_fail_alerts_stream(
@@ -257,9 +175,9 @@ def login_fail_alerts_stream(
     finish: bool = False,
     late_rows: str = "fail",
 ) -> DataFrame:
-    """Failure pairs at most 2 s apart; no row is dropped, alerts wait for the horizon."""
-    return _failure_pairs_stream(spark, source, work_dir, files_per_batch, "login_fail_alerts_stream",
-                                 inclusive=True, within="2 seconds", max_delay=max_delay, finish=finish, late_rows=late_rows)
+    """Failure pairs at most 2 s apart; no row is dropped, alerts wait until none can come in between."""
+    logins = read_stream_table(spark, source, "login_log", files_per_batch)
+    return _failure_pairs(logins, work_dir, "login_fail_alerts_stream", True, max_delay, finish, late_rows)
 
 
 def login_burst_alerts_stream(
@@ -336,9 +254,6 @@ def order_timeout_stream(
     ).select(*_MATCH_COLUMNS)
 
 
-_MONITOR_SCHEMA = "order_id long, seq long, create_ts timestamp, pay_ts timestamp, tx_id string, status string"
-
-
 def order_monitor_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -352,41 +267,21 @@ def order_monitor_stream(
 ) -> DataFrame:
     """Settlement status per create and unpaired pay, emitted once it can no longer change.
 
-    Nothing is dropped. A pay's status needs the event before it and a create's the event
-    after it, up to ``timeout + late_horizon`` later; results wait for the horizon
-    ``frontier - max_delay`` to pass those points.
-    """
-    run = _Run(spark, work_dir)
-    reach_us = duration_micros(timeout) + duration_micros(late_horizon)
-    delay_us = duration_micros(max_delay)
-    context = run.state("context", _ORDER_COLUMNS)
-
-    def final_rows(statuses: DataFrame, lo, hi) -> DataFrame:
-        # creates are anchored at create_ts + reach, pays at their own time
-        anchor = F.when(F.col("status") == "pay_without_create", micros("pay_ts")).otherwise(
-            micros("create_ts") + F.lit(reach_us)
-        )
-        return statuses.where(_between(anchor, lo, hi))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous, settled = run.frontier.before(batch_id), run.frontier.settled_before(batch_id)
-        rows = run.on_time(batch.select("seq", "order_id", "event_type", "tx_id", "ts"), batch_id, settled, late_rows)
-        current = _max(previous, batch_max_us(batch))
-        horizon = _horizon(settled, current, delay_us)
-        every = context.before(batch_id).unionByName(rows)
-        statuses = order_status(every, timeout, late_horizon)
-        write_batch_output(final_rows(statuses, settled, horizon), run.out(), batch_id)
-        kept = every if horizon is None else every.where(micros("ts") >= F.lit(horizon - reach_us))
-        context.write(kept, batch_id)
-        run.frontier.write(current, batch_id, horizon)
-
-    run_available(read_stream_table(spark, source, "order_log", files_per_batch), handle, run.checkpoint,
-                  "order_monitor_stream")
-    last = run.last_version()
-    if finish and last is not None:
-        statuses = order_status(context.latest(), timeout, late_horizon)
-        write_end_output(final_rows(statuses, run.frontier.settled_before(last + 1), None), run.out(), last)
-    return read_output(spark, run.out(), _MONITOR_SCHEMA, run.last_version())
+    Nothing is dropped. The next event of its order decides a create, or a timer when none came in time."""
+    events = order_events(read_stream_table(spark, source, "order_log", files_per_batch))
+    return run_rule(
+        events.select("ts", micros("ts").alias("t"), F.col("__kind").alias("kind"), "seq", "tx_id", "order_id"),
+        "order_id",
+        rules.monitor_rule(duration_micros(timeout), duration_micros(late_horizon)),
+        rules.ORDER_ROWS,
+        rules.STATUS_RESULTS,
+        work_dir,
+        "order_monitor_stream",
+        lambda found: found.select("order_id", "seq", from_micros("create_us").alias("create_ts"), from_micros("pay_us").alias("pay_ts"), "tx_id", "status"),
+        max_delay,
+        finish=finish,
+        late=late_rows,
+    )
 
 
 # --- payments against receipts ---------------------------------------------------------

@@ -226,3 +226,31 @@ def test_a_lone_value_expires_while_the_sources_are_silent(spark, tmp_path):
     add(spark, [(6, "right", "d", 8, at(3))], "keyed_values", source)
     second = live.paired_totals_live(spark, source, work, told(3), timeout="2 seconds")  # nothing else arrives
     assert [(r.key, r.value_sum) for r in second.where("status = 'expired'").collect()] == [("d", 8)]
+
+
+def late_orders(seed, n=400):
+    """Made-up order events that arrive up to ten minutes late."""
+    rng, t, rows = random.Random(seed), 0, []
+    for k in range(n):
+        t += rng.choice([0, 20, 120, 900])
+        kind = rng.choice(["create", "create", "pay", "refund"])
+        rows.append((t + rng.randint(0, 600), rng.randint(1, 40), kind, f"tx{k}" if kind == "pay" else None, at(t)))
+    return [(seq, *row[1:]) for seq, row in enumerate(sorted(rows, key=lambda r: r[0]))]
+
+
+@pytest.mark.parametrize(
+    "stream,batch,table,rows,delay",
+    [
+        (stateful.login_fail_alerts_stream, logins.login_fail_alerts, "login_log", sign_ins(6), "30 seconds"),
+        (stateful.order_monitor_stream, orders.order_monitor, "order_log", late_orders(6), "11 minutes"),
+    ],
+)
+def test_late_rows_take_their_place_and_results_come_before_the_end(spark, tmp_path, stream, batch, table, rows, delay):
+    expected = spark_rows(batch(spark.createDataFrame(rows, SCHEMAS[table])))
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    for low, high in [(0, 130), (130, len(rows))]:
+        add(spark, rows[low:high], table, source)
+        found = spark_rows(stream(spark, source, work, max_delay=delay, finish=high == len(rows)))
+        if high < len(rows):
+            assert found and set(found) <= set(expected)
+    assert_same_rows(found, expected)

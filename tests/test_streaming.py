@@ -17,6 +17,7 @@ from clickflow.plans.pairs import paired_totals
 from clickflow.sources.tables import SCHEMAS
 from clickflow.streaming import stateful
 from clickflow.streaming.jobs import hot_items_stream
+from clickflow.streaming.micro import read_state
 from clickflow.streaming.stateful import login_fail_alerts_stream, paired_totals_stream
 
 from conftest import assert_same_rows, spark_rows
@@ -322,5 +323,6 @@ def test_a_job_reads_any_stream_and_keeps_little_state(spark):
     tagged = stream.withColumn("offset", F.lit(1))  # a column that the job does not know
     assert_same_rows(spark_rows(paired_totals_stream(spark, tagged, work, finish=True)),
                      spark_rows(paired_totals(spark.createDataFrame(rows, schema))))
-    kept = {path.name for path in Path(f"{work}/state/pending").glob("v=*")}
-    assert kept == {"v=3", "v=4"}
+    waiting = read_state(spark, f"{work}/checkpoint", "rows").groupBy("key").count().collect()
+    assert all(row["count"] <= 2 for row in waiting)  # the waiting value, and one that came at the latest time
+    assert not Path(f"{work}/state").exists()
