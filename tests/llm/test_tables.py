@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def test_examples_give_back_every_turn(spark):
         own = [(role or "", text or "") for c, _, role, text in turns if c == conv]
         assert [(t["role"], t["text"]) for t in read[conv].turns] == own
         assert "".join(read[conv].losses) == "".join(text for role, text in own if role == "assistant")
+    for r in chat_examples.example_digests(table).collect():
+        own = [(role or "", text or "") for c, _, role, text in turns if c == r.conv_id]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(own), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
     rows = examples.where("conv_id = 1").orderBy("example").collect()
     assert len(rows) == 5
     assert all(b.text.startswith(a.text) for a, b in zip(rows, rows[1:]))
@@ -31,10 +38,11 @@ def test_examples_give_back_every_turn(spark):
 
 
 def test_shards_are_even_and_keep_equal_texts(spark):
-    texts = ["hot"] * 400 + [f"pair {k // 2}" for k in range(300)] + [f"single {k}" for k in range(500)] + [None, "", None]
+    texts = ["hot"] * 400 + [f"pair {k // 2}" for k in range(300)] + [f"single {k}" for k in range(500)] + [None, "", None, "é€ 𝄞"]
     docs = spark.createDataFrame([(k % 1100, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, shard string")
     rows = sharding.shard_documents(docs, shards=7).collect()
-    assert len(rows) == len(texts)
+    told = [(k % 1100, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for k, t in enumerate(texts)]
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in rows) == sorted(told)
     slots = {}
     for r in rows:
         slots.setdefault(r.shard, []).append(r.slot)
