@@ -245,7 +245,6 @@ def followed_by(
     within="15 minutes",
     key: str = "order_id",
     bucket=DEFAULT_BUCKET,
-    include_next: bool = False,
 ) -> DataFrame:
     """Match each create to the first later pay of its order; ``paid`` if under ``within``.
 
@@ -276,7 +275,6 @@ def followed_by(
         F.when(paid, F.timestamp_micros(F.col("__pay.t"))).alias("pay_ts"),
         F.when(paid, F.col("__pay.tx_id")).alias("tx_id"),
         F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("status"),
-        *([F.timestamp_micros(F.col("__pay.t")).alias("next_pay_ts")] if include_next else []),
     )
 
 
@@ -338,7 +336,6 @@ def pair_values(
     key: str = "key",
     side: str = "side",
     bucket=DEFAULT_BUCKET,
-    include_next: bool = False,
 ) -> DataFrame:
     """Pair one value from each side per key within ``timeout`` and add them.
 
@@ -383,7 +380,6 @@ def pair_values(
         .when(next_close, F.lit("replaced"))
         .otherwise(F.lit("expired"))
     )
-    extra = [F.col("__next.ts").alias("next_ts"), F.col(side).alias("side"), F.col("value")] if include_next else []
     return openers.select(
         key,
         F.col("seq").alias("first_seq"),
@@ -392,5 +388,4 @@ def pair_values(
         F.when(pairs_next, F.col("__next.ts")).alias("second_ts"),
         F.when(pairs_next, F.col("value") + F.col("__next.value")).otherwise(F.col("value")).alias("value_sum"),
         status.alias("status"),
-        *extra,
     )
