@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from clickflow.functions.expressions import duration_micros
 from clickflow.sources.tables import read_stream_table
 from clickflow.streaming.keyed import timer_store
-from clickflow.streaming.micro import read_output, write_batch_output
+from clickflow.streaming.micro import last_batch, read_output, write_batch_output
 
 _RESULT = "key string, first_seq long, second_seq long, value_sum long, status string, reported_at_ms long"
 
@@ -89,7 +89,9 @@ def paired_totals_live(
     try:
         while query.isActive and not stop(read_output(spark, f"{work}/output", _RESULT)):
             sleep(0.5)
-        while query.isActive and query.status["isTriggerActive"]:  # let the micro-batch at hand end
+        # Let the micro-batch at hand end. Where each takes longer than ``every``, the next one begins at once.
+        done = last_batch(spark, f"{work}/checkpoint")
+        while query.isActive and query.status["isTriggerActive"] and last_batch(spark, f"{work}/checkpoint") == done:
             sleep(0.05)
     finally:
         query.stop()

@@ -228,6 +228,22 @@ def test_a_lone_value_expires_while_the_sources_are_silent(spark, tmp_path):
     assert [(r.key, r.value_sum) for r in second.where("status = 'expired'").collect()] == [("d", 8)]
 
 
+def test_live_pairing_stops_when_micro_batches_follow_without_a_pause(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    add(spark, [(1, "left", "a", 1, at(0)), (2, "right", "a", 2, at(1))], "keyed_values", source)
+    found = []
+
+    def run():
+        found.extend(live.paired_totals_live(spark, source, work, lambda results: results.count() == 1, every="1 millisecond").collect())
+
+    job = threading.Thread(target=run, daemon=True)
+    job.start()
+    job.join(90)
+    for query in spark.streams.active:
+        query.stop()
+    assert not job.is_alive() and [row.value_sum for row in found] == [3]
+
+
 def late_orders(seed, n=400):
     """Made-up order events that arrive up to ten minutes late."""
     rng, t, rows = random.Random(seed), 0, []
