@@ -1,8 +1,8 @@
 """Streaming rules that wait for later rows of the same key, on keyed state and event-time timers.
 
-Rows wait in Spark's state store under their key. When the watermark has passed the time at which they can decide something,
-a timer hands all waiting rows of the key to the job's rule, which says what is final and which rows it still needs. Only
-keys with new rows or due timers are touched, whatever the length of the stream.
+Rows wait in Spark's state store. When the watermark has passed the time at which they can decide something, a timer hands all
+waiting rows of a key to the job's rule, which says what is final and which rows it still needs. Every call to the state store costs
+far more than a row, so keys share ``GROUPS`` entries: the number of calls in a micro-batch doesn't grow with the number of keys.
 
 A row behind the watermark comes too late for its key; it goes to ``late_rows``, so every row is either used or there. A job may
 also stop with an error instead (``late="fail"``).
@@ -12,8 +12,11 @@ if no others could follow. These results count until another micro-batch arrives
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,6 +32,8 @@ from clickflow.streaming.micro import last_batch, read_output, read_state, run_a
 #: before which no more rows arrive. It returns final results, the rows to keep, and when to ask again (None: with the next row).
 Rule = Callable[[list[tuple], int], tuple[list[tuple], list[tuple], int | None]]
 _END = 1 << 62
+#: Entries of the state store that the keys are dealt into. A checkpoint belongs to this number.
+GROUPS = 4096
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -39,13 +44,15 @@ class LateRowError(RuntimeError):
 class WaitingRows(StatefulProcessor):
     """Applies a rule to the waiting rows of each key, when the watermark allows it or, if ``at_once``, also as rows arrive."""
 
-    def __init__(self, rule: Rule, schema: StructType, results: list[str], at_once: bool):
+    def __init__(self, rule: Rule, schema: StructType, key: str, results: list[str], at_once: bool):
         self.rule, self.schema, self.at_once = rule, schema, at_once
+        self.key = schema.names.index(key)
         self.result, self.late = Row(*results, "late"), Row(*schema.names)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.rows = handle.getListState("rows", self.schema)
+        self.decided = {}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         until = timerValues.getCurrentWatermarkInMs() * 1000
@@ -63,18 +70,28 @@ class WaitingRows(StatefulProcessor):
             self._wake(min(fresh)[0])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._decide(list(map(tuple, self.rows.get())), timerValues.getCurrentWatermarkInMs() * 1000)
+        until = timerValues.getCurrentWatermarkInMs() * 1000
+        if self.decided.get(key) != until:  # several timers may be due at once
+            self.decided[key] = until
+            yield from self._decide(list(map(tuple, self.rows.get())), until)
 
     def _decide(self, rows: list[tuple], until: int) -> Iterator[Row]:
-        results, keep, wake = self.rule(sorted(rows, key=_order), until)
+        keys, keep, wakes = defaultdict(list), [], []
+        for row in rows:
+            keys[row[self.key]].append(row)
+        for own in keys.values():
+            results, left, wake = self.rule(sorted(own, key=_order), until)
+            keep += left
+            if left and wake is not None:
+                wakes.append(wake)
+            for values in results:
+                yield self.result(*values, None)
         if keep:
             self.rows.put(keep)
         else:
             self.rows.clear()
-        if keep and wake is not None:
-            self._wake(wake)
-        for values in results:
-            yield self.result(*values, None)
+        if wakes:
+            self._wake(min(wakes))
 
     def _wake(self, at: int) -> None:
         self.handle.registerTimer(at // 1000 + 1)
@@ -110,7 +127,7 @@ def run_rule(
     finish: bool = False,
     late: str = "set_aside",
 ) -> DataFrame:
-    """Apply ``rule`` to a stream with the columns ``ts``, ``key`` and those of ``waiting``; returns all results so far.
+    """Apply ``rule`` to a stream with the columns ``ts`` and those of ``waiting``, of which one is ``key``; returns all results so far.
 
     ``waiting`` and ``results`` are the schemas of the rows that the rule takes and returns. Rows may arrive up to ``max_delay`` behind
     the latest one; without it the stream must have a watermark already. ``shape`` turns results into the rows of ``<work>/output``, one folder for each value of ``route`` if
@@ -122,8 +139,9 @@ def run_rule(
     output, checkpoint = f"{work}/output", f"{work}/checkpoint"
     if max_delay is not None:
         stream = stream.withWatermark("ts", f"{duration_micros(max_delay)} microseconds")
-    decided = stream.select(*dict.fromkeys([key, *row.names])).groupBy(key).transformWithState(
-        WaitingRows(rule, row, result.names, at_once), f"{results}, late struct<{waiting}>", "append", "eventTime"
+    group = F.pmod(F.xxhash64(key), F.lit(GROUPS)).alias("__group")
+    decided = stream.select(group, *row.names).groupBy("__group").transformWithState(
+        WaitingRows(rule, row, key, result.names, at_once), f"{results}, late struct<{waiting}>", "append", "eventTime"
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -144,13 +162,16 @@ def run_rule(
         last = last_batch(spark, checkpoint)
         if finish and last is not None:
 
-            def settle(rows: pa.Table) -> pa.Table:
-                waiting = zip(*(rows.column(column).to_pylist() for column in row.names))
-                found = rule(sorted(waiting, key=_order), _END)[0]
-                return pa.Table.from_pylist([dict(zip(result.names, values)) for values in found], to_arrow_schema(result))
+            def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                """Takes the waiting rows of one key after the other."""
+                waiting = (values for batch in batches for values in zip(*(column.to_pylist() for column in batch.columns)))
+                keys = groupby(waiting, key=itemgetter(row.names.index(key)))
+                found = (dict(zip(result.names, values)) for _, own in keys for values in rule(sorted(own, key=_order), _END)[0])
+                while some := list(islice(found, 10_000)):
+                    yield pa.RecordBatch.from_pylist(some, to_arrow_schema(result))
 
-            held = read_state(spark, checkpoint, "rows").select(F.col("key").alias("__group"), "list_element.*")
-            write_end_output(shape(held.groupBy("__group").applyInArrow(settle, result)), output, last, route)
+            held = read_state(spark, checkpoint, "rows").select("list_element.*").select(*row.names)
+            write_end_output(shape(held.repartition(key).sortWithinPartitions(key).mapInArrow(settle, result)), output, last, route)
     kinds = ", ".join(f"`{column}` {kind}" for column, kind in shape(spark.createDataFrame([], result)).dtypes)
     return read_output(spark, output, kinds, last)
 

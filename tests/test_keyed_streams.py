@@ -15,7 +15,7 @@ from clickflow.plans import ads, logins, orders, web
 from clickflow.sources.access_log import ingest_access_log
 from clickflow.sources.tables import SCHEMAS
 from clickflow.streaming import jobs, keyed, live, native, rules, stateful
-from clickflow.streaming.micro import run_until_stopped
+from clickflow.streaming.micro import read_state, run_until_stopped
 
 from conftest import assert_same_rows, spark_rows
 
@@ -228,6 +228,15 @@ def test_a_lone_value_expires_while_the_sources_are_silent(spark, tmp_path):
     assert [(r.key, r.value_sum) for r in second.where("status = 'expired'").collect()] == [("d", 8)]
 
 
+def test_state_entries_do_not_grow_with_the_number_of_keys(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    add(spark, [(k, k, "192.0.2.1", "fail", at(k % 2)) for k in range(6000)] + [(6000, 7, "192.0.2.1", "fail", at(2))], "login_log", source)
+    found = stateful.login_fail_alerts_stream(spark, source, work, finish=True)
+    assert [(row.first_seq, row.second_seq) for row in found.collect()] == [(7, 6000)]
+    held = read_state(spark, f"{work}/checkpoint", "rows")
+    assert held.count() == 6001 and held.select("key").distinct().count() <= keyed.GROUPS
+
+
 def test_live_pairing_stops_when_micro_batches_follow_without_a_pause(spark, tmp_path):
     source, work = str(tmp_path / "source"), str(tmp_path / "work")
     add(spark, [(1, "left", "a", 1, at(0)), (2, "right", "a", 2, at(1))], "keyed_values", source)
