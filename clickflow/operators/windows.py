@@ -12,6 +12,9 @@ indices. Equal ranges are pre-aggregated on the map side, every range contribute
 axis gives the count of every window. Work before the output is proportional to the
 number of distinct ``(key, pane)`` pairs, not to rows times windows; the running sum
 uses ``keyed_scan`` so a key with a long history is still split into buckets.
+
+Where a window is only a few slides long, the ends of one window size form a block, and one row of sums
+per key and block holds all its counts. That needs no sorting.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from clickflow.operators.scan import Neighbor, Running, keyed_scan
 _LO = "__range_lo"
 _HI = "__range_hi"
 _W = "__range_weight"
+#: Sliding counts with at most this many slides in a window keep one sum per window end of a block.
+_MOST_ENDS = 24
 
 
 def tumbling_count(
@@ -102,6 +107,27 @@ def range_counts(
     )
 
 
+def _block_counts(df: DataFrame, keys: list[str], first_end: Column, ends: int, point_col: str, count_col: str) -> DataFrame:
+    """For every key and integer point, the rows that count in it: each one counts in ``ends`` points from ``first_end`` on.
+
+    Points lie in blocks of ``ends``. A row enters its first block at some place and leaves the next one at the same place."""
+    block, at, change = F.col("__e.block"), F.col("__e.at"), F.col("__e.change")
+    own = floor_div("__first", ends)
+    place = F.col("__first") - own * F.lit(ends)
+    enters = F.struct(own.alias("block"), place.alias("at"), F.lit(1).alias("change"))
+    leaves = F.struct((own + 1).alias("block"), place.alias("at"), F.lit(-1).alias("change"))
+    moves = F.explode(F.when(place > 0, F.array(enters, leaves)).otherwise(F.array(enters))).alias("__e")
+    rows = df.select(*keys, first_end.alias("__first")).where(F.col("__first").isNotNull()).select(*keys, moves)
+    sums = rows.groupBy(*keys, block.alias("__block")).agg(
+        F.count(F.when(change < 0, 1)).alias("__before"), *[F.sum(F.when(at == k, change).otherwise(0)).alias(f"__{k}") for k in range(ends)]
+    )
+    level, points = F.col("__before"), []
+    for k in range(ends):
+        level = level + F.col(f"__{k}")
+        points.append(F.struct((F.col("__block") * F.lit(ends) + k).alias(point_col), level.alias(count_col)))
+    return sums.select(*keys, F.inline(F.array(*points))).where(F.col(count_col) > 0)
+
+
 def sliding_count(
     df: DataFrame,
     ts: str,
@@ -123,7 +149,10 @@ def sliding_count(
         counted = df.groupBy(win.alias("__win"), *keys).agg(F.count(F.lit(1)).alias(count_col))
         return counted.select(F.col("__win.end").alias(end_col), *keys, count_col)
     lo, hi = window_end_range(micros(ts), size_us, slide_us)
-    counted = range_counts(df, list(keys), lo, hi, point_col="__end", count_col=count_col)
+    if size_us // slide_us <= _MOST_ENDS:
+        counted = _block_counts(df, list(keys), lo, size_us // slide_us, "__end", count_col)
+    else:
+        counted = range_counts(df, list(keys), lo, hi, point_col="__end", count_col=count_col)
     return counted.select(from_micros(F.col("__end") * F.lit(slide_us)).alias(end_col), *keys, count_col)
 
 
