@@ -30,6 +30,8 @@ _HI = "__range_hi"
 _W = "__range_weight"
 #: Sliding counts with at most this many slides in a window keep one sum per window end of a block.
 _MOST_ENDS = 24
+#: Parts into which ``top_n_of_many`` deals the keys of a group to find its bound.
+_PARTS = 256
 
 
 def tumbling_count(
@@ -172,3 +174,17 @@ def top_n(
     order = Window.partitionBy(*group).orderBy(F.col(count_col).desc(), F.col(key).asc())
     ranked = counts.withColumn(rank_col, F.row_number().over(order))
     return ranked.where(F.col(rank_col) <= n)
+
+
+def top_n_of_many(counts: DataFrame, group: str, key: str, n: int, count_col: str = "cnt") -> DataFrame:
+    """``top_n`` for few groups with very many keys each: only rows that can be among the ``n`` best are sorted.
+
+    The keys of a group are dealt into parts. The ``n``-th best of the parts' leaders is a bound that all ``n`` best rows reach."""
+    part = F.pmod(F.xxhash64(key), F.lit(_PARTS)).alias("__part")
+    leaders = counts.groupBy(group, part).agg(F.max_by(key, count_col).alias(key), F.max(count_col).alias(count_col))
+    bounds = top_n(leaders, [group], key, n, count_col).where(F.col("rank") == n)
+    bounds = bounds.select(F.col(group).alias("__group"), F.col(key).alias("__key"), F.col(count_col).alias("__count"))
+    ahead = F.col(key).isNull() | F.coalesce(F.col(key) <= F.col("__key"), F.lit(False))
+    reaches = F.col("__count").isNull() | (F.col(count_col) > F.col("__count")) | ((F.col(count_col) == F.col("__count")) & ahead)
+    bounded = counts.join(F.broadcast(bounds), F.col(group) == F.col("__group"), "left").where(reaches)
+    return top_n(bounded.select(*counts.columns), [group], key, n, count_col)

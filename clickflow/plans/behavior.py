@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.expressions import duration_micros, floor_div, from_micros, micros, utc_day
 from clickflow.operators.heavy_hitters import approx_top_k
-from clickflow.operators.windows import sliding_count, top_n, tumbling_count
+from clickflow.operators.windows import sliding_count, top_n, top_n_of_many, tumbling_count
 from clickflow.sources.tables import read_table
 
 HOUR = "1 hour"
@@ -36,7 +36,7 @@ def item_view_counts(behavior: DataFrame, size=HOUR, slide=FIVE_MINUTES) -> Data
 def hot_items(behavior: DataFrame, n: int = 5, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
     """Top ``n`` viewed items per sliding window; ties go to the smaller item id."""
     counts = item_view_counts(behavior, size, slide)
-    return top_n(counts, ["window_end"], "item_id", n).select(
+    return top_n_of_many(counts, "window_end", "item_id", n).select(
         "window_end", F.col("rank").cast("int").alias("rank"), "item_id", "cnt"
     )
 
