@@ -2,7 +2,8 @@
 
 Rows wait in Spark's state store. When the watermark has passed the time at which they can decide something, a timer hands all
 waiting rows of a key to the job's rule, which says what is final and which rows it still needs. Every call to the state store costs
-far more than a row, so keys share ``GROUPS`` entries: the number of calls in a micro-batch doesn't grow with the number of keys.
+far more than a row, so keys share ``GROUPS`` entries: the number of calls in a micro-batch doesn't grow with the number of keys. Rows
+are stored in blocks, one array for each column, because the store converts its values one by one.
 
 A row behind the watermark comes too late for its key; it goes to ``late_rows``, so every row is either used or there. A job may
 also stop with an error instead (``late="fail"``).
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from clickflow.functions.expressions import duration_micros
 from clickflow.streaming.micro import last_batch, read_output, read_state, run_available, write_batch_output, write_end_output
@@ -34,6 +35,8 @@ Rule = Callable[[list[tuple], int], tuple[list[tuple], list[tuple], int | None]]
 _END = 1 << 62
 #: Entries of the state store that the keys are dealt into. A checkpoint belongs to this number.
 GROUPS = 4096
+#: Rows in one block of waiting rows.
+BLOCK = 10_000
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -51,29 +54,33 @@ class WaitingRows(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.rows = handle.getListState("rows", self.schema)
+        self.blocks = handle.getListState("rows", StructType([StructField(f.name, ArrayType(f.dataType)) for f in self.schema]))
         self.decided = {}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         until = timerValues.getCurrentWatermarkInMs() * 1000
-        fresh = []
+        fresh, own = [], None
         for row in rows:
-            values = tuple(row[name] for name in self.schema.names)
+            own = own or itemgetter(*map(row.__fields__.index, self.schema.names))
+            values = own(row)
             if values[0] < until:
                 yield self.result(*[None] * (len(self.result) - 1), self.late(*values))
             else:
                 fresh.append(values)
         if fresh and self.at_once:
-            yield from self._decide([*map(tuple, self.rows.get()), *fresh], until)
+            yield from self._decide([*self._waiting(), *fresh], until)
         elif fresh:
-            self.rows.appendList(fresh)
+            self.blocks.appendList(_blocks(fresh))
             self._wake(min(fresh)[0])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         until = timerValues.getCurrentWatermarkInMs() * 1000
         if self.decided.get(key) != until:  # several timers may be due at once
             self.decided[key] = until
-            yield from self._decide(list(map(tuple, self.rows.get())), until)
+            yield from self._decide(self._waiting(), until)
+
+    def _waiting(self) -> list[tuple]:
+        return [row for block in self.blocks.get() for row in zip(*block)]
 
     def _decide(self, rows: list[tuple], until: int) -> Iterator[Row]:
         keys, keep, wakes = defaultdict(list), [], []
@@ -87,9 +94,9 @@ class WaitingRows(StatefulProcessor):
             for values in results:
                 yield self.result(*values, None)
         if keep:
-            self.rows.put(keep)
+            self.blocks.put(_blocks(keep))
         else:
-            self.rows.clear()
+            self.blocks.clear()
         if wakes:
             self._wake(min(wakes))
 
@@ -97,6 +104,10 @@ class WaitingRows(StatefulProcessor):
         self.handle.registerTimer(at // 1000 + 1)
 
 
+def _blocks(rows: list[tuple]) -> list[tuple]:
+    return [tuple(map(list, zip(*rows[first : first + BLOCK]))) for first in range(0, len(rows), BLOCK)]
+
+
 def _order(row: tuple) -> tuple:
     return tuple((value is None, value) for value in row)
 

@@ -180,9 +180,15 @@ def last_batch(spark: SparkSession, checkpoint: str) -> int | None:
 
 
 def read_state(spark: SparkSession, checkpoint: str, variable: str | None = None) -> DataFrame:
-    """What a query holds in Spark's state store after its newest micro-batch."""
+    """What a query holds in Spark's state store after its newest micro-batch.
+
+    ``variable`` names a list of blocks of rows, each with one array for every column; its rows are returned one by one."""
     reader = spark.read.format("statestore")
-    return (reader.option("stateVarName", variable) if variable else reader).load(checkpoint)
+    if variable is None:
+        return reader.load(checkpoint)
+    held = reader.option("stateVarName", variable).load(checkpoint)
+    columns = [F.col(f"list_element.{column}") for column in held.schema["list_element"].dataType.names]
+    return held.select("key", F.explode(F.arrays_zip(*columns)).alias("list_element"))
 
 
 def run_until_stopped(job: Callable[[], DataFrame], stop: threading.Event, pause_seconds: float = 5.0) -> DataFrame:

@@ -279,3 +279,12 @@ def test_late_rows_take_their_place_and_results_come_before_the_end(spark, tmp_p
         if high < len(rows):
             assert found and set(found) <= set(expected)
     assert_same_rows(found, expected)
+
+
+def test_waiting_rows_share_blocks_of_the_state_store(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    add(spark, [(k, 1, None, "fail", at(k)) for k in range(500)], "login_log", source)
+    found = stateful.login_fail_alerts_stream(spark, source, work, finish=True)
+    assert found.count() == 499
+    stored = spark.read.format("statestore").option("stateVarName", "rows").load(f"{work}/checkpoint")
+    assert stored.count() == 1 and read_state(spark, f"{work}/checkpoint", "rows").count() == 500
