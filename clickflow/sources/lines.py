@@ -6,7 +6,8 @@ in line order, so the ingestion jobs can order events that tie on time.
 ``monotonically_increasing_id`` alone is not enough: it changes when Spark packs file
 splits into partitions differently. Here the id is built from the file's rank among
 the input files, the byte offset of the split holding the line, and the line's position
-inside that split; only a table with one row per file or split is aggregated.
+inside that split; only a table with one row per file or split is aggregated. That table is sent
+to the lines, so no task has to hold and sort all lines of a split.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = raw.groupBy("file", "block").agg(F.min("__mono").alias("__first"))
     files = splits.select("file").distinct()
     ranked = files.withColumn("__rank", F.dense_rank().over(Window.orderBy("file")) - 1)
-    numbered = raw.join(splits, ["file", "block"]).join(ranked, "file")
+    numbered = raw.join(F.broadcast(splits.join(ranked, "file")), ["file", "block"])
     line_id = F.shiftleft(F.col("__rank").cast("long"), FILE_SHIFT) + F.col("block") + (F.col("__mono") - F.col("__first"))
     return numbered.select(line_id.alias("line_id"), "line")
 
@@ -69,7 +70,7 @@ def place_lines(raw: DataFrame, number: str = r"(\d+)\D*$") -> DataFrame:
     splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
     line_no = F.col("__before") + F.col("__mono") - F.col("__first") + 1
     file_no = F.regexp_extract("file", number, 1).cast("int")
-    return raw.join(splits, ["file", "block"]).select(file_no.alias("file_no"), line_no.alias("line_no"), "line")
+    return raw.join(F.broadcast(splits), ["file", "block"]).select(file_no.alias("file_no"), line_no.alias("line_no"), "line")
 
 
 def read_feed_files(spark: SparkSession, path: str, feed: str) -> DataFrame:

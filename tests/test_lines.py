@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickflow.sources.feeds import ingest_feed
-from clickflow.sources.lines import read_feed_files, read_lines
+from clickflow.sources.lines import place_lines, read_feed_files, read_lines
 from clickflow.streaming.jobs import access_files_stream
 
 
@@ -64,3 +64,16 @@ def test_places_are_the_same_however_files_are_split_and_batched(spark, tmp_path
         assert found.count() == access_files_stream(spark, str(source), str(tmp_path / "again"), 3).join(found, ["file_no", "line_no", "url"]).count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_get_their_places_without_being_sorted(spark):
+    raw = spark.createDataFrame([("log-1", 0, 5, "a"), ("log-1", 0, 6, "b"), ("log-1", 9, 0, "c")], "file string, block long, __mono long, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lines were many
+    try:
+        placed = place_lines(raw)
+        joins = placed._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, placed.collect())) == [(1, 1, "a"), (1, 2, "b"), (1, 3, "c")]
+    assert "BroadcastHashJoin" in joins and "SortMergeJoin" not in joins
